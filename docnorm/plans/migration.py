@@ -462,3 +462,35 @@ def passages_in_day(spark: SparkSession, root: str) -> DataFrame:
     sel = docs.where(text_prefilter(M.PASSAGES, lo, hi)).select("id", F.col("_ts").alias("ts"), t.alias("t"))
     sel = sel.where(in_range(F.col("t"), as_utc(lo), as_utc(hi), "both"))
     return sel.withColumn("in_half_open", F.col("t") < F.lit(as_utc(hi)))
+
+
+# JDBC round trip ------------------------------------------------------------------------------
+
+
+def audit_window_table(spark: SparkSession, root: str, start="2024-06-01T00:00:00Z", end="2024-06-02T00:00:00Z") -> DataFrame:
+    """``auditoria_Pasos`` for the passage documents of ``[start, end)``."""
+    docs = select_range(catalog.passages(spark, root), M.PASSAGES, start, end, closed="left")
+    return normalize(docs, M.PASSAGES_MAPPING)["auditoria_Pasos"]
+
+
+def append_twice_and_read_back(table: DataFrame, sink, name: str) -> DataFrame:
+    """Append ``table`` to ``name`` twice and return what the destination holds."""
+    sink.write(name, table)
+    sink.write(name, table)
+    return sink.read(name)
+
+
+def sink_jdbc_append(spark: SparkSession, root: str, url: str | None = None, driver: str = "org.apache.derby.jdbc.EmbeddedDriver") -> DataFrame:
+    """Append the day's ``auditoria_Pasos`` twice to a database table and read it back.
+
+    Without ``url`` a private in-memory Derby database of this JVM is used (no
+    server, no port), which is enough to show that appends never deduplicate.
+    """
+    from docnorm.sinks.sinks import JdbcSink
+
+    url = url or f"jdbc:derby:memory:docnorm_{work_folder(spark, 'db').rsplit('-', 1)[-1]};create=true"
+    sink = JdbcSink(spark, url, driver)
+    back = append_twice_and_read_back(audit_window_table(spark, root), sink, "AUDITORIA_PASOS")
+    names = {c.upper(): c for c in back.columns}
+    wanted = ["Id", "Solicitante", "CodigoCorrelacion", "FechaHoraServidor", "Respondedor", "TiempoInicio", "TiempoFin", "IdPrueba"]
+    return back.select(*[F.col(names[w.upper()]).alias(w) for w in wanted])
