@@ -18,6 +18,11 @@ from docnorm.functions.times import floor_to_seconds, parse_instant, utc_date
 from docnorm.operators.proximity import close_pairs
 from docnorm.operators.versions import current_passages
 from docnorm.plans import catalog
+from docnorm.plans.sql_text import CURRENT_PASSAGES as _CUR
+from docnorm.plans.sql_text import clean as _clean
+from docnorm.plans.sql_text import instant as _instant
+from docnorm.plans.sql_text import plate as _plate
+from docnorm.plans.sql_text import tag as _tag
 
 
 def _current(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -38,7 +43,8 @@ def _count_if(cond: Column) -> Column:
 
 def adjustment_sum(array: str = "ajustes") -> Column:
     """Sum of the non-null ``valorAjuste`` of an array's non-null elements (0 if none)."""
-    return F.aggregate(F.col(array), F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["valorAjuste"], F.lit(0).cast("bigint")))
+    zero = F.lit(0).cast("bigint")
+    return F.coalesce(F.aggregate(F.col(array), zero, lambda acc, x: acc + F.coalesce(x["valorAjuste"], zero)), zero)
 
 
 def non_null_count(array: str) -> Column:
@@ -332,3 +338,164 @@ def audit_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
     q = F.percentile_approx("ms", [0.5, 0.95, 0.99], accuracy)
     out = docs.groupBy("respondedor").agg(F.count("*").alias("n"), q.alias("q"))
     return out.select("respondedor", "n", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+_T = _instant("fechaHora")
+_ADJ_SUM = "coalesce(list_sum(list_transform(ajustes, lambda x: coalesce(x.valorAjuste, 0))), 0)"
+_ADJ_COUNT = "coalesce(len(list_filter(ajustes, lambda x: x IS NOT NULL)), 0)"
+
+DAILY_STATION_REVENUE_SQL = f"""
+SELECT estacion, CAST(t AS DATE) AS day, count(*) AS passages,
+       CAST(coalesce(sum(valor), 0) AS BIGINT) AS toll_total,
+       count(*) FILTER (WHERE valor = 0) AS exempt, count(*) FILTER (WHERE valor IS NULL) AS null_amount
+FROM (SELECT *, {_T} AS t FROM {_CUR}) WHERE t IS NOT NULL AND estacion IS NOT NULL
+GROUP BY ALL
+"""
+
+HOURLY_STATION_TRAFFIC_SQL = f"""
+SELECT estacion, date_trunc('hour', t) AS hour, {_clean('sentido')} AS sentido, count(*) AS passages,
+       CAST(coalesce(sum(valor), 0) AS BIGINT) AS toll_total
+FROM (SELECT *, {_T} AS t FROM {_CUR}) WHERE t IS NOT NULL AND estacion IS NOT NULL
+GROUP BY ALL
+"""
+
+TOP_STATIONS_BY_REVENUE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY toll_total DESC, estacion) AS INT) AS rank, estacion, toll_total, passages
+FROM (SELECT estacion, CAST(coalesce(sum(valor), 0) AS BIGINT) AS toll_total, count(*) AS passages
+      FROM {_CUR} WHERE estacion IS NOT NULL GROUP BY estacion)
+ORDER BY rank LIMIT 10
+"""
+
+TOP_CLIENTS_BY_PASSAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY passages DESC, codigo_cliente) AS INT) AS rank, codigo_cliente, passages,
+       passages / (SELECT count(*) FROM {_CUR} WHERE codigoCliente IS NOT NULL) AS share
+FROM (SELECT codigoCliente AS codigo_cliente, count(*) AS passages FROM {_CUR}
+      WHERE codigoCliente IS NOT NULL GROUP BY 1)
+ORDER BY rank LIMIT 10
+"""
+
+CLIENT_MONTHLY_STATEMENT_SQL = f"""
+SELECT codigo_cliente, month, passages, toll_total, adjustment_total, toll_total + adjustment_total AS net_total FROM (
+  SELECT codigoCliente AS codigo_cliente, CAST(date_trunc('month', t) AS DATE) AS month, count(*) AS passages,
+         CAST(coalesce(sum(valor), 0) AS BIGINT) AS toll_total, CAST(sum({_ADJ_SUM}) AS BIGINT) AS adjustment_total
+  FROM (SELECT *, {_T} AS t FROM {_CUR}) WHERE t IS NOT NULL AND codigoCliente IS NOT NULL GROUP BY ALL)
+"""
+
+NET_PASSAGE_VALUE_SQL = f"""
+SELECT id, codigoPaso AS codigo_paso, valor, CAST({_ADJ_COUNT} AS BIGINT) AS adjustments,
+       CAST({_ADJ_SUM} AS BIGINT) AS adjustment_total, CAST(valor + {_ADJ_SUM} AS BIGINT) AS net_value
+FROM {_CUR}
+"""
+
+_CURRENT_ADJUSTMENTS = f"(SELECT id, codigoPaso, a FROM (SELECT id, codigoPaso, unnest(ajustes) AS a FROM {_CUR}) WHERE a IS NOT NULL)"
+
+ADJUSTMENT_TOTALS_BY_REASON_SQL = f"""
+SELECT a.motivoAjuste AS motivo_ajuste, a.tipoOperacion AS tipo_operacion, count(*) AS adjustments,
+       count(DISTINCT id) AS passages, CAST(coalesce(sum(a.valorAjuste), 0) AS BIGINT) AS total_change,
+       count(*) FILTER (WHERE a.valorAjuste < 0) AS negative
+FROM {_CURRENT_ADJUSTMENTS} GROUP BY ALL
+"""
+
+ADJUSTMENT_REFERENCE_MISMATCH_SQL = f"""
+SELECT id, codigoPaso AS codigo_paso, a.codigoAjuste AS codigo_ajuste, a.codigoPasoReferencia AS codigo_paso_referencia,
+       CASE WHEN a.codigoPasoReferencia IS NULL THEN 'missing' ELSE 'different' END AS problem
+FROM {_CURRENT_ADJUSTMENTS}
+WHERE a.codigoPasoReferencia IS NULL OR a.codigoPasoReferencia IS DISTINCT FROM codigoPaso
+"""
+
+CATEGORY_MISMATCH_RATE_SQL = f"""
+SELECT estacion, compared, mismatches, CASE WHEN compared > 0 THEN mismatches / compared END AS rate, flag_disagreements
+FROM (SELECT estacion,
+        count(*) FILTER (WHERE categoriaDAC IS NOT NULL AND categoriaCobrada IS NOT NULL) AS compared,
+        count(*) FILTER (WHERE categoriaDAC IS NOT NULL AND categoriaCobrada IS NOT NULL
+                         AND {_clean('categoriaDAC')} <> {_clean('categoriaCobrada')}) AS mismatches,
+        count(*) FILTER (WHERE categoriaDAC IS NOT NULL AND categoriaCobrada IS NOT NULL AND existeDescrepancia IS NOT NULL
+                         AND existeDescrepancia <> ({_clean('categoriaDAC')} <> {_clean('categoriaCobrada')})) AS flag_disagreements
+      FROM {_CUR} WHERE estacion IS NOT NULL GROUP BY estacion)
+"""
+
+PLATE_DISCREPANCY_BY_LANE_SQL = f"""
+SELECT estacion, lane, reads, discrepancies, CASE WHEN reads > 0 THEN discrepancies / reads END AS rate
+FROM (SELECT estacion, lane,
+        count(*) FILTER (WHERE placa IS NOT NULL AND placaOCR IS NOT NULL) AS reads,
+        count(*) FILTER (WHERE placa IS NOT NULL AND placaOCR IS NOT NULL AND {_plate('placa')} <> {_plate('placaOCR')}) AS discrepancies
+      FROM (SELECT *, CASE WHEN regexp_full_match(trim(carril, ' \t\n\r'), '[+-]?\\d{{1,9}}')
+                           THEN CAST(trim(carril, ' \t\n\r') AS INT) END AS lane FROM {_CUR})
+      WHERE estacion IS NOT NULL AND lane IS NOT NULL GROUP BY ALL)
+"""
+
+UNCONFIRMED_PASSAGES_SQL = f"""
+SELECT id, codigoPaso AS codigo_paso, estacion, n AS confirmations, CASE WHEN n = 0 THEN 'none' ELSE 'rejected' END AS status
+FROM (SELECT *, CAST(coalesce(len(list_filter(confirmacionesProcesamiento, lambda x: x IS NOT NULL)), 0) AS BIGINT) AS n,
+             coalesce(len(list_filter(confirmacionesProcesamiento, lambda x: x.codigoRespuesta = 0)), 0) AS accepted FROM {_CUR})
+WHERE accepted = 0
+"""
+
+CONFIRMATION_ERROR_RATES_SQL = f"""
+SELECT c.codigoIntermediador AS codigo_intermediador, CAST(t AS DATE) AS day, count(*) AS confirmations,
+       count(*) FILTER (WHERE c.codigoRespuesta IS DISTINCT FROM 0) AS rejected,
+       count(*) FILTER (WHERE c.codigoRespuesta IS DISTINCT FROM 0) / count(*) AS rate
+FROM (SELECT t, unnest(confirmacionesProcesamiento) AS c FROM (SELECT *, {_T} AS t FROM {_CUR}) WHERE t IS NOT NULL)
+WHERE c IS NOT NULL GROUP BY ALL
+"""
+
+LATE_ARRIVAL_LAG_SQL = f"""
+SELECT CAST(t AS DATE) AS day, count(*) AS documents, count(*) FILTER (WHERE lag > 86400) AS late,
+       max(lag) / 3600.0 AS max_lag_hours, count(*) FILTER (WHERE lag < 0) AS negative
+FROM (SELECT t, _ts - epoch_us(t) / 1e6 AS lag FROM (SELECT *, {_T} AS t FROM {_CUR}) WHERE t IS NOT NULL)
+GROUP BY ALL
+"""
+
+OPERATOR_SETTLEMENT_SQL = f"""
+SELECT codigo_operador, codigo_intermediador, count(*) AS passages, CAST(coalesce(sum(valor), 0) AS BIGINT) AS toll_total,
+       CAST(sum(adj) AS BIGINT) AS adjustment_total, CAST(coalesce(sum(valor), 0) + sum(adj) AS BIGINT) AS net_total
+FROM (SELECT codigoOperador AS codigo_operador, valor, {_ADJ_SUM} AS adj, names,
+             CASE WHEN len(names) = 1 THEN names[1] END AS codigo_intermediador
+      FROM (SELECT *, list_distinct(list_transform(list_filter(confirmacionesProcesamiento, lambda x: x.codigoRespuesta = 0),
+                                                   lambda x: coalesce(CAST(x.codigoIntermediador AS VARCHAR), 'null'))) AS names0,
+                   list_transform(names0, lambda x: CASE WHEN x = 'null' THEN NULL ELSE CAST(x AS INT) END) AS names
+            FROM {_CUR})
+      WHERE len(names) > 0)
+GROUP BY ALL
+"""
+
+DUPLICATE_PASSAGE_READS_SQL = f"""
+WITH d AS (SELECT id, {_T} AS t, {_plate('placa')} AS placa, estacion FROM {_CUR})
+SELECT a.id AS id_first, b.id AS id_second, a.placa, a.estacion, (epoch_us(b.t) - epoch_us(a.t)) / 1e6 AS seconds_apart
+FROM d a JOIN d b ON a.placa = b.placa AND a.estacion = b.estacion
+WHERE a.t IS NOT NULL AND b.t IS NOT NULL AND (a.t < b.t OR (a.t = b.t AND a.id < b.id))
+  AND epoch_us(b.t) - epoch_us(a.t) <= 120000000
+"""
+
+CLONED_TAG_SUSPECTS_SQL = f"""
+WITH d AS (SELECT id, {_T} AS t, {_tag('epc')} AS epc, estacion FROM {_CUR})
+SELECT a.epc, a.id AS id_first, b.id AS id_second, a.estacion AS station_first, b.estacion AS station_second,
+       (epoch_us(b.t) - epoch_us(a.t)) / 1e6 AS seconds_apart
+FROM d a JOIN d b ON a.epc = b.epc AND a.estacion <> b.estacion
+WHERE a.t IS NOT NULL AND b.t IS NOT NULL AND (a.t < b.t OR (a.t = b.t AND a.id < b.id))
+  AND epoch_us(b.t) - epoch_us(a.t) <= 600000000
+"""
+
+VEHICLE_TRIPS_SQL = f"""
+WITH d AS (SELECT id, {_T} AS t, {_plate('placa')} AS placa, estacion, valor FROM {_CUR}),
+g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR epoch_us(t) - epoch_us(lag(t) OVER w) > 7200000000 THEN 1 ELSE 0 END AS s
+      FROM d WHERE t IS NOT NULL AND placa IS NOT NULL WINDOW w AS (PARTITION BY placa ORDER BY t, id)),
+h AS (SELECT *, sum(s) OVER (PARTITION BY placa ORDER BY t, id ROWS UNBOUNDED PRECEDING) AS trip FROM g)
+SELECT placa, min(t) AS trip_start, max(t) AS trip_end, count(*) AS passages, count(DISTINCT estacion) AS stations,
+       CAST(coalesce(sum(valor), 0) AS BIGINT) AS toll_total
+FROM h GROUP BY placa, trip
+"""
+
+CONFIRMATION_LATENCY_SQL = f"""
+WITH d AS (SELECT {_T} AS t, unnest(confirmacionesProcesamiento) AS c, id FROM {_CUR}),
+a AS (SELECT id, t, c.codigoIntermediador AS ci, {_instant('c.auditoria.fechaHoraServidor')} AS s FROM d
+      WHERE c IS NOT NULL AND c.codigoRespuesta = 0),
+f AS (SELECT * FROM a WHERE t IS NOT NULL AND s IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY s, ci NULLS FIRST) = 1)
+SELECT ci AS codigo_intermediador, CAST(t AS DATE) AS day, count(*) AS confirmed,
+       avg((epoch_us(s) - epoch_us(t)) / 1e6) AS avg_seconds, max((epoch_us(s) - epoch_us(t)) / 1e6) AS max_seconds,
+       count(*) FILTER (WHERE (epoch_us(s) - epoch_us(t)) / 1e6 > 86400) AS over_one_day
+FROM f GROUP BY ALL
+"""

@@ -55,7 +55,13 @@ class LateRecords:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         c = classify_records(batch).where("reason IS NULL AND operation IN ('create', 'replace')")
-        c = c.select("lsn", "doc_id", parse_instant("fecha_hora").alias("t")).where("t IS NOT NULL")
+        c = c.select("lsn", "doc_id", parse_instant("fecha_hora").alias("t")).where("t IS NOT NULL").persist()
+        try:
+            self._flag(c, batch_id)
+        finally:
+            c.unpersist()
+
+    def _flag(self, c: DataFrame, batch_id: int) -> None:
         chunks = self.chunks or self.spark.sparkContext.defaultParallelism
         scanned = running_max_before(c, "lsn", "t", chunks)
         before = self._state_before(batch_id)
