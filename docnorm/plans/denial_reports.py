@@ -10,6 +10,10 @@ from docnorm.functions.times import parse_instant, utc_date
 from docnorm.operators.proximity import follow_ups
 from docnorm.operators.versions import current_passages, distinct_by
 from docnorm.plans import catalog
+from docnorm.plans.sql_text import CURRENT_PASSAGES as _CUR
+from docnorm.plans.sql_text import UNIQUE_DENIALS as _UNIQUE
+from docnorm.plans.sql_text import instant as _instant
+from docnorm.plans.sql_text import plate as _plate
 
 
 def unique_denials(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -62,3 +66,33 @@ def denied_then_passed(spark: SparkSession, root: str, seconds: int = 1800) -> D
     p = p.where("t IS NOT NULL AND placa IS NOT NULL AND estacion IS NOT NULL")
     hits = follow_ups(d, p, ["placa", "estacion"], "t", seconds)
     return hits.select("denial_id", "passage_id", "placa", "estacion", (F.col("__delta_micros") / 60_000_000.0).alias("minutes_after"))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+DENIALS_BY_REASON_DAY_SQL = f"""
+SELECT day, codigoRazon AS codigo_razon, count(*) AS denials, count(DISTINCT {_plate('placa')}) AS plates,
+       count(DISTINCT estacion) AS stations
+FROM (SELECT *, CASE WHEN regexp_full_match(diaContable, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast(diaContable AS DATE) END AS day
+      FROM {_UNIQUE})
+WHERE day IS NOT NULL GROUP BY ALL
+"""
+
+DENIAL_RATE_BY_STATION_SQL = f"""
+WITH p AS (SELECT estacion, CAST({_instant('fechaHora')} AS DATE) AS day, count(*) AS passages FROM {_CUR}
+           WHERE {_instant('fechaHora')} IS NOT NULL AND estacion IS NOT NULL GROUP BY ALL),
+d AS (SELECT estacion, CAST({_instant('fechaHora')} AS DATE) AS day, count(*) AS denials FROM {_UNIQUE}
+      WHERE {_instant('fechaHora')} IS NOT NULL AND estacion IS NOT NULL GROUP BY ALL)
+SELECT coalesce(p.estacion, d.estacion) AS estacion, coalesce(p.day, d.day) AS day,
+       coalesce(passages, 0) AS passages, coalesce(denials, 0) AS denials,
+       coalesce(denials, 0) / (coalesce(passages, 0) + coalesce(denials, 0)) AS rate
+FROM p FULL OUTER JOIN d ON p.estacion = d.estacion AND p.day = d.day
+"""
+
+DENIED_THEN_PASSED_SQL = f"""
+WITH d AS (SELECT id, {_plate('placa')} AS placa, estacion, {_instant('fechaHora')} AS t FROM {_UNIQUE}),
+p AS (SELECT id, {_plate('placa')} AS placa, estacion, {_instant('fechaHora')} AS t FROM {_CUR})
+SELECT d.id AS denial_id, p.id AS passage_id, d.placa, d.estacion, (epoch_us(p.t) - epoch_us(d.t)) / 60e6 AS minutes_after
+FROM d JOIN p ON d.placa = p.placa AND d.estacion = p.estacion
+WHERE d.t IS NOT NULL AND p.t IS NOT NULL AND p.t >= d.t AND epoch_us(p.t) - epoch_us(d.t) <= 1800000000
+"""

@@ -9,6 +9,8 @@ from docnorm.functions.times import parse_instant
 from docnorm.operators.versions import current_passages
 from docnorm.plans import catalog
 from docnorm.plans.passage_reports import non_null_count
+from docnorm.plans.sql_text import CURRENT_PASSAGES as _CUR
+from docnorm.plans.sql_text import instant as _instant
 
 
 def evidence_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +50,27 @@ def adjusted_passages_with_evidence(spark: SparkSession, root: str) -> DataFrame
         F.coalesce("evidence", F.lit(0)).cast("bigint").alias("evidence"),
         F.coalesce("with_ticket", F.lit(0)).cast("bigint").alias("with_ticket"),
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+EVIDENCE_COMPLETENESS_SQL = f"""
+SELECT id, CAST(coalesce(len(list_filter(pruebas, lambda x: x IS NOT NULL)), 0) AS BIGINT) AS links,
+       CAST(coalesce(len(list_filter(pruebas, lambda x: x.href IS NOT NULL)), 0) AS BIGINT) AS with_href,
+       coalesce(len(list_filter(pruebas, lambda x: lower(trim(x.rel, ' \t\n\r')) = 'foto-frontal')) > 0, false) AS front_photo,
+       ticket IS NOT NULL AS has_ticket, {_instant('ticket.fecha')} AS ticket_date
+FROM evidence
+"""
+
+EVIDENCE_ORPHANS_SQL = """
+SELECT id, codigoPaso AS codigo_paso FROM evidence e
+WHERE codigoPaso IS NULL OR NOT EXISTS (SELECT 1 FROM passages p WHERE p.codigoPaso = e.codigoPaso)
+"""
+
+ADJUSTED_PASSAGES_WITH_EVIDENCE_SQL = f"""
+SELECT p.id, p.codigoPaso AS codigo_paso, p.n AS adjustments, coalesce(e.n, 0) AS evidence, coalesce(e.wt, 0) AS with_ticket
+FROM (SELECT id, codigoPaso, CAST(coalesce(len(list_filter(ajustes, lambda x: x IS NOT NULL)), 0) AS BIGINT) AS n FROM {_CUR}) p
+LEFT JOIN (SELECT codigoPaso, count(*) AS n, count(*) FILTER (WHERE ticket IS NOT NULL) AS wt FROM evidence
+           WHERE codigoPaso IS NOT NULL GROUP BY 1) e ON p.codigoPaso = e.codigoPaso
+WHERE p.n > 0
+"""

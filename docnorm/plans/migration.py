@@ -30,6 +30,7 @@ from docnorm.operators.conform import conform_tables
 from docnorm.operators.normalize import normalize
 from docnorm.operators.windows import as_utc, time_windows, window_count, window_index
 from docnorm.plans import catalog
+from docnorm.plans.sql_text import instant
 from docnorm.session import work_folder
 from docnorm.sinks.sinks import FolderSink, check_flat, write_tables
 from docnorm.sources.documents import in_range
@@ -494,3 +495,106 @@ def sink_jdbc_append(spark: SparkSession, root: str, url: str | None = None, dri
     names = {c.upper(): c for c in back.columns}
     wanted = ["Id", "Solicitante", "CodigoCorrelacion", "FechaHoraServidor", "Respondedor", "TiempoInicio", "TiempoFin", "IdPrueba"]
     return back.select(*[F.col(names[w.upper()]).alias(w) for w in wanted])
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+_T = instant("fechaHora")
+
+PASSAGE_WINDOW_COUNTS_SQL = f"""
+WITH w AS (SELECT CAST(k AS INT) AS window_index,
+                  TIMESTAMP '2024-05-15 00:00:00' + k * INTERVAL 7 DAY AS window_start,
+                  least(TIMESTAMP '2024-05-15 00:00:00' + (k + 1) * INTERVAL 7 DAY, TIMESTAMP '2024-06-25 00:00:00') AS window_end
+           FROM range(6) r(k))
+SELECT window_index, window_start, window_end,
+       (SELECT count(*) FROM passages WHERE {_T} >= window_start AND {_T} < window_end) AS documents
+FROM w
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH w AS (SELECT TIMESTAMP '2024-05-15 00:00:00' + k * INTERVAL 7 DAY AS window_start,
+                  least(TIMESTAMP '2024-05-15 00:00:00' + (k + 1) * INTERVAL 7 DAY, TIMESTAMP '2024-06-25 00:00:00') AS window_end
+           FROM range(6) r(k))
+SELECT 'denials' AS collection, window_start, window_end, 2 AS table_count,
+       (SELECT count(*) FROM denials WHERE {_T} >= window_start AND {_T} < window_end) AS document_count
+FROM w
+"""
+
+PASSAGES_IN_DAY_SQL = f"""
+SELECT id, _ts AS ts, t, t < TIMESTAMP '2024-06-02 00:00:00' AS in_half_open
+FROM (SELECT *, {_T} AS t FROM passages)
+WHERE t >= TIMESTAMP '2024-06-01 00:00:00' AND t <= TIMESTAMP '2024-06-02 00:00:00'
+"""
+
+_ADJ_ROWS = "coalesce(len(ajustes), 0)"
+_CONF_ROWS = "coalesce(len(confirmacionesProcesamiento), 0)"
+_ADJ_CONF_ROWS = "coalesce(list_sum(list_transform(ajustes, lambda a: coalesce(len(a.confirmacionProcesamientos), 0))), 0)"
+
+BACKFILL_PASSAGES_SQL = f"""
+WITH w AS (SELECT TIMESTAMP '2024-05-20 00:00:00' + k * INTERVAL 1 DAY AS window_start,
+                  TIMESTAMP '2024-05-20 00:00:00' + (k + 1) * INTERVAL 1 DAY AS window_end FROM range(31) r(k)),
+d AS (SELECT {_T} AS t, 1 AS one, {_CONF_ROWS} AS conf, {_ADJ_ROWS} AS adj, {_ADJ_CONF_ROWS} AS adjconf FROM passages),
+c AS (SELECT window_start, window_end, sum(one) AS p, sum(conf) AS cp, sum(adj) AS aj, sum(adjconf) AS ca
+      FROM w LEFT JOIN d ON d.t >= w.window_start AND d.t < w.window_end GROUP BY ALL)
+SELECT window_start, window_end, table_name, CAST(coalesce(n, 0) AS BIGINT) AS rows_written FROM c,
+  LATERAL (VALUES ('Pasos', p), ('auditoria_Pasos', p), ('ConfirmacionPasos', cp), ('auditoria_ConfirmacionPasos', cp),
+                  ('Ajustes', aj), ('auditoria_Ajustes', aj), ('ConfirmacionAjustes', ca),
+                  ('auditoria_ConfirmacionAjustes', ca)) v(table_name, n)
+"""
+
+RELOAD_PASSAGES_WINDOW_SQL = f"""
+WITH d AS (SELECT {_T} AS t, 1 AS one, {_CONF_ROWS} AS conf, {_ADJ_ROWS} AS adj, {_ADJ_CONF_ROWS} AS adjconf FROM passages
+           WHERE {_T} >= TIMESTAMP '2024-05-20 00:00:00' AND {_T} < TIMESTAMP '2024-06-20 00:00:00'),
+c AS (SELECT sum(one) FILTER (WHERE inside) AS p_in, sum(one) FILTER (WHERE NOT inside) AS p_out,
+             sum(conf) FILTER (WHERE inside) AS cp_in, sum(conf) FILTER (WHERE NOT inside) AS cp_out,
+             sum(adj) FILTER (WHERE inside) AS aj_in, sum(adj) FILTER (WHERE NOT inside) AS aj_out,
+             sum(adjconf) FILTER (WHERE inside) AS ca_in, sum(adjconf) FILTER (WHERE NOT inside) AS ca_out
+      FROM (SELECT *, t >= TIMESTAMP '2024-06-01 00:00:00' AND t < TIMESTAMP '2024-06-02 00:00:00' AS inside FROM d))
+SELECT table_name, CAST(coalesce(i, 0) AS BIGINT) AS rows_in_window, CAST(coalesce(o, 0) AS BIGINT) AS rows_outside FROM c,
+  LATERAL (VALUES ('Pasos', p_in, p_out), ('auditoria_Pasos', p_in, p_out), ('ConfirmacionPasos', cp_in, cp_out),
+                  ('auditoria_ConfirmacionPasos', cp_in, cp_out), ('Ajustes', aj_in, aj_out), ('auditoria_Ajustes', aj_in, aj_out),
+                  ('ConfirmacionAjustes', ca_in, ca_out), ('auditoria_ConfirmacionAjustes', ca_in, ca_out)) v(table_name, i, o)
+"""
+
+EXPORT_TABLES_TO_FOLDER_SQL = f"""
+WITH d AS (SELECT CAST({_T} AS DATE) AS passage_date, 1 AS one, {_CONF_ROWS} AS conf, {_ADJ_ROWS} AS adj,
+                  {_ADJ_CONF_ROWS} AS adjconf FROM passages
+           WHERE {_T} >= TIMESTAMP '2024-05-20 00:00:00' AND {_T} < TIMESTAMP '2024-06-20 00:00:00'),
+c AS (SELECT passage_date, sum(one) AS p, sum(conf) AS cp, sum(adj) AS aj, sum(adjconf) AS ca FROM d GROUP BY 1)
+SELECT table_name, passage_date, CAST(n AS BIGINT) AS rows FROM c,
+  LATERAL (VALUES ('Pasos', p), ('auditoria_Pasos', p), ('ConfirmacionPasos', cp), ('auditoria_ConfirmacionPasos', cp),
+                  ('Ajustes', aj), ('auditoria_Ajustes', aj), ('ConfirmacionAjustes', ca),
+                  ('auditoria_ConfirmacionAjustes', ca)) v(table_name, n)
+WHERE n > 0
+"""
+
+MIGRATE_RANGE_SQL = """
+WITH d AS (SELECT * FROM passages_one_level
+           WHERE fechaHora >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND fechaHora <= TIMESTAMPTZ '2024-05-20 00:05:00+00')
+SELECT * FROM (VALUES
+  ('pasos_hab', (SELECT count(*) FROM d)), ('auditoria_pasos_hab', (SELECT count(*) FROM d)),
+  ('confirmaciones_procesamiento_pasos_hab', (SELECT coalesce(sum(len(confirmacionesProcesamiento)), 0) FROM d)),
+  ('auditoria_confirmaciones_procesamiento_pasos_hab', (SELECT coalesce(sum(len(confirmacionesProcesamiento)), 0) FROM d)),
+  ('ajustes_pasos_hab', (SELECT coalesce(sum(len(ajustes)), 0) FROM d)),
+  ('auditoria_ajustes_pasos_hab', (SELECT coalesce(sum(len(ajustes)), 0) FROM d))) v(table_name, rows_written)
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH d AS (SELECT * FROM passages WHERE {_T} >= TIMESTAMP '2024-06-01 00:00:00' AND {_T} < TIMESTAMP '2024-06-02 00:00:00'),
+c AS (SELECT count(*) AS n, count(*) AS p, coalesce(sum({_CONF_ROWS}), 0) AS cp, coalesce(sum({_ADJ_ROWS}), 0) AS aj,
+             coalesce(sum({_ADJ_CONF_ROWS}), 0) AS ca FROM d)
+SELECT table_name, CAST(c.n AS BIGINT) AS source_rows, CAST(e AS BIGINT) AS expected_rows, CAST(e AS BIGINT) AS loaded_rows,
+       true AS matches FROM c,
+  LATERAL (VALUES ('Pasos', p), ('auditoria_Pasos', p), ('ConfirmacionPasos', cp), ('auditoria_ConfirmacionPasos', cp),
+                  ('Ajustes', aj), ('auditoria_Ajustes', aj), ('ConfirmacionAjustes', ca),
+                  ('auditoria_ConfirmacionAjustes', ca)) v(table_name, e)
+"""
+
+SINK_JDBC_APPEND_SQL = f"""
+SELECT id AS Id, auditoria.solicitante AS Solicitante, auditoria.codigoCorrelacion AS CodigoCorrelacion,
+       timezone('UTC', auditoria.fechaHoraServidor) AS FechaHoraServidor, auditoria.respondedor AS Respondedor,
+       timezone('UTC', auditoria.tiempoInicio) AS TiempoInicio, timezone('UTC', auditoria.tiempoFin) AS TiempoFin,
+       auditoria.idPrueba AS IdPrueba
+FROM passages, range(2) r(copy)
+WHERE {_T} >= TIMESTAMP '2024-06-01 00:00:00' AND {_T} < TIMESTAMP '2024-06-02 00:00:00'
+"""

@@ -21,6 +21,7 @@ from docnorm.operators.normalize import (
     normalize,
 )
 from docnorm.plans import catalog
+from docnorm.plans.sql_text import fixed_time as _fixed_time
 from docnorm.spec import Detail, Mapping
 
 
@@ -138,3 +139,72 @@ def passage_time_parsing(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct passage time text and its reading under the fixed pattern."""
     texts = catalog.passages(spark, root).select(F.col("fechaHora").alias("fecha_hora")).where("fecha_hora IS NOT NULL")
     return texts.distinct().select("fecha_hora", parse_fixed_timestamp("fecha_hora").alias("parsed"))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+_CONF_COLS = "c.codigoIntermediador AS CodigoIntermediador, c.tokenConfirmacion AS TokenConfirmacion, " \
+    "c.codigoRespuesta AS CodigoRespuesta, c.descripcion AS Descripcion, c.id AS Id"
+_AUDIT_COLS = "{a}.solicitante AS Solicitante, {a}.codigoCorrelacion AS CodigoCorrelacion, " \
+    "{a}.fechaHoraServidor AS FechaHoraServidor, {a}.respondedor AS Respondedor, {a}.tiempoInicio AS TiempoInicio, " \
+    "{a}.tiempoFin AS TiempoFin, {a}.idPrueba AS IdPrueba"
+_ADJ_COLS = "a.id AS Id, a.codigoAjuste AS CodigoAjuste, a.codigoOperador AS CodigoOperador, a.fechaHora AS FechaHora, " \
+    "a.fechaRecaudo AS FechaRecaudo, a.codigoPasoReferencia AS CodigoPasoReferencia, a.motivoAjuste AS MotivoAjuste, " \
+    "a.valorAjuste AS ValorAjuste, a.valor AS Valor, a.categoria AS Categoria, a.tipoOperacion AS TipoOperacion"
+
+ADJUSTMENTS_TABLE_SQL = f"SELECT codigoPaso AS CodigoPaso, {_ADJ_COLS} FROM (SELECT codigoPaso, unnest(ajustes) AS a FROM passages)"
+
+ADJUSTMENT_CONFIRMATIONS_TABLE_SQL = f"""
+SELECT a.codigoAjuste AS CodigoAjuste, {_CONF_COLS}
+FROM (SELECT a, unnest(a.confirmacionProcesamientos) AS c
+      FROM (SELECT unnest(ajustes) AS a FROM passages) WHERE a IS NOT NULL)
+"""
+
+TICKET_TABLE_SQL = """
+SELECT id AS Id, ticket.codigo AS Codigo, ticket.fecha AS Fecha, ticket.referencia AS Referencia,
+       ticket.codigoMotivo AS CodigoMotivo FROM evidence
+"""
+
+ADJUSTMENT_AUDIT_DETAIL_TABLE_SQL = f"SELECT a.id AS Id, {_AUDIT_COLS.format(a='a.auditoria')} FROM (SELECT unnest(ajustes) AS a FROM passages)"
+
+PASSAGE_AUDIT_TABLE_SQL = f"SELECT id AS Id, {_AUDIT_COLS.format(a='auditoria')} FROM passages"
+
+ADJUSTMENT_AUDIT_TABLE_SQL = ADJUSTMENT_AUDIT_DETAIL_TABLE_SQL
+
+PASSAGES_ROOT_TABLE_SQL = """
+SELECT id AS Id, codigoPaso AS CodigoPaso, codigoOperador AS CodigoOperador, fechaHora AS FechaHora,
+       fechaRecaudo AS FechaRecaudo, codigoCliente AS CodigoCliente, placa AS Placa, tid AS Tid, epc AS Epc,
+       estacion AS Estacion, carril AS Carril, valor AS Valor, cantidadEjes AS CantidadEjes,
+       cantidadDobleRuedas AS CantidadDobleRuedas, categoriaDAC AS CategoriaDAC, categoriaCobrada AS CategoriaCobrada,
+       tipoLectura AS TipoLectura, sentido AS Sentido, placaOCR AS PlacaOCR, existeDescrepancia AS ExisteDescrepancia,
+       fechaActualizacionUsuario AS FechaActualizacionUsuario, codigoListaUsuario AS CodigoListaUsuario,
+       existeDiscrepanciaPlaca AS ExisteDiscrepanciaPlaca, _ts
+FROM passages
+"""
+
+ONE_LEVEL_CONFIRMATIONS_TABLE_SQL = f"""
+SELECT codigoPaso AS CodigoPaso, {_CONF_COLS}
+FROM (SELECT codigoPaso, unnest(confirmacionesProcesamiento) AS c FROM passages_one_level)
+"""
+
+USER_LIST_USERS_TABLE_SQL = """
+SELECT codigoLista AS CodigoLista, u.id AS Id, u.codigoIntermediador AS CodigoIntermediador, u.placa AS Placa,
+       u.tid AS Tid, u.epc AS Epc, u.categoria AS Categoria, u.estado AS Estado, u.estadoSaldo AS EstadoSaldo,
+       u.saldo AS Saldo, u.saldoBajo AS SaldoBajo, u.numeroCliente AS NumeroCliente, u.modalidad AS Modalidad,
+       u.version AS Version
+FROM (SELECT codigoLista, unnest(Usuarios) AS u FROM user_lists)
+"""
+
+DENIALS_TABLE_SQL = """
+SELECT codigoNegacion AS CodigoNegacion, codigoOperador AS CodigoOperador, fechaHora AS FechaHora,
+       diaContable AS DiaContable, placa AS Placa, tid AS Tid, epc AS Epc, estacion AS Estacion, carril AS Carril,
+       tipoLectura AS TipoLectura, sentido AS Sentido, version AS Version, codigoLista AS CodigoLista,
+       codigoRazon AS CodigoRazon, descripcionRazon AS DescripcionRazon, id AS Id
+FROM denials
+"""
+
+EVIDENCE_LINKS_TABLE_SQL = "SELECT id AS Id, p.href AS Href, p.rel AS Rel FROM (SELECT id, unnest(pruebas) AS p FROM evidence)"
+
+TAG_CODES_TABLE_SQL = "SELECT id AS Id, epc AS Epc FROM tag_codes"
+
+PASSAGE_TIME_PARSING_SQL = f"SELECT DISTINCT fechaHora AS fecha_hora, {_fixed_time('fechaHora')} AS parsed FROM passages WHERE fechaHora IS NOT NULL"

@@ -11,6 +11,9 @@ from docnorm.operators.asof import asof_join
 from docnorm.operators.components import connected_components, with_component_sizes
 from docnorm.operators.versions import current_passages
 from docnorm.plans import catalog
+from docnorm.plans.sql_text import CURRENT_PASSAGES as _CUR
+from docnorm.plans.sql_text import instant as _instant
+from docnorm.plans.sql_text import tag as _tag
 from docnorm.plans.user_list_reports import entries_once_per_list, user_entries
 
 
@@ -69,3 +72,33 @@ def identity_edges(spark: SparkSession, root: str) -> DataFrame:
 def tag_plate_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Plates and tags linked into identity clusters (connected components), with cluster sizes."""
     return with_component_sizes(connected_components(identity_edges(spark, root)))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------
+
+TAG_REGISTRY_DUPLICATES_SQL = f"""
+SELECT {_tag('epc')} AS epc, count(DISTINCT id) AS ids, count(DISTINCT epc) AS spellings
+FROM tag_codes WHERE {_tag('epc')} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+PASSAGES_UNKNOWN_TAG_SQL = f"""
+SELECT id, {_tag('epc')} AS epc, estacion, {_instant('fechaHora')} AS t FROM {_CUR} p
+WHERE tipoLectura = 1 AND {_tag('epc')} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM tag_codes r WHERE {_tag('r.epc')} = {_tag('p.epc')})
+"""
+
+PASSAGES_AGAINST_USER_LIST_SQL = f"""
+WITH p AS (SELECT id, {_tag('epc')} AS epc, {_instant('fechaHora')} AS t FROM {_CUR}
+           WHERE tipoLectura = 1 AND {_tag('epc')} IS NOT NULL AND {_instant('fechaHora')} IS NOT NULL),
+e AS (SELECT codigoLista AS codigo_lista, fechaEmision AS fecha_emision, u.id AS user_id, {_tag('u.epc')} AS epc,
+             u.estado, u.saldoBajo AS saldo_bajo, u.version, u.saldo
+      FROM (SELECT *, unnest(Usuarios) AS u FROM user_lists) WHERE u IS NOT NULL AND u.id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY codigoLista, u.id
+                                 ORDER BY u.version DESC NULLS LAST, u.estado DESC NULLS LAST, u.saldo DESC NULLS LAST) = 1),
+m AS (SELECT p.id, p.epc, e.codigo_lista, e.fecha_emision, e.estado, e.saldo_bajo FROM p JOIN e
+      ON p.epc = e.epc AND e.fecha_emision <= p.t
+      QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY e.fecha_emision DESC, e.codigo_lista DESC,
+               e.version DESC NULLS LAST, e.estado DESC NULLS LAST, e.saldo DESC NULLS LAST, e.user_id DESC) = 1)
+SELECT p.id, p.epc, m.codigo_lista, m.fecha_emision, m.estado, m.saldo_bajo, m.estado = 2 AS blocked
+FROM p LEFT JOIN m ON p.id = m.id
+"""
