@@ -16,7 +16,10 @@ count what they hold, which is how loads are reconciled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 
@@ -68,6 +71,16 @@ class FolderSink:
     def count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
 
+    def counts(self, tables: list[str]) -> dict[str, int]:
+        """Rows held per table, counted in one job over all existing folders."""
+        present = [t for t in tables if self.exists(t)]
+        out = {t: 0 for t in tables}
+        if present:
+            parts = [self.read(t).select(F.lit(t).alias("table_name")) for t in present]
+            union = reduce(DataFrame.unionAll, parts)
+            out.update({r.table_name: r["count"] for r in union.groupBy("table_name").count().collect()})
+        return out
+
 
 class JdbcSink:
     """Append tables to a JDBC database and read them back.
@@ -120,6 +133,9 @@ class JdbcSink:
                 return 0
             raise
 
+    def counts(self, tables: list[str]) -> dict[str, int]:
+        return {t: self.count(t) for t in tables}
+
 
 def write_tables(tables: dict[str, DataFrame], sink, replace: bool = False) -> dict[str, int]:
     """Write every table (parents first, as ordered) and return rows loaded per table.
@@ -129,9 +145,9 @@ def write_tables(tables: dict[str, DataFrame], sink, replace: bool = False) -> d
     """
     for name, df in tables.items():
         check_flat(name, df.drop(sink.partition_by) if getattr(sink, "partition_by", None) else df)
-    loaded = {}
+    names = list(tables)
+    before = sink.counts(names)
     for name, df in tables.items():
-        before = sink.count(name)
         sink.write(name, df, replace=replace)
-        loaded[name] = sink.count(name) - before
-    return loaded
+    after = sink.counts(names)
+    return {name: after[name] - before[name] for name in names}
