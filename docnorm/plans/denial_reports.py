@@ -96,3 +96,10 @@ SELECT d.id AS denial_id, p.id AS passage_id, d.placa, d.estacion, (epoch_us(p.t
 FROM d JOIN p ON d.placa = p.placa AND d.estacion = p.estacion
 WHERE d.t IS NOT NULL AND p.t IS NOT NULL AND p.t >= d.t AND epoch_us(p.t) - epoch_us(d.t) <= 1800000000
 """
+
+DENIAL_REASON_TEXTS_SQL = f"""
+SELECT codigoRazon AS codigo_razon,
+       trim(regexp_replace(lower(strip_accents(descripcionRazon)), '\\s+', ' ', 'g')) AS normalized_text,
+       count(*) AS denials, count(DISTINCT descripcionRazon) AS variants
+FROM {_UNIQUE} GROUP BY ALL
+"""

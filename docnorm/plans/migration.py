@@ -598,3 +598,38 @@ SELECT id AS Id, auditoria.solicitante AS Solicitante, auditoria.codigoCorrelaci
 FROM passages, range(2) r(copy)
 WHERE {_T} >= TIMESTAMP '2024-06-01 00:00:00' AND {_T} < TIMESTAMP '2024-06-02 00:00:00'
 """
+
+_IN_PERIOD = f"{_T} >= TIMESTAMP '2024-05-20 00:00:00' AND {_T} < TIMESTAMP '2024-06-20 00:00:00'"
+
+MIGRATE_ALL_COLLECTIONS_SQL = f"""
+WITH p AS (SELECT * FROM passages WHERE {_IN_PERIOD}),
+o AS (SELECT * FROM passages_one_level
+      WHERE fechaHora >= TIMESTAMPTZ '2024-05-20 00:00:00+00' AND fechaHora < TIMESTAMPTZ '2024-06-20 00:00:00+00'),
+d AS (SELECT * FROM denials WHERE {_IN_PERIOD}),
+c AS (
+  SELECT 'passages' AS collection, (SELECT count(*) FROM p) AS root,
+         (SELECT coalesce(sum({_CONF_ROWS}), 0) FROM p) AS a1, (SELECT coalesce(sum({_ADJ_ROWS}), 0) FROM p) AS a2,
+         (SELECT coalesce(sum({_ADJ_CONF_ROWS}), 0) FROM p) AS a3)
+SELECT collection, table_name, CAST(n AS BIGINT) AS rows_written FROM (
+  SELECT 'passages' AS collection, t.* FROM c, LATERAL (VALUES ('Pasos', root), ('auditoria_Pasos', root),
+      ('ConfirmacionPasos', a1), ('auditoria_ConfirmacionPasos', a1), ('Ajustes', a2), ('auditoria_Ajustes', a2),
+      ('ConfirmacionAjustes', a3), ('auditoria_ConfirmacionAjustes', a3)) t(table_name, n)
+  UNION ALL SELECT 'passages_one_level', * FROM (VALUES
+      ('pasos_hab', (SELECT count(*) FROM o)), ('auditoria_pasos_hab', (SELECT count(*) FROM o)),
+      ('confirmaciones_procesamiento_pasos_hab', (SELECT coalesce(sum(len(confirmacionesProcesamiento)), 0) FROM o)),
+      ('auditoria_confirmaciones_procesamiento_pasos_hab', (SELECT coalesce(sum(len(confirmacionesProcesamiento)), 0) FROM o)),
+      ('ajustes_pasos_hab', (SELECT coalesce(sum(len(ajustes)), 0) FROM o)),
+      ('auditoria_ajustes_pasos_hab', (SELECT coalesce(sum(len(ajustes)), 0) FROM o)))
+  UNION ALL SELECT 'denials', * FROM (VALUES ('negaciones_pasos_hab', (SELECT count(*) FROM d)),
+      ('auditoria_negaciones_pasos_hab', (SELECT count(*) FROM d)))
+  UNION ALL SELECT 'user_lists', * FROM (VALUES ('lista_usuarios_hab', (SELECT count(*) FROM user_lists)),
+      ('auditoria_lista_usuarios_hab', (SELECT count(*) FROM user_lists)),
+      ('usuarios_lista_usuarios_hab', (SELECT coalesce(sum(len(Usuarios)), 0) FROM user_lists)),
+      ('auditoria_usuarios_lista_usuarios_hab', (SELECT coalesce(sum(len(Usuarios)), 0) FROM user_lists)))
+  UNION ALL SELECT 'evidence', * FROM (VALUES ('pruebas_hab', (SELECT count(*) FROM evidence)),
+      ('auditoria_pruebas_hab', (SELECT count(*) FROM evidence)), ('ticket_pruebas_hab', (SELECT count(*) FROM evidence)),
+      ('auditoria_ticket_pruebas_hab', (SELECT count(*) FROM evidence)),
+      ('pruebas_pruebas_hab', (SELECT coalesce(sum(len(pruebas)), 0) FROM evidence)))
+  UNION ALL SELECT 'tag_codes', * FROM (VALUES ('codigos_epc_hab', (SELECT count(*) FROM tag_codes)))
+)
+"""

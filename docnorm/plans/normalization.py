@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docnorm import mappings as M
-from docnorm.functions.keys import stable_uuid
+from docnorm.functions.keys import KEY_NAMESPACE, stable_uuid
 from docnorm.functions.times import parse_fixed_timestamp
 from docnorm.operators.conform import conform
 from docnorm.operators.normalize import (
@@ -208,3 +208,13 @@ EVIDENCE_LINKS_TABLE_SQL = "SELECT id AS Id, p.href AS Href, p.rel AS Rel FROM (
 TAG_CODES_TABLE_SQL = "SELECT id AS Id, epc AS Epc FROM tag_codes"
 
 PASSAGE_TIME_PARSING_SQL = f"SELECT DISTINCT fechaHora AS fecha_hora, {_fixed_time('fechaHora')} AS parsed FROM passages WHERE fechaHora IS NOT NULL"
+
+_NAME = "'5:Pasos' || length(id) || ':' || id"
+_DIGEST = f"sha1(unhex('{KEY_NAMESPACE.hex}') || encode({_NAME}))"
+
+SURROGATE_KEYS_SQL = f"""
+SELECT id, substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-5' || substr(d, 14, 3) || '-'
+           || substr('89ab', (position(substr(d, 17, 1) IN '0123456789abcdef') - 1) % 4 + 1, 1) || substr(d, 18, 3)
+           || '-' || substr(d, 21, 12) AS key
+FROM (SELECT id, {_DIGEST} AS d FROM (SELECT DISTINCT id FROM passages))
+"""

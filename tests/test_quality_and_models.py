@@ -58,31 +58,14 @@ def test_conformed_passages_values(spark, folder):
     assert out.count() == duck(folder).execute("SELECT count(*) FROM passages").fetchall()[0][0]
 
 
-VALIDATE_SQL = r"""
-SELECT DISTINCT id, _ts AS ts, rule FROM (
-  SELECT id, _ts, unnest(list_filter([
-    CASE WHEN NOT coalesce(regexp_full_match(fechaHora, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,3}')
-                           AND try_cast(fechaHora AS TIMESTAMP) IS NOT NULL, false) THEN 'bad_time' END,
-    CASE WHEN codigoPaso IS NULL OR trim(codigoPaso, ' \t\n\r') = '' THEN 'missing_code' END,
-    CASE WHEN valor IS NULL OR valor < 0 THEN 'bad_amount' END,
-    CASE WHEN categoriaCobrada IS NULL OR categoriaCobrada NOT IN ('I','II','III','IV','V','VI','VII') THEN 'bad_category' END,
-    CASE WHEN tipoLectura = 1 AND (epc IS NULL OR trim(epc, ' \t\n\r') = '') THEN 'missing_tag' END
-  ], lambda x: x IS NOT NULL)) AS rule FROM passages)
-"""
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_validate_passages(spark, scale):
     f = data_dir(scale)
-    compare(passage_quality.validate_passages(spark, f), duck(f), VALIDATE_SQL, "validate_passages")
+    compare(passage_quality.validate_passages(spark, f), duck(f), passage_quality.VALIDATE_PASSAGES_SQL, "validate_passages")
 
 
-LATEST_SQL = """
-SELECT id, codigoPaso AS codigo_paso, _ts AS ts, valor, categoriaCobrada AS categoria_cobrada,
-       (SELECT count(DISTINCT _ts) FROM passages q WHERE q.id = p.id) AS versions,
-       (SELECT count(*) FROM passages q WHERE q.id = p.id) AS rows_seen
-FROM passages p QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ts DESC) = 1
-"""
 
 
 def test_upsert_latest_is_order_and_replay_independent(spark, folder, scratch):
@@ -92,8 +75,8 @@ def test_upsert_latest_is_order_and_replay_independent(spark, folder, scratch):
     for i in (2, 0, 1):
         assert table.merge(parts[i], f"part-{i}")
     assert not table.merge(parts[0], "part-0")
-    compare(latest_report(table.read()), duck(folder), LATEST_SQL, "upsert in batches")
-    compare(passage_quality.upsert_passages_latest(spark, folder), duck(folder), LATEST_SQL, "upsert at once")
+    compare(latest_report(table.read()), duck(folder), passage_quality.UPSERT_PASSAGES_LATEST_SQL, "upsert in batches")
+    compare(passage_quality.upsert_passages_latest(spark, folder), duck(folder), passage_quality.UPSERT_PASSAGES_LATEST_SQL, "upsert at once")
 
 
 def test_category_model_reaches_required_accuracy(spark):

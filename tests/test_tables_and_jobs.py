@@ -49,3 +49,15 @@ def test_tables_match_reference_sql(spark, job, sql, scale):
 def test_jobs_match_reference_sql(spark, job, sql):
     folder = data_dir("odd")
     compare(job(spark, folder), duck(folder), sql, job.__name__)
+
+
+EXTRA_CASES = [
+    (N.passage_keys, N.SURROGATE_KEYS_SQL),
+    (G.migrate_all_collections, G.MIGRATE_ALL_COLLECTIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", EXTRA_CASES, ids=[c[0].__name__ for c in EXTRA_CASES])
+def test_keys_and_all_collections_match_reference_sql(spark, job, sql):
+    folder = data_dir("sf0.01")
+    compare(job(spark, folder), duck(folder), sql, job.__name__)
