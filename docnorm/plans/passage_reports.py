@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from docnorm.functions.text import clean_text, plate_key, tag_key
 from docnorm.functions.times import floor_to_seconds, parse_instant, utc_date
 from docnorm.operators.proximity import close_pairs
+from docnorm.operators.sessions import session_starts
 from docnorm.operators.versions import current_passages
 from docnorm.plans import catalog
 from docnorm.plans.sql_text import CURRENT_PASSAGES as _CUR
@@ -299,17 +300,13 @@ def vehicle_trips(spark: SparkSession, root: str, gap_seconds: int = 7200) -> Da
     """Each plate's passages split into trips wherever the next passage is over ``gap_seconds`` later."""
     docs = _current(spark, root, ["fechaHora", "placa", "estacion", "valor"]).withColumn("t", _t())
     docs = docs.select("id", "t", plate_key("placa").alias("placa"), "estacion", "valor").where("t IS NOT NULL AND placa IS NOT NULL")
-    w = Window.partitionBy("placa").orderBy("t", "id")
-    gap = F.unix_micros("t") - F.unix_micros(F.lag("t").over(w))
-    docs = docs.withColumn("new_trip", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    docs = docs.withColumn("trip", F.sum("new_trip").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return docs.groupBy("placa", "trip").agg(
-        F.min("t").alias("trip_start"),
+    trips = session_starts(docs, "placa", "t", "id", gap_seconds, bucket_seconds=86400)
+    return trips.groupBy("placa", F.col("session_start").alias("trip_start")).agg(
         F.max("t").alias("trip_end"),
         F.count("*").alias("passages"),
         F.countDistinct("estacion").alias("stations"),
         _sum0(F.col("valor")).alias("toll_total"),
-    ).drop("trip")
+    )
 
 
 def distinct_plates_per_station_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
