@@ -68,7 +68,7 @@ def denied_then_passed(spark: SparkSession, root: str, seconds: int = 1800) -> D
     return hits.select("denial_id", "passage_id", "placa", "estacion", (F.col("__delta_micros") / 60_000_000.0).alias("minutes_after"))
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------
+# Expected results in SQL (DuckDB) ----------------------------------------------------------------
 
 DENIALS_BY_REASON_DAY_SQL = f"""
 SELECT day, codigoRazon AS codigo_razon, count(*) AS denials, count(DISTINCT {_plate('placa')}) AS plates,

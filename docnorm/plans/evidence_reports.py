@@ -52,7 +52,7 @@ def adjusted_passages_with_evidence(spark: SparkSession, root: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------
+# Expected results in SQL (DuckDB) ----------------------------------------------------------------
 
 EVIDENCE_COMPLETENESS_SQL = f"""
 SELECT id, CAST(coalesce(len(list_filter(pruebas, lambda x: x IS NOT NULL)), 0) AS BIGINT) AS links,

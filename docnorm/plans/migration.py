@@ -497,7 +497,7 @@ def sink_jdbc_append(spark: SparkSession, root: str, url: str | None = None, dri
     return back.select(*[F.col(names[w.upper()]).alias(w) for w in wanted])
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------
+# Expected results in SQL (DuckDB) ----------------------------------------------------------------
 
 _T = instant("fechaHora")
 

@@ -141,7 +141,7 @@ def passage_time_parsing(spark: SparkSession, root: str) -> DataFrame:
     return texts.distinct().select("fecha_hora", parse_fixed_timestamp("fecha_hora").alias("parsed"))
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------
+# Expected results in SQL (DuckDB) ----------------------------------------------------------------
 
 _CONF_COLS = "c.codigoIntermediador AS CodigoIntermediador, c.tokenConfirmacion AS TokenConfirmacion, " \
     "c.codigoRespuesta AS CodigoRespuesta, c.descripcion AS Descripcion, c.id AS Id"

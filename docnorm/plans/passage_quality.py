@@ -188,7 +188,7 @@ def toll_amount_anomalies(spark: SparkSession, root: str, threshold: float = 5.0
     )
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------
+# Expected results in SQL (DuckDB) ----------------------------------------------------------------
 
 VALIDATE_PASSAGES_SQL = r"""
 SELECT DISTINCT id, _ts AS ts, rule FROM (

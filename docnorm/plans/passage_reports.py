@@ -337,7 +337,7 @@ def audit_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
     return out.select("respondedor", "n", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------
+# Expected results in SQL (DuckDB) ----------------------------------------------------------------
 
 _T = _instant("fechaHora")
 _ADJ_SUM = "coalesce(list_sum(list_transform(ajustes, lambda x: coalesce(x.valorAjuste, 0))), 0)"

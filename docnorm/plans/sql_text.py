@@ -1,6 +1,6 @@
-"""Fragments of DuckDB SQL shared by the reference queries that accompany the jobs.
+"""Fragments of DuckDB SQL shared by the expected-result queries that accompany the jobs.
 
-The reference queries compute the same results as the Spark jobs directly from
+The expected-result queries compute the same results as the Spark jobs directly from
 the exported tables (registered as views under their names), sharing no code with
 them; the tests compare the two.
 """

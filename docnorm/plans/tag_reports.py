@@ -74,7 +74,7 @@ def tag_plate_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return with_component_sizes(connected_components(identity_edges(spark, root)))
 
 
-# Reference SQL (DuckDB) --------------------------------------------------------------------
+# Expected results in SQL (DuckDB) ----------------------------------------------------------------
 
 TAG_REGISTRY_DUPLICATES_SQL = f"""
 SELECT {_tag('epc')} AS epc, count(DISTINCT id) AS ids, count(DISTINCT epc) AS spellings

@@ -1,6 +1,6 @@
 """Flag change-feed records whose passage time lags the newest passage time already seen.
 
-The reference point of a record is the greatest passage time among valid create
+The yardstick of a record is the greatest passage time among valid create
 and replace records with a smaller ``lsn`` - a running maximum over the feed
 order.  Inside a micro-batch the running maximum is computed as a parallel prefix
 scan: the batch is range-partitioned by ``lsn`` into contiguous chunks, each chunk

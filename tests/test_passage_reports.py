@@ -1,4 +1,4 @@
-"""Passage reports against their DuckDB reference queries."""
+"""Passage reports against their DuckDB expected-result queries."""
 
 from __future__ import annotations
 

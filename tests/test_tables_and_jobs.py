@@ -1,4 +1,4 @@
-"""Normalized tables and migration jobs against their DuckDB reference queries."""
+"""Normalized tables and migration jobs against their DuckDB expected-result queries."""
 
 from __future__ import annotations
 
