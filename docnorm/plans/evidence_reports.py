@@ -33,6 +33,7 @@ def evidence_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Evidence whose passage code is null or matches no passage document."""
     e = catalog.evidence(spark, root).select("id", F.col("codigoPaso").alias("codigo_paso"))
     codes = catalog.passages(spark, root).select(F.col("codigoPaso").alias("codigo_paso")).where("codigo_paso IS NOT NULL")
+    codes = codes.distinct()
     return e.join(codes, "codigo_paso", "left_anti").select("id", "codigo_paso")
 
 
