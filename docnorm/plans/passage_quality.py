@@ -60,18 +60,21 @@ def validate_passages(spark: SparkSession, root: str, quarantine_path: str | Non
 
 # Latest-version table -----------------------------------------------------------------
 
-LATEST_COLUMNS = ["id", "codigo_paso", "ts", "valor", "categoria_cobrada", "ts_seen", "rows_seen"]
-
 
 class LatestTable:
     """A table keeping the latest version of every document, merged batch by batch.
 
-    Each merge writes a new snapshot folder and then a commit marker naming it and
-    the batches merged so far, so a crash mid-merge leaves the previous snapshot
-    in force, and merging a batch id already committed changes nothing.  A
-    snapshot holds per id the kept row, the set of versions seen and the rows seen.
+    A snapshot holds one row per (id, version): the version's fields and how many
+    rows carried it.  Merging unions a batch's versions into the snapshot and
+    re-aggregates per (id, version), so copies of a hot document collapse in the
+    partial aggregation and no per-document list is ever built.  Each merge writes
+    a new snapshot folder and then a commit line naming it and the batches merged
+    so far: a crash mid-merge leaves the previous snapshot in force, and merging a
+    batch id already committed changes nothing.
     """
 
+    SCHEMA = "id STRING, ts INT, codigo_paso STRING, valor INT, categoria_cobrada STRING, rows BIGINT"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -87,11 +90,11 @@ class LatestTable:
         commits = self._commits()
         return commits[-1] if commits else None
 
-    def read(self) -> DataFrame:
+    def versions(self) -> DataFrame:
+        """One row per (id, version) seen so far, with the rows that carried it."""
         last = self._last()
         if last is None:
-            schema = "id STRING, codigo_paso STRING, ts INT, valor INT, categoria_cobrada STRING, ts_seen ARRAY<INT>, rows_seen BIGINT"
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], self.SCHEMA)
         return self.spark.read.parquet(f"{self.path}/{last['snapshot']}")
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
@@ -101,29 +104,35 @@ class LatestTable:
         if batch_id in merged:
             return False
         rows = batch.select(
-            "id", F.col("codigoPaso").alias("codigo_paso"), F.col("_ts").alias("ts"), "valor",
-            F.col("categoriaCobrada").alias("categoria_cobrada"), F.array(F.col("_ts")).alias("ts_seen"),
-            F.lit(1).cast("bigint").alias("rows_seen"),
+            "id", F.col("_ts").alias("ts"), F.col("codigoPaso").alias("codigo_paso"), "valor",
+            F.col("categoriaCobrada").alias("categoria_cobrada"), F.lit(1).cast("bigint").alias("rows"),
+        )
+        both = self.versions().unionByName(rows)
+        fields = F.any_value(F.struct("codigo_paso", "valor", "categoria_cobrada"))
+        out = both.groupBy("id", "ts").agg(fields.alias("f"), F.sum("rows").alias("rows")).select(
+            "id", "ts", "f.codigo_paso", "f.valor", "f.categoria_cobrada", "rows"
         )
-        both = self.read().unionByName(rows)
-        keep = F.max_by(F.struct("codigo_paso", "ts", "valor", "categoria_cobrada"), F.col("ts"))
-        out = both.groupBy("id").agg(
-            keep.alias("k"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("ts_seen")))).alias("ts_seen"),
-            F.sum("rows_seen").alias("rows_seen"),
-        ).select("id", "k.codigo_paso", "k.ts", "k.valor", "k.categoria_cobrada", "ts_seen", "rows_seen")
         version = (last["version"] + 1) if last else 1
         snapshot = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         out.write.parquet(f"{self.path}/{snapshot}")
         commit = {"version": version, "snapshot": snapshot, "batches": sorted(merged | {batch_id})}
-        self.spark.createDataFrame([(json.dumps(commit),)], "value STRING").coalesce(1).write.mode("append").text(f"{self.path}/_commits")
+        self.spark.createDataFrame([(json.dumps(commit),)], "value STRING").coalesce(1).write.mode("append").text(
+            f"{self.path}/_commits"
+        )
         return True
 
+    def read(self) -> DataFrame:
+        """Per id: the fields of the largest version, the number of versions and of rows seen."""
+        keep = F.max_by(F.struct("codigo_paso", "ts", "valor", "categoria_cobrada"), F.col("ts"))
+        return self.versions().groupBy("id").agg(
+            keep.alias("k"), F.count("*").alias("versions"), F.sum("rows").alias("rows_seen")
+        ).select("id", "k.codigo_paso", "k.ts", "k.valor", "k.categoria_cobrada", "versions", "rows_seen")
+
 
 def latest_report(table: DataFrame) -> DataFrame:
     return table.select(
         "id", "codigo_paso", "ts", "valor", "categoria_cobrada",
-        F.array_size("ts_seen").cast("bigint").alias("versions"), F.col("rows_seen").cast("bigint").alias("rows_seen"),
+        F.col("versions").cast("bigint").alias("versions"), F.col("rows_seen").cast("bigint").alias("rows_seen"),
     )
 
 
