@@ -496,3 +496,28 @@ SELECT ci AS codigo_intermediador, CAST(t AS DATE) AS day, count(*) AS confirmed
        count(*) FILTER (WHERE (epoch_us(s) - epoch_us(t)) / 1e6 > 86400) AS over_one_day
 FROM f GROUP BY ALL
 """
+
+
+def unaccepted_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Adjustments of current passages that no intermediary accepted: no confirmation, or only rejections."""
+    adj = _current_adjustments(spark, root)
+    confs = F.col("a.confirmacionProcesamientos")
+    count = F.coalesce(F.array_size(F.filter(confs, lambda x: x.isNotNull())), F.lit(0)).cast("bigint")
+    accepted = F.coalesce(F.exists(confs, _accepting), F.lit(False))
+    return adj.where(~accepted).select(
+        "id",
+        F.col("codigoPaso").alias("codigo_paso"),
+        F.col("a.codigoAjuste").alias("codigo_ajuste"),
+        count.alias("confirmations"),
+        F.when(count == 0, "none").otherwise("rejected").alias("status"),
+    )
+
+
+UNACCEPTED_ADJUSTMENTS_SQL = f"""
+SELECT id, codigoPaso AS codigo_paso, a.codigoAjuste AS codigo_ajuste, n AS confirmations,
+       CASE WHEN n = 0 THEN 'none' ELSE 'rejected' END AS status
+FROM (SELECT *, CAST(coalesce(len(list_filter(a.confirmacionProcesamientos, lambda x: x IS NOT NULL)), 0) AS BIGINT) AS n,
+             coalesce(len(list_filter(a.confirmacionProcesamientos, lambda x: x.codigoRespuesta = 0)), 0) AS accepted
+      FROM {_CURRENT_ADJUSTMENTS})
+WHERE accepted = 0
+"""

@@ -102,3 +102,28 @@ m AS (SELECT p.id, p.epc, e.codigo_lista, e.fecha_emision, e.estado, e.saldo_baj
 SELECT p.id, p.epc, m.codigo_lista, m.fecha_emision, m.estado, m.saldo_bajo, m.estado = 2 AS blocked
 FROM p LEFT JOIN m ON p.id = m.id
 """
+
+
+def user_list_unknown_tags(spark: SparkSession, root: str) -> DataFrame:
+    """User entries (once per list) whose tag is blank or missing from the tag registry."""
+    entries = entries_once_per_list(user_entries(catalog.user_lists(spark, root)))
+    entries = entries.select(
+        "codigo_lista", F.col("list_intermediary").alias("codigo_intermediador"), "user_id", "epc",
+        tag_key("epc").alias("key"),
+    )
+    registry = catalog.tag_codes(spark, root).select(tag_key("epc").alias("key")).where("key IS NOT NULL").distinct()
+    blank = entries.where("key IS NULL").withColumn("problem", F.lit("blank"))
+    unknown = entries.where("key IS NOT NULL").join(registry, "key", "left_anti").withColumn("problem", F.lit("unregistered"))
+    return blank.unionByName(unknown).select("codigo_lista", "codigo_intermediador", "user_id", "epc", "problem")
+
+
+USER_LIST_UNKNOWN_TAGS_SQL = f"""
+WITH e AS (SELECT codigoLista AS codigo_lista, codigoIntermediador AS codigo_intermediador, u.id AS user_id, u.epc
+           FROM (SELECT *, unnest(Usuarios) AS u FROM user_lists) WHERE u IS NOT NULL AND u.id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY codigoLista, u.id
+                                      ORDER BY u.version DESC NULLS LAST, u.estado DESC NULLS LAST, u.saldo DESC NULLS LAST) = 1)
+SELECT codigo_lista, codigo_intermediador, user_id, epc,
+       CASE WHEN {_tag('epc')} IS NULL THEN 'blank' ELSE 'unregistered' END AS problem
+FROM e WHERE {_tag('epc')} IS NULL
+   OR NOT EXISTS (SELECT 1 FROM tag_codes r WHERE {_tag('r.epc')} = {_tag('e.epc')})
+"""

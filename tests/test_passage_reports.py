@@ -26,6 +26,7 @@ CASES = [
     (R.cloned_tag_suspects, R.CLONED_TAG_SUSPECTS_SQL),
     (R.vehicle_trips, R.VEHICLE_TRIPS_SQL),
     (R.confirmation_latency, R.CONFIRMATION_LATENCY_SQL),
+    (R.unaccepted_adjustments, R.UNACCEPTED_ADJUSTMENTS_SQL),
 ]
 
 
