@@ -15,6 +15,7 @@ and are compared with what the destination actually holds afterwards.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -489,7 +490,7 @@ def sink_jdbc_append(spark: SparkSession, root: str, url: str | None = None, dri
     """
     from docnorm.sinks.sinks import JdbcSink
 
-    url = url or f"jdbc:derby:memory:docnorm_{work_folder(spark, 'db').rsplit('-', 1)[-1]};create=true"
+    url = url or f"jdbc:derby:memory:docnorm_{uuid.uuid4().hex};create=true"
     sink = JdbcSink(spark, url, driver)
     back = append_twice_and_read_back(audit_window_table(spark, root), sink, "AUDITORIA_PASOS")
     names = {c.upper(): c for c in back.columns}
