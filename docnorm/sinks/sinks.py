@@ -19,6 +19,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -59,24 +60,32 @@ class FolderSink:
             writer = writer.mode("append")
         writer.save(self.path(table))
 
+    def _try_read(self, table: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException as exc:
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(conf).exists(p)
+        """Whether the table's folder holds data."""
+        return self._try_read(table) is not None
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
     def count(self, table: str) -> int:
-        return self.read(table).count() if self.exists(table) else 0
+        df = self._try_read(table)
+        return df.count() if df is not None else 0
 
     def counts(self, tables: list[str]) -> dict[str, int]:
         """Rows held per table, counted in one job over all existing folders."""
-        present = [t for t in tables if self.exists(t)]
+        frames = {t: self._try_read(t) for t in tables}
+        present = [t for t, df in frames.items() if df is not None]
         out = {t: 0 for t in tables}
         if present:
-            parts = [self.read(t).select(F.lit(t).alias("table_name")) for t in present]
+            parts = [frames[t].select(F.lit(t).alias("table_name")) for t in present]
             union = reduce(DataFrame.unionAll, parts)
             out.update({r.table_name: r["count"] for r in union.groupBy("table_name").count().collect()})
         return out
