@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from docnorm.operators.windows import as_utc, time_windows, window_count, window
 from docnorm.plans import catalog
 from docnorm.plans.sql_text import instant
 from docnorm.session import work_folder
-from docnorm.sinks.sinks import FolderSink, check_flat, write_tables
+from docnorm.sinks.sinks import FolderSink, check_flat, write_concurrently, write_tables
 from docnorm.sources.documents import in_range
 from docnorm.spec import AUDIT_PREFIX, Collection, Detail, Mapping, detail_struct, resolve_field, validate
 
@@ -155,11 +155,11 @@ class ProgressLog:
         out = set()
         for r in rows:
             rec = json.loads(r.value)
-            out.update((rec["table"], w) for w in rec["windows"])
+            out.update((t, w) for t in rec["tables"] for w in rec["windows"])
         return out
 
-    def record(self, table: str, windows: list[int]) -> None:
-        line = json.dumps({"table": table, "windows": sorted(windows)})
+    def record(self, tables: list[str], windows: list[int]) -> None:
+        line = json.dumps({"tables": sorted(tables), "windows": sorted(windows)})
         self.spark.createDataFrame([(line,)], "value STRING").coalesce(1).write.mode("append").text(self.path)
 
 
@@ -207,9 +207,11 @@ def backfill(
 ) -> BackfillResult:
     """Load ``[start, end)`` window by window into Parquet folders under ``destination``.
 
-    ``windows_per_job`` windows are written per table write (all by default); the
-    progress log under ``destination/_progress`` makes the run resumable, and
-    ``listener(table, windows)`` is called after each completed write.
+    ``windows_per_job`` windows are written per table write (all by default).  The
+    tables of one mapping level are written concurrently, levels in order, so
+    parents land before children.  The progress log under
+    ``destination/_progress`` records each completed level and makes the run
+    resumable; ``listener(table, windows)`` is called for each table written.
     """
     sink = FolderSink(spark, destination, partition_by=WINDOW_KEY)
     log = ProgressLog(spark, f"{destination.rstrip('/')}/_progress")
@@ -220,16 +222,24 @@ def backfill(
     all_windows = [lo_s + i * step_s for i in range(n)]
     group = windows_per_job or n or 1
     done = log.done()
+    levels = collection.mapping.table_levels()
     for g in range(0, n, group):
         windows = all_windows[g : g + group]
-        for name, df in tables.items():
-            todo = [w for w in windows if (name, w) not in done]
+        for level in levels:
+            todo = {name: [w for w in windows if (name, w) not in done] for name in level}
+            todo = {name: ws for name, ws in todo.items() if ws}
             if not todo:
                 continue
-            sink.write(name, df.where(F.col(WINDOW_KEY).isin(todo)), replace=True)
-            log.record(name, todo)
+            jobs = [
+                (name, partial(sink.write, name, tables[name].where(F.col(WINDOW_KEY).isin(ws)), True))
+                for name, ws in todo.items()
+            ]
+            write_concurrently(jobs)
+            for ws in {tuple(v) for v in todo.values()}:
+                log.record([name for name, v in todo.items() if tuple(v) == ws], list(ws))
             if listener is not None:
-                listener(name, todo)
+                for name, ws in todo.items():
+                    listener(name, ws)
     return _backfill_result(spark, sink, windowed, collection, start, end, step_days, list(tables))
 
 
@@ -288,8 +298,8 @@ def reload_window(
     """
     sink = FolderSink(spark, destination, partition_by=WINDOW_KEY)
     tables, _ = windowed_tables(docs, M.PASSAGES, M.PASSAGES_RULES, window_start, window_end, 1)
-    for name, df in tables.items():
-        sink.write(name, df, replace=True)
+    for level in M.PASSAGES_MAPPING.table_levels():
+        write_concurrently([(name, partial(sink.write, name, tables[name], True)) for name in level])
     lo = int(as_utc(window_start).timestamp())
     hi = int(as_utc(window_end).timestamp())
     parts = []
@@ -323,7 +333,7 @@ def migrate(
     tables = normalize(docs, collection.mapping, check=False)
     if rules:
         tables = conform_tables(tables, rules)
-    loaded = write_tables(tables, sink)
+    loaded = write_tables(tables, sink, levels=collection.mapping.table_levels())
     return spark.createDataFrame([(k, int(v)) for k, v in loaded.items()], "table_name STRING, rows_written BIGINT")
 
 
@@ -351,13 +361,17 @@ def migrate_all_collections(spark: SparkSession, root: str, destination: str | N
         if collection.time_column:
             docs = select_range(docs, collection, BACKFILL_START, BACKFILL_END, closed="left")
         sources[name] = docs
-    results = []
-    for name in order:
-        collection = M.COLLECTIONS[name]
+    results: dict[str, DataFrame] = {}
+
+    def run(name: str) -> None:
         sink = FolderSink(spark, f"{dest}/{name}")
         rules = M.PASSAGES_RULES if name == "passages" else None
-        results.append(migrate(spark, sources[name], collection, sink, rules).select(F.lit(name).alias("collection"), "*"))
-    return reduce(DataFrame.unionByName, results)
+        loaded = migrate(spark, sources[name], M.COLLECTIONS[name], sink, rules)
+        results[name] = loaded.select(F.lit(name).alias("collection"), "*")
+
+    # Collections are independent: their loads run side by side.
+    write_concurrently([(name, partial(run, name)) for name in order])
+    return reduce(DataFrame.unionByName, [results[name] for name in order])
 
 
 # Export ---------------------------------------------------------------------------------------
@@ -376,8 +390,8 @@ def export_tables(docs: DataFrame, collection: Collection, rules: dict, destinat
     for name, df in tables.items():
         check_flat(name, df.drop("passage_date"))
     sink = FolderSink(docs.sparkSession, destination, partition_by="passage_date")
-    for name, df in tables.items():
-        sink.write(name, df)
+    for level in collection.mapping.table_levels():
+        write_concurrently([(name, partial(sink.write, name, tables[name])) for name in level])
     return {name: sink.path(name) for name in tables}
 
 
@@ -405,7 +419,7 @@ def reconcile_load(
     validate(collection.mapping, window.schema)
     expected = expected_rows(window, collection.mapping)
     tables = conform_tables(normalize(window, collection.mapping, check=False), rules)
-    loaded = write_tables(tables, sink)
+    loaded = write_tables(tables, sink, levels=collection.mapping.table_levels())
     got = spark.createDataFrame([(k, int(v)) for k, v in loaded.items()], "table_name STRING, loaded_rows BIGINT")
     out = expected.join(got, "table_name", "right")
     return out.select(
@@ -421,7 +435,8 @@ def reconcile_counts(spark: SparkSession, root: str, destination: str | None = N
     sink = FolderSink(spark, destination or work_folder(spark, "reconcile"))
     docs = catalog.passages(spark, root)
     prior = select_range(docs, M.PASSAGES, "2024-05-31T00:00:00Z", "2024-06-01T00:00:00Z", closed="left")
-    write_tables(conform_tables(normalize(prior, M.PASSAGES_MAPPING), M.PASSAGES_RULES), sink)
+    prior_tables = conform_tables(normalize(prior, M.PASSAGES_MAPPING), M.PASSAGES_RULES)
+    write_tables(prior_tables, sink, levels=M.PASSAGES_MAPPING.table_levels())
     return reconcile_load(spark, docs, M.PASSAGES, M.PASSAGES_RULES, sink, "2024-06-01T00:00:00Z", "2024-06-02T00:00:00Z")
 
 

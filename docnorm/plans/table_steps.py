@@ -87,7 +87,7 @@ def write_passage_table_set(spark: SparkSession, root: str, destination: str | N
     """Write the eight conformed passage tables (parents first) to fresh folders; rows loaded per table."""
     tables = conform_tables(normalize(catalog.passages(spark, root), M.PASSAGES_MAPPING), M.PASSAGES_RULES)
     sink = FolderSink(spark, destination or work_folder(spark, "table-set"))
-    loaded = write_tables(tables, sink)
+    loaded = write_tables(tables, sink, levels=M.PASSAGES_MAPPING.table_levels())
     return spark.createDataFrame([(k, int(v)) for k, v in loaded.items()], "table_name STRING, rows_written BIGINT")
 
 

@@ -16,7 +16,9 @@ count what they hold, which is how loads are reconciled.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -146,17 +148,40 @@ class JdbcSink:
         return {t: self.count(t) for t in tables}
 
 
-def write_tables(tables: dict[str, DataFrame], sink, replace: bool = False) -> dict[str, int]:
-    """Write every table (parents first, as ordered) and return rows loaded per table.
-
-    All tables are checked for nested columns before the first write.  Rows loaded
-    are the destination's count after the write minus before.
+def write_concurrently(jobs: list[tuple[str, Callable[[], None]]], parallel: int = 8) -> None:
+    """Run independent write jobs from driver threads so Spark schedules them side by side."""
+    if len(jobs) <= 1 or parallel <= 1:
+        for _, job in jobs:
+            job()
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(jobs))) as pool:
+        for future in [pool.submit(job) for _, job in jobs]:
+            future.result()
+
+
+def write_tables(
+    tables: dict[str, DataFrame],
+    sink,
+    replace: bool = False,
+    levels: list[list[str]] | None = None,
+    parallel: int = 8,
+) -> dict[str, int]:
+    """Write every table and return rows loaded per table.
+
+    With ``levels`` (see :meth:`docnorm.spec.Mapping.table_levels`) the tables of
+    one level are written concurrently and levels in order, so parents land before
+    children; without, tables are written one by one in their order.  All tables
+    are checked for nested columns before the first write.  Rows loaded are the
+    destination's count after the writes minus before.
     """
     for name, df in tables.items():
         check_flat(name, df.drop(sink.partition_by) if getattr(sink, "partition_by", None) else df)
     names = list(tables)
+    groups = [[n for n in level if n in tables] for level in levels] if levels else [[n] for n in names]
+    missing = [n for n in names if not any(n in g for g in groups)]
+    groups.append(missing)
     before = sink.counts(names)
-    for name, df in tables.items():
-        sink.write(name, df, replace=replace)
+    for group in groups:
+        write_concurrently([(n, partial(sink.write, n, tables[n], replace)) for n in group], parallel)
     after = sink.counts(names)
     return {name: after[name] - before[name] for name in names}

@@ -65,6 +65,26 @@ class Mapping:
         walk(self.details)
         return names
 
+    def table_levels(self) -> list[list[str]]:
+        """Destination tables grouped by depth: a level's tables only depend on earlier levels.
+
+        Tables of one level can be written concurrently while parents still land
+        before their children.
+        """
+        levels: list[list[str]] = [[self.table] + ([AUDIT_PREFIX + self.table] if self.audit else [])]
+
+        def walk(details: tuple[Detail, ...], depth: int) -> None:
+            for d in details:
+                while len(levels) <= depth:
+                    levels.append([])
+                levels[depth].append(d.table)
+                if d.audit:
+                    levels[depth].append(AUDIT_PREFIX + d.table)
+                walk(d.details, depth + 1)
+
+        walk(self.details, 1)
+        return levels
+
 
 @dataclass(frozen=True)
 class Collection:
