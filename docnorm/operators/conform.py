@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from docnorm.functions.keys import random_uuid, stable_uuid
 from docnorm.functions.times import epoch_seconds_to_timestamp, parse_fixed_timestamp, parse_instant
+from docnorm.spec import AUDIT_PREFIX
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,24 @@ def conform(df: DataFrame, table: str, rules: tuple[Rule, ...]) -> DataFrame:
     return df.select(*[c.alias(name) for name, c in cols.items()])
 
 
-def conform_tables(tables: dict[str, DataFrame], rules_by_table: dict[str, tuple[Rule, ...]]) -> dict[str, DataFrame]:
-    """Conform every table that has rules; tables without rules (audit tables) pass unchanged."""
-    return {name: conform(df, name, rules_by_table[name]) if name in rules_by_table else df for name, df in tables.items()}
+def conform_tables(
+    tables: dict[str, DataFrame], rules_by_table: dict[str, tuple[Rule, ...]], link_audit: bool = False
+) -> dict[str, DataFrame]:
+    """Conform every table that has rules; tables without rules (audit tables) pass unchanged.
+
+    With ``link_audit`` an audit table ``auditoria_<owner>`` whose owner gets a
+    stable surrogate key has its ``Id`` replaced by that same key, so audit rows
+    join their owner's conformed row.
+    """
+    out = {}
+    for name, df in tables.items():
+        if name in rules_by_table:
+            out[name] = conform(df, name, rules_by_table[name])
+            continue
+        owner = name[len(AUDIT_PREFIX):] if name.startswith(AUDIT_PREFIX) else None
+        stable = [
+            r for r in rules_by_table.get(owner, ())
+            if isinstance(r, SurrogateKey) and r.mode == "stable" and r.column == "Id" and r.source in (None, "Id")
+        ]
+        out[name] = conform(df, owner, (SurrogateKey("Id"),)) if link_audit and stable else df
+    return out
