@@ -87,7 +87,7 @@ def array_to_table(
     """
     actual = resolve_field(df.schema, column, column)
     key_col = resolve_field(df.schema, key, key)
-    struct, is_array = detail_struct(df.schema[actual].dataType, actual)
+    _, is_array = detail_struct(df.schema[actual].dataType, actual)
     if not is_array:
         raise ValueError(f"{actual} is not an array")
     carried = key_alias or capitalize(key_col)

@@ -33,7 +33,7 @@ from docnorm.operators.windows import as_utc, time_windows, window_count, window
 from docnorm.plans import catalog
 from docnorm.plans.sql_text import instant
 from docnorm.session import work_folder
-from docnorm.sinks.sinks import FolderSink, check_flat, write_concurrently, write_tables
+from docnorm.sinks.sinks import FolderSink, JdbcSink, check_flat, write_concurrently, write_tables
 from docnorm.sources.documents import in_range
 from docnorm.spec import AUDIT_PREFIX, Collection, Detail, Mapping, detail_struct, resolve_field, validate
 
@@ -113,15 +113,11 @@ def text_prefilter(collection: Collection, start, end) -> Column:
     c = F.col(collection.time_column)
     if not collection.time_is_text:
         return F.lit(True)
-    lo = (as_utc(start) - _days(2)).strftime("%Y-%m-%d")
-    hi = (as_utc(end) + _days(2)).strftime("%Y-%m-%d")
+    lo = (as_utc(start) - timedelta(days=2)).strftime("%Y-%m-%d")
+    hi = (as_utc(end) + timedelta(days=2)).strftime("%Y-%m-%d")
     return (c >= F.lit(lo)) & (c < F.lit(hi))
 
 
-def _days(n: int) -> timedelta:
-    return timedelta(days=n)
-
-
 def select_range(docs: DataFrame, collection: Collection, start, end, closed: str = "left") -> DataFrame:
     """Documents whose time lies in the range; null times are never selected."""
     t = document_time(collection)
@@ -503,8 +499,6 @@ def sink_jdbc_append(spark: SparkSession, root: str, url: str | None = None, dri
     Without ``url`` a private in-memory Derby database of this JVM is used (no
     server, no port), which is enough to show that appends never deduplicate.
     """
-    from docnorm.sinks.sinks import JdbcSink
-
     url = url or f"jdbc:derby:memory:docnorm_{uuid.uuid4().hex};create=true"
     sink = JdbcSink(spark, url, driver)
     back = append_twice_and_read_back(audit_window_table(spark, root), sink, "AUDITORIA_PASOS")

@@ -26,6 +26,7 @@ def _sequential(events, gap):
 
 
 def test_matches_sequential_sessions_with_small_buckets(spark):
+    # Plates and passage times are made up for the test.
     rng = random.Random(3)
     base = dt.datetime(2024, 6, 1)
     events = []
