@@ -148,6 +148,10 @@ _CONF_COLS = "c.codigoIntermediador AS CodigoIntermediador, c.tokenConfirmacion
 _AUDIT_COLS = "{a}.solicitante AS Solicitante, {a}.codigoCorrelacion AS CodigoCorrelacion, " \
     "{a}.fechaHoraServidor AS FechaHoraServidor, {a}.respondedor AS Respondedor, {a}.tiempoInicio AS TiempoInicio, " \
     "{a}.tiempoFin AS TiempoFin, {a}.idPrueba AS IdPrueba"
+# The same with the three times (stored with a zone) as UTC timestamps.
+_AUDIT_TS_COLS = "{a}.solicitante AS Solicitante, {a}.codigoCorrelacion AS CodigoCorrelacion, " \
+    "timezone('UTC', {a}.fechaHoraServidor) AS FechaHoraServidor, {a}.respondedor AS Respondedor, " \
+    "timezone('UTC', {a}.tiempoInicio) AS TiempoInicio, timezone('UTC', {a}.tiempoFin) AS TiempoFin, {a}.idPrueba AS IdPrueba"
 _ADJ_COLS = "a.id AS Id, a.codigoAjuste AS CodigoAjuste, a.codigoOperador AS CodigoOperador, a.fechaHora AS FechaHora, " \
     "a.fechaRecaudo AS FechaRecaudo, a.codigoPasoReferencia AS CodigoPasoReferencia, a.motivoAjuste AS MotivoAjuste, " \
     "a.valorAjuste AS ValorAjuste, a.valor AS Valor, a.categoria AS Categoria, a.tipoOperacion AS TipoOperacion"
@@ -167,7 +171,7 @@ SELECT id AS Id, ticket.codigo AS Codigo, ticket.fecha AS Fecha, ticket.referenc
 
 ADJUSTMENT_AUDIT_DETAIL_TABLE_SQL = f"SELECT a.id AS Id, {_AUDIT_COLS.format(a='a.auditoria')} FROM (SELECT unnest(ajustes) AS a FROM passages)"
 
-PASSAGE_AUDIT_TABLE_SQL = f"SELECT id AS Id, {_AUDIT_COLS.format(a='auditoria')} FROM passages"
+PASSAGE_AUDIT_TABLE_SQL = f"SELECT id AS Id, {_AUDIT_TS_COLS.format(a='auditoria')} FROM passages"
 
 ADJUSTMENT_AUDIT_TABLE_SQL = ADJUSTMENT_AUDIT_DETAIL_TABLE_SQL
 
@@ -191,7 +195,7 @@ USER_LIST_USERS_TABLE_SQL = """
 SELECT codigoLista AS CodigoLista, u.id AS Id, u.codigoIntermediador AS CodigoIntermediador, u.placa AS Placa,
        u.tid AS Tid, u.epc AS Epc, u.categoria AS Categoria, u.estado AS Estado, u.estadoSaldo AS EstadoSaldo,
        u.saldo AS Saldo, u.saldoBajo AS SaldoBajo, u.numeroCliente AS NumeroCliente, u.modalidad AS Modalidad,
-       u.version AS Version
+       timezone('UTC', u.version) AS Version
 FROM (SELECT codigoLista, unnest(Usuarios) AS u FROM user_lists)
 """
 

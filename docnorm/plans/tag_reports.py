@@ -90,7 +90,8 @@ WHERE tipoLectura = 1 AND {_tag('epc')} IS NOT NULL
 PASSAGES_AGAINST_USER_LIST_SQL = f"""
 WITH p AS (SELECT id, {_tag('epc')} AS epc, {_instant('fechaHora')} AS t FROM {_CUR}
            WHERE tipoLectura = 1 AND {_tag('epc')} IS NOT NULL AND {_instant('fechaHora')} IS NOT NULL),
-e AS (SELECT codigoLista AS codigo_lista, fechaEmision AS fecha_emision, u.id AS user_id, {_tag('u.epc')} AS epc,
+e AS (SELECT codigoLista AS codigo_lista, timezone('UTC', fechaEmision) AS fecha_emision, u.id AS user_id,
+             {_tag('u.epc')} AS epc,
              u.estado, u.saldoBajo AS saldo_bajo, u.version, u.saldo
       FROM (SELECT *, unnest(Usuarios) AS u FROM user_lists) WHERE u IS NOT NULL AND u.id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY codigoLista, u.id
