@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -159,22 +160,30 @@ class ProgressLog:
         self.spark.createDataFrame([(line,)], "value STRING").coalesce(1).write.mode("append").text(self.path)
 
 
-def windowed_tables(
-    docs: DataFrame, collection: Collection, rules: dict, start, end, step_days: float
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Normalized, conformed tables carrying ``window_start_epoch``; and the windowed documents."""
-    validate(collection.mapping, docs.schema)
+def windowed_documents(docs: DataFrame, collection: Collection, start, end, step_days: float) -> DataFrame:
+    """Documents of ``[start, end)`` with ``window_start_epoch``, the epoch second their window starts."""
     step_s = round(step_days * 86400)
     lo_s = int(as_utc(start).timestamp())
-    t = document_time(collection)
-    wid = window_index(t, as_utc(start), as_utc(end), step_days)
+    wid = window_index(document_time(collection), as_utc(start), as_utc(end), step_days)
     windowed = docs.where(text_prefilter(collection, start, end)).withColumn("__w", wid).where("__w IS NOT NULL")
-    windowed = windowed.withColumn(WINDOW_KEY, (F.lit(lo_s) + F.col("__w").cast("bigint") * step_s)).drop("__w")
-    tables = normalize(windowed, collection.mapping, check=False, carry=(WINDOW_KEY,))
-    tables = conform_tables(tables, rules)
+    return windowed.withColumn(WINDOW_KEY, (F.lit(lo_s) + F.col("__w").cast("bigint") * step_s)).drop("__w")
+
+
+def tables_of(windowed: DataFrame, collection: Collection, rules: dict) -> dict[str, DataFrame]:
+    """Normalized, conformed tables of windowed documents, each carrying ``window_start_epoch``."""
+    tables = conform_tables(normalize(windowed, collection.mapping, check=False, carry=(WINDOW_KEY,)), rules)
     for name, df in tables.items():
         check_flat(name, df.drop(WINDOW_KEY))
-    return tables, windowed
+    return tables
+
+
+def windowed_tables(
+    docs: DataFrame, collection: Collection, rules: dict, start, end, step_days: float
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Normalized, conformed tables carrying ``window_start_epoch``; and the windowed documents."""
+    validate(collection.mapping, docs.schema)
+    windowed = windowed_documents(docs, collection, start, end, step_days)
+    return tables_of(windowed, collection, rules), windowed
 
 
 def window_grid(spark: SparkSession, start, end, step_days: float, names: list[str]) -> DataFrame:
@@ -200,6 +209,7 @@ def backfill(
     step_days: float = 1,
     windows_per_job: int | None = None,
     listener: Callable[[str, list[int]], None] | None = None,
+    cache_group: bool = False,
 ) -> BackfillResult:
     """Load ``[start, end)`` window by window into Parquet folders under ``destination``.
 
@@ -208,6 +218,11 @@ def backfill(
     parents land before children.  The progress log under
     ``destination/_progress`` records each completed level and makes the run
     resumable; ``listener(table, windows)`` is called for each table written.
+
+    With ``cache_group`` the documents of each window group are persisted
+    (memory, spilling to disk) while its tables are written, so the nested arrays
+    that several tables explode are read from the source once per group instead of
+    once per table.  Lost cached blocks are recomputed from the source.
     """
     sink = FolderSink(spark, destination, partition_by=WINDOW_KEY)
     log = ProgressLog(spark, f"{destination.rstrip('/')}/_progress")
@@ -221,21 +236,31 @@ def backfill(
     levels = collection.mapping.table_levels()
     for g in range(0, n, group):
         windows = all_windows[g : g + group]
-        for level in levels:
-            todo = {name: [w for w in windows if (name, w) not in done] for name in level}
-            todo = {name: ws for name, ws in todo.items() if ws}
-            if not todo:
-                continue
-            jobs = [
-                (name, partial(sink.write, name, tables[name].where(F.col(WINDOW_KEY).isin(ws)), True))
-                for name, ws in todo.items()
-            ]
-            write_concurrently(jobs)
-            for ws in {tuple(v) for v in todo.values()}:
-                log.record([name for name, v in todo.items() if tuple(v) == ws], list(ws))
-            if listener is not None:
-                for name, ws in todo.items():
-                    listener(name, ws)
+        if all((name, w) in done for name in tables for w in windows):
+            continue
+        group_docs = windowed.where(F.col(WINDOW_KEY).isin(windows))
+        if cache_group:
+            group_docs = group_docs.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            group_tables = tables_of(group_docs, collection, rules)
+            for level in levels:
+                todo = {name: [w for w in windows if (name, w) not in done] for name in level}
+                todo = {name: ws for name, ws in todo.items() if ws}
+                if not todo:
+                    continue
+                jobs = [
+                    (name, partial(sink.write, name, group_tables[name].where(F.col(WINDOW_KEY).isin(ws)), True))
+                    for name, ws in todo.items()
+                ]
+                write_concurrently(jobs)
+                for ws in {tuple(v) for v in todo.values()}:
+                    log.record([name for name, v in todo.items() if tuple(v) == ws], list(ws))
+                if listener is not None:
+                    for name, ws in todo.items():
+                        listener(name, ws)
+        finally:
+            if cache_group:
+                group_docs.unpersist()
     return _backfill_result(spark, sink, windowed, collection, start, end, step_days, list(tables))
 
 
@@ -279,9 +304,16 @@ def run_summary_of(spark, windowed: DataFrame, collection: Collection, start, en
 
 
 def backfill_passages(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
-    """Daily backfill of the passage collection into its eight conformed tables; rows per window and table."""
+    """Daily backfill of the passage collection into its eight conformed tables; rows per window and table.
+
+    The period's documents are cached while the tables are written, so each nested
+    array is read from the source once.
+    """
     dest = destination or work_folder(spark, "backfill-passages")
-    result = backfill(spark, catalog.passages(spark, root), M.PASSAGES, M.PASSAGES_RULES, dest, BACKFILL_START, BACKFILL_END, 1)
+    docs = catalog.passages(spark, root)
+    result = backfill(
+        spark, docs, M.PASSAGES, M.PASSAGES_RULES, dest, BACKFILL_START, BACKFILL_END, 1, cache_group=True
+    )
     return result.written
 
 
@@ -442,14 +474,8 @@ SUMMARY_END = "2024-06-25T00:00:00Z"
 
 def run_summary(spark: SparkSession, root: str, step_days: float = 7) -> DataFrame:
     """Summary of a 7-day windowed migration of denials: tables and documents per window."""
-    docs = catalog.denials(spark, root)
     collection = M.DENIALS
-    t = document_time(collection)
-    lo_s = int(as_utc(SUMMARY_START).timestamp())
-    step_s = round(step_days * 86400)
-    wid = window_index(t, as_utc(SUMMARY_START), as_utc(SUMMARY_END), step_days)
-    windowed = docs.where(text_prefilter(collection, SUMMARY_START, SUMMARY_END)).withColumn("__w", wid).where("__w IS NOT NULL")
-    windowed = windowed.withColumn(WINDOW_KEY, F.lit(lo_s) + F.col("__w").cast("bigint") * step_s)
+    windowed = windowed_documents(catalog.denials(spark, root), collection, SUMMARY_START, SUMMARY_END, step_days)
     table_count = len(collection.mapping.table_names())
     return run_summary_of(spark, windowed, collection, SUMMARY_START, SUMMARY_END, step_days, table_count)
 
