@@ -64,13 +64,13 @@ def validate_passages(spark: SparkSession, root: str, quarantine_path: str | Non
 class LatestTable:
     """A table keeping the latest version of every document, merged batch by batch.
 
-    A snapshot holds one row per (id, version): the version's fields and how many
-    rows carried it.  Merging unions a batch's versions into the snapshot and
-    re-aggregates per (id, version), so copies of a hot document collapse in the
-    partial aggregation and no per-document list is ever built.  Each merge writes
-    a new snapshot folder and then a commit line naming it and the batches merged
-    so far: a crash mid-merge leaves the previous snapshot in force, and merging a
-    batch id already committed changes nothing.
+    Each merge appends only the batch's versions - one row per (id, version) with
+    the rows that carried it, copies collapsed by a partially aggregated
+    ``groupBy`` - into its own folder and then commits a line naming the batch.  A
+    crash before the commit leaves the table as it was, and merging a batch id
+    already committed changes nothing.  Reads aggregate the committed folders per
+    (id, version) and then per id; :meth:`compact` folds them into one snapshot so
+    reads stay cheap however many batches arrive.  No per-document list is built.
     """
 
     SCHEMA = "id STRING, ts INT, codigo_paso STRING, valor INT, categoria_cobrada STRING, rows BIGINT"
@@ -84,43 +84,61 @@ class LatestTable:
             rows = self.spark.read.text(f"{self.path}/_commits").collect()
         except Exception:
             return []
-        return sorted((json.loads(r.value) for r in rows), key=lambda c: c["version"])
+        return [json.loads(r.value) for r in rows]
 
-    def _last(self) -> dict | None:
+    @staticmethod
+    def _aggregate(rows: DataFrame) -> DataFrame:
+        fields = F.any_value(F.struct("codigo_paso", "valor", "categoria_cobrada"))
+        return rows.groupBy("id", "ts").agg(fields.alias("f"), F.sum("rows").alias("rows")).select(
+            "id", "ts", "f.codigo_paso", "f.valor", "f.categoria_cobrada", "rows"
+        )
+
+    def _live(self) -> list[str]:
+        """Folders of the latest snapshot and of the batches committed after it."""
         commits = self._commits()
-        return commits[-1] if commits else None
+        snaps = [c for c in commits if c["kind"] == "snapshot"]
+        last = max(snaps, key=lambda c: c["seq"]) if snaps else None
+        covered = set(last["batches"]) if last else set()
+        paths = [last["path"]] if last else []
+        return paths + [c["path"] for c in commits if c["kind"] == "batch" and c["batch"] not in covered]
+
+    def batches(self) -> set[str]:
+        return {c["batch"] for c in self._commits() if c["kind"] == "batch"}
 
     def versions(self) -> DataFrame:
         """One row per (id, version) seen so far, with the rows that carried it."""
-        last = self._last()
-        if last is None:
+        paths = self._live()
+        if not paths:
             return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.parquet(f"{self.path}/{last['snapshot']}")
+        return self._aggregate(self.spark.read.parquet(*paths))
+
+    def _commit(self, record: dict) -> None:
+        self.spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1).write.mode("append").text(
+            f"{self.path}/_commits"
+        )
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge passage rows; returns False when ``batch_id`` was already merged."""
-        last = self._last()
-        merged = set(last["batches"]) if last else set()
-        if batch_id in merged:
+        if batch_id in self.batches():
             return False
         rows = batch.select(
             "id", F.col("_ts").alias("ts"), F.col("codigoPaso").alias("codigo_paso"), "valor",
             F.col("categoriaCobrada").alias("categoria_cobrada"), F.lit(1).cast("bigint").alias("rows"),
         )
-        both = self.versions().unionByName(rows)
-        fields = F.any_value(F.struct("codigo_paso", "valor", "categoria_cobrada"))
-        out = both.groupBy("id", "ts").agg(fields.alias("f"), F.sum("rows").alias("rows")).select(
-            "id", "ts", "f.codigo_paso", "f.valor", "f.categoria_cobrada", "rows"
-        )
-        version = (last["version"] + 1) if last else 1
-        snapshot = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        out.write.parquet(f"{self.path}/{snapshot}")
-        commit = {"version": version, "snapshot": snapshot, "batches": sorted(merged | {batch_id})}
-        self.spark.createDataFrame([(json.dumps(commit),)], "value STRING").coalesce(1).write.mode("append").text(
-            f"{self.path}/_commits"
-        )
+        path = f"{self.path}/batches/{uuid.uuid4().hex}"
+        self._aggregate(rows).write.parquet(path)
+        self._commit({"kind": "batch", "batch": batch_id, "path": path})
         return True
 
+    def compact(self) -> None:
+        """Fold the live folders into one snapshot (committed after it is written)."""
+        commits = self._commits()
+        path = f"{self.path}/snapshots/{uuid.uuid4().hex}"
+        self.versions().write.parquet(path)
+        seq = 1 + max([c["seq"] for c in commits if c["kind"] == "snapshot"], default=0)
+        batches = sorted(c["batch"] for c in commits if c["kind"] == "batch")
+        self._commit({"kind": "snapshot", "seq": seq, "path": path, "batches": batches})
+
     def read(self) -> DataFrame:
         """Per id: the fields of the largest version, the number of versions and of rows seen."""
         keep = F.max_by(F.struct("codigo_paso", "ts", "valor", "categoria_cobrada"), F.col("ts"))

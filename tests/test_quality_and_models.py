@@ -74,6 +74,8 @@ def test_upsert_latest_is_order_and_replay_independent(spark, folder, scratch):
     parts = docs.randomSplit([0.3, 0.3, 0.4], seed=7)
     for i in (2, 0, 1):
         assert table.merge(parts[i], f"part-{i}")
+        if i == 0:
+            table.compact()
     assert not table.merge(parts[0], "part-0")
     compare(latest_report(table.read()), duck(folder), passage_quality.UPSERT_PASSAGES_LATEST_SQL, "upsert in batches")
     compare(passage_quality.upsert_passages_latest(spark, folder), duck(folder), passage_quality.UPSERT_PASSAGES_LATEST_SQL, "upsert at once")
