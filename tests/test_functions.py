@@ -93,3 +93,15 @@ def test_row_on_a_shared_edge_goes_to_the_later_window(spark):
     df = spark.createDataFrame([(t,)], "t TIMESTAMP")
     got = df.select(window_index(F.col("t"), "2024-01-01T00:00:00Z", "2024-01-11T00:00:00Z", 4).alias("w")).first().w
     assert got == 1
+
+
+def test_time_policy_raise_or_null(spark):
+    from docnorm.operators.conform import ParseTime, conform
+
+    df = spark.createDataFrame([("2024-01-02T03:04:05.123",), ("2024-01-02T03:04:05Z",)], "FechaHora STRING")
+    nulls = conform(df, "T", (ParseTime("FechaHora"),)).where("FechaHora IS NULL").count()
+    assert nulls == 1
+    lenient = conform(df, "T", (ParseTime("FechaHora", pattern=None),)).where("FechaHora IS NULL").count()
+    assert lenient == 0
+    with pytest.raises(Exception, match="unparseable"):
+        conform(df, "T", (ParseTime("FechaHora", on_error="raise"),)).collect()
