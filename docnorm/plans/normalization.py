@@ -114,18 +114,22 @@ def tag_codes_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conformed_passages(spark: SparkSession, root: str) -> DataFrame:
+    """``Pasos`` conformed: stable keys, parsed times, creation time from ``_ts``, amount as double, placeholders."""
     return conformed_passage_table(spark, root, "Pasos")
 
 
 def conformed_passage_confirmations(spark: SparkSession, root: str) -> DataFrame:
+    """``ConfirmacionPasos`` conformed: stable keys from the element ids and three placeholder columns."""
     return conformed_passage_table(spark, root, "ConfirmacionPasos")
 
 
 def conformed_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """``Ajustes`` conformed: stable keys, parsed times, amounts as double and placeholders."""
     return conformed_passage_table(spark, root, "Ajustes")
 
 
 def conformed_adjustment_confirmations(spark: SparkSession, root: str) -> DataFrame:
+    """``ConfirmacionAjustes`` conformed: stable keys and five placeholder columns."""
     return conformed_passage_table(spark, root, "ConfirmacionAjustes")
 
 
