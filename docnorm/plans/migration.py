@@ -346,7 +346,7 @@ def reload_passages_window(spark: SparkSession, root: str, destination: str | No
     """Backfill the passage period, then reload the day 2024-06-01 without creating duplicates."""
     dest = destination or work_folder(spark, "reload-passages")
     docs = catalog.passages(spark, root)
-    backfill(spark, docs, M.PASSAGES, M.PASSAGES_RULES, dest, BACKFILL_START, BACKFILL_END, 1)
+    backfill(spark, docs, M.PASSAGES, M.PASSAGES_RULES, dest, BACKFILL_START, BACKFILL_END, 1, cache_group=True)
     return reload_window(spark, dest, docs, "2024-06-01T00:00:00Z", "2024-06-02T00:00:00Z")
 
 
