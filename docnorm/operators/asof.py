@@ -29,7 +29,14 @@ def validity_intervals(states: DataFrame, key: str, time_col: str, tie_cols: lis
     )
 
 
-def asof_join(events: DataFrame, states: DataFrame, key: str, event_time: str, state_time: str, tie_cols: list[str]) -> DataFrame:
+def asof_join(
+    events: DataFrame,
+    states: DataFrame,
+    key: str,
+    event_time: str,
+    state_time: str,
+    tie_cols: list[str],
+) -> DataFrame:
     """Left join of each event to the latest state with ``state_time <= event_time`` for its key.
 
     Among states with the same time the greatest ``tie_cols`` wins.  Events

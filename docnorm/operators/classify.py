@@ -29,7 +29,13 @@ def fit_decision_table(train: DataFrame, features: list[str], label: str) -> lis
     return levels
 
 
-def predict_decision_table(df: DataFrame, model: list[tuple[list[str], DataFrame]], train: DataFrame, label: str, out: str) -> DataFrame:
+def predict_decision_table(
+    df: DataFrame,
+    model: list[tuple[list[str], DataFrame]],
+    train: DataFrame,
+    label: str,
+    out: str,
+) -> DataFrame:
     """Add ``out``: the most specific majority label available for each row."""
     joined = reduce(lambda acc, lv: acc.join(lv[1], lv[0], "left"), model, df)
     overall = train.groupBy(label).agg(F.count("*").alias("__n")).agg(

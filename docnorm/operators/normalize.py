@@ -128,7 +128,14 @@ def normalize(df: DataFrame, mapping: Mapping, check: bool = True, carry: tuple[
     return out
 
 
-def _emit(frame: DataFrame, table: str, audit: bool, details: tuple[Detail, ...], out: dict, carry: tuple[str, ...]) -> None:
+def _emit(
+    frame: DataFrame,
+    table: str,
+    audit: bool,
+    details: tuple[Detail, ...],
+    out: dict,
+    carry: tuple[str, ...],
+) -> None:
     children: list[tuple[Detail, DataFrame]] = []
     consumed: list[str] = []
     for d in details:

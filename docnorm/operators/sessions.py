@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def session_starts(df: DataFrame, key: str, time_col: str, order_col: str, gap_seconds: float, bucket_seconds: float = 86400) -> DataFrame:
+def session_starts(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    order_col: str,
+    gap_seconds: float,
+    bucket_seconds: float = 86400,
+) -> DataFrame:
     """Add ``session_start``: the time of the first event of the event's session.
 
     Events of one ``key`` are ordered by ``(time_col, order_col)``; a session ends

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str = "id", version: str = "_ts", columns: list[str] | None = None) -> DataFrame:
+def latest_versions(
+    df: DataFrame,
+    key: str = "id",
+    version: str = "_ts",
+    columns: list[str] | None = None,
+) -> DataFrame:
     """Per ``key``, the row with the largest ``version`` (rows tied on both must be identical).
 
     ``columns`` limits the carried columns (the key and version are always kept);

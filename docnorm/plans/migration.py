@@ -292,7 +292,15 @@ def _backfill_result(spark, sink, windowed, collection, start, end, step_days, n
     return BackfillResult(written, reconciliation, summary)
 
 
-def run_summary_of(spark, windowed: DataFrame, collection: Collection, start, end, step_days: float, table_count: int) -> DataFrame:
+def run_summary_of(
+    spark,
+    windowed: DataFrame,
+    collection: Collection,
+    start,
+    end,
+    step_days: float,
+    table_count: int,
+) -> DataFrame:
     """Per window: tables written and documents read (empty windows included)."""
     w = time_windows(spark, start, end, step_days).withColumn(WINDOW_KEY, F.unix_seconds("window_start"))
     docs = windowed.groupBy(WINDOW_KEY).agg(F.count("*").alias("document_count"))
@@ -506,7 +514,12 @@ def passages_in_day(spark: SparkSession, root: str) -> DataFrame:
 # JDBC round trip ------------------------------------------------------------------------------
 
 
-def audit_window_table(spark: SparkSession, root: str, start="2024-06-01T00:00:00Z", end="2024-06-02T00:00:00Z") -> DataFrame:
+def audit_window_table(
+    spark: SparkSession,
+    root: str,
+    start="2024-06-01T00:00:00Z",
+    end="2024-06-02T00:00:00Z",
+) -> DataFrame:
     """``auditoria_Pasos`` for the passage documents of ``[start, end)``."""
     docs = select_range(catalog.passages(spark, root), M.PASSAGES, start, end, closed="left")
     return normalize(docs, M.PASSAGES_MAPPING)["auditoria_Pasos"]
@@ -519,7 +532,12 @@ def append_twice_and_read_back(table: DataFrame, sink, name: str) -> DataFrame:
     return sink.read(name)
 
 
-def sink_jdbc_append(spark: SparkSession, root: str, url: str | None = None, driver: str = "org.apache.derby.jdbc.EmbeddedDriver") -> DataFrame:
+def sink_jdbc_append(
+    spark: SparkSession,
+    root: str,
+    url: str | None = None,
+    driver: str = "org.apache.derby.jdbc.EmbeddedDriver",
+) -> DataFrame:
     """Append the day's ``auditoria_Pasos`` twice to a database table and read it back.
 
     Without ``url`` a private in-memory Derby database of this JVM is used (no

@@ -26,7 +26,10 @@ from docnorm.plans.sql_text import plate as _plate
 from docnorm.plans.sql_text import tag as _tag
 
 
-def _current(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+def _current(spark: SparkSession, root: str, current: DataFrame | None, columns: list[str]) -> DataFrame:
+    """Current passages with ``columns``: from ``current`` when given (a precomputed snapshot), else derived."""
+    if current is not None:
+        return current.select("id", *columns)
     return current_passages(catalog.passages(spark, root), columns)
 
 
@@ -53,9 +56,9 @@ def non_null_count(array: str) -> Column:
     return F.coalesce(F.array_size(F.filter(F.col(array), lambda x: x.isNotNull())), F.lit(0)).cast("bigint")
 
 
-def daily_station_revenue(spark: SparkSession, root: str) -> DataFrame:
+def daily_station_revenue(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Per station and UTC day: passages, toll total, exempt and unpriced passages."""
-    docs = _current(spark, root, ["fechaHora", "estacion", "valor"]).withColumn("t", _t())
+    docs = _current(spark, root, current, ["fechaHora", "estacion", "valor"]).withColumn("t", _t())
     docs = docs.where("t IS NOT NULL AND estacion IS NOT NULL")
     return docs.groupBy("estacion", utc_date("t").alias("day")).agg(
         F.count("*").alias("passages"),
@@ -65,9 +68,9 @@ def daily_station_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def hourly_station_traffic(spark: SparkSession, root: str) -> DataFrame:
+def hourly_station_traffic(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Passages and toll per station, UTC hour and direction."""
-    docs = _current(spark, root, ["fechaHora", "estacion", "sentido", "valor"]).withColumn("t", _t())
+    docs = _current(spark, root, current, ["fechaHora", "estacion", "sentido", "valor"]).withColumn("t", _t())
     docs = docs.where("t IS NOT NULL AND estacion IS NOT NULL")
     return docs.groupBy(
         "estacion", floor_to_seconds("t", 3600).alias("hour"), clean_text("sentido").alias("sentido")
@@ -81,25 +84,25 @@ def _top(df: DataFrame, n: int, order: list[Column], cols: list[str]) -> DataFra
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *cols)
 
 
-def top_stations_by_revenue(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_stations_by_revenue(spark: SparkSession, root: str, n: int = 10, current: DataFrame | None = None) -> DataFrame:
     """The ``n`` stations with the highest toll total (ties by station code)."""
-    docs = _current(spark, root, ["estacion", "valor"]).where("estacion IS NOT NULL")
+    docs = _current(spark, root, current, ["estacion", "valor"]).where("estacion IS NOT NULL")
     per = docs.groupBy("estacion").agg(_sum0(F.col("valor")).alias("toll_total"), F.count("*").alias("passages"))
     return _top(per, n, [F.desc("toll_total"), F.asc("estacion")], ["estacion", "toll_total", "passages"])
 
 
-def top_clients_by_passages(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_clients_by_passages(spark: SparkSession, root: str, n: int = 10, current: DataFrame | None = None) -> DataFrame:
     """The ``n`` clients with the most passages and their share of all counted passages."""
-    docs = _current(spark, root, ["codigoCliente"]).where("codigoCliente IS NOT NULL")
+    docs = _current(spark, root, current, ["codigoCliente"]).where("codigoCliente IS NOT NULL")
     per = docs.groupBy(F.col("codigoCliente").alias("codigo_cliente")).agg(F.count("*").alias("passages"))
     total = docs.agg(F.count("*")).scalar()
     top = _top(per, n, [F.desc("passages"), F.asc("codigo_cliente")], ["codigo_cliente", "passages"])
     return top.withColumn("share", (F.col("passages") / total).cast("double"))
 
 
-def client_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+def client_monthly_statement(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Per client and UTC month: passages, tolls, adjustments and the net amount."""
-    docs = _current(spark, root, ["fechaHora", "codigoCliente", "valor", "ajustes"]).withColumn("t", _t())
+    docs = _current(spark, root, current, ["fechaHora", "codigoCliente", "valor", "ajustes"]).withColumn("t", _t())
     docs = docs.where("t IS NOT NULL AND codigoCliente IS NOT NULL")
     out = docs.groupBy(
         F.col("codigoCliente").alias("codigo_cliente"), F.trunc(utc_date("t"), "month").alias("month")
@@ -111,9 +114,9 @@ def client_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("net_total", (F.col("toll_total") + F.col("adjustment_total")).cast("bigint"))
 
 
-def net_passage_value(spark: SparkSession, root: str) -> DataFrame:
+def net_passage_value(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Each current passage's charged amount after all the adjustments in its own array."""
-    docs = _current(spark, root, ["codigoPaso", "valor", "ajustes"])
+    docs = _current(spark, root, current, ["codigoPaso", "valor", "ajustes"])
     total = adjustment_sum()
     return docs.select(
         "id",
@@ -125,14 +128,14 @@ def net_passage_value(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _current_adjustments(spark: SparkSession, root: str) -> DataFrame:
-    docs = _current(spark, root, ["codigoPaso", "ajustes"])
+def _current_adjustments(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
+    docs = _current(spark, root, current, ["codigoPaso", "ajustes"])
     return docs.select("id", "codigoPaso", F.explode("ajustes").alias("a")).where("a IS NOT NULL")
 
 
-def adjustment_totals_by_reason(spark: SparkSession, root: str) -> DataFrame:
+def adjustment_totals_by_reason(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Adjustments per reason and operation type: count, passages, total change, reductions."""
-    adj = _current_adjustments(spark, root)
+    adj = _current_adjustments(spark, root, current)
     return adj.groupBy(
         F.col("a.motivoAjuste").alias("motivo_ajuste"), F.col("a.tipoOperacion").alias("tipo_operacion")
     ).agg(
@@ -143,9 +146,9 @@ def adjustment_totals_by_reason(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def adjustment_reference_mismatch(spark: SparkSession, root: str) -> DataFrame:
+def adjustment_reference_mismatch(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Adjustments whose referenced passage code is missing or not their own passage's code."""
-    adj = _current_adjustments(spark, root)
+    adj = _current_adjustments(spark, root, current)
     ref = F.col("a.codigoPasoReferencia")
     problem = F.when(ref.isNull(), "missing").when(~ref.eqNullSafe(F.col("codigoPaso")), "different")
     return adj.select(
@@ -157,9 +160,9 @@ def adjustment_reference_mismatch(spark: SparkSession, root: str) -> DataFrame:
     ).where("problem IS NOT NULL")
 
 
-def category_mismatch_rate(spark: SparkSession, root: str) -> DataFrame:
+def category_mismatch_rate(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Per station: detected vs charged category mismatches and disagreements with the source flag."""
-    docs = _current(spark, root, ["estacion", "categoriaDAC", "categoriaCobrada", "existeDescrepancia"])
+    docs = _current(spark, root, current, ["estacion", "categoriaDAC", "categoriaCobrada", "existeDescrepancia"])
     docs = docs.where("estacion IS NOT NULL")
     compared = F.col("categoriaDAC").isNotNull() & F.col("categoriaCobrada").isNotNull()
     mismatch = clean_text("categoriaDAC") != clean_text("categoriaCobrada")
@@ -173,9 +176,9 @@ def category_mismatch_rate(spark: SparkSession, root: str) -> DataFrame:
     return out.select("estacion", "compared", "mismatches", rate.alias("rate"), "flag_disagreements")
 
 
-def plate_discrepancy_by_lane(spark: SparkSession, root: str) -> DataFrame:
+def plate_discrepancy_by_lane(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Per station and lane: camera plate reads that disagree with the registered plate."""
-    docs = _current(spark, root, ["estacion", "carril", "placa", "placaOCR"])
+    docs = _current(spark, root, current, ["estacion", "carril", "placa", "placaOCR"])
     lane_text = F.regexp_replace(F.col("carril"), r"(?U)^\s+|\s+$", "")
     lane = F.when(lane_text.rlike(r"^[+-]?\d{1,9}$"), lane_text.cast("int"))
     docs = docs.withColumn("lane", lane).where("estacion IS NOT NULL AND lane IS NOT NULL")
@@ -192,9 +195,9 @@ def _accepting(x: Column) -> Column:
     return x.isNotNull() & (x["codigoRespuesta"] == 0)
 
 
-def unconfirmed_passages(spark: SparkSession, root: str) -> DataFrame:
+def unconfirmed_passages(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Current passages that no intermediary accepted: no confirmation, or only rejections."""
-    docs = _current(spark, root, ["codigoPaso", "estacion", "confirmacionesProcesamiento"])
+    docs = _current(spark, root, current, ["codigoPaso", "estacion", "confirmacionesProcesamiento"])
     arr = F.col("confirmacionesProcesamiento")
     accepted = F.coalesce(F.exists(arr, _accepting), F.lit(False))
     count = non_null_count("confirmacionesProcesamiento")
@@ -207,9 +210,9 @@ def unconfirmed_passages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def confirmation_error_rates(spark: SparkSession, root: str) -> DataFrame:
+def confirmation_error_rates(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Daily rejection rate of passage confirmations per intermediary."""
-    docs = _current(spark, root, ["fechaHora", "confirmacionesProcesamiento"]).withColumn("t", _t())
+    docs = _current(spark, root, current, ["fechaHora", "confirmacionesProcesamiento"]).withColumn("t", _t())
     conf = docs.where("t IS NOT NULL").select("t", F.explode("confirmacionesProcesamiento").alias("c")).where("c IS NOT NULL")
     out = conf.groupBy(F.col("c.codigoIntermediador").alias("codigo_intermediador"), utc_date("t").alias("day")).agg(
         F.count("*").alias("confirmations"),
@@ -218,9 +221,9 @@ def confirmation_error_rates(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("rate", (F.col("rejected") / F.col("confirmations")).cast("double"))
 
 
-def confirmation_latency(spark: SparkSession, root: str) -> DataFrame:
+def confirmation_latency(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Time from passage to its earliest acceptance, per accepting intermediary and UTC day."""
-    docs = _current(spark, root, ["fechaHora", "confirmacionesProcesamiento"]).withColumn("t", _t())
+    docs = _current(spark, root, current, ["fechaHora", "confirmacionesProcesamiento"]).withColumn("t", _t())
     accepted = F.transform(
         F.filter(
             F.col("confirmacionesProcesamiento"),
@@ -242,9 +245,9 @@ def confirmation_latency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def operator_settlement(spark: SparkSession, root: str) -> DataFrame:
+def operator_settlement(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """What each lane operator collects from each intermediary for accepted passages, net of adjustments."""
-    docs = _current(spark, root, ["codigoOperador", "valor", "ajustes", "confirmacionesProcesamiento"])
+    docs = _current(spark, root, current, ["codigoOperador", "valor", "ajustes", "confirmacionesProcesamiento"])
     names = F.array_distinct(
         F.transform(F.filter(F.col("confirmacionesProcesamiento"), _accepting), lambda x: x["codigoIntermediador"])
     )
@@ -258,9 +261,9 @@ def operator_settlement(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("net_total", (F.col("toll_total") + F.col("adjustment_total")).cast("bigint"))
 
 
-def late_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+def late_arrival_lag(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Per passage day: documents written late (over a day after the passage) and the worst lag."""
-    docs = _current(spark, root, ["fechaHora", "_ts"]).withColumn("t", _t()).where("t IS NOT NULL")
+    docs = _current(spark, root, current, ["fechaHora", "_ts"]).withColumn("t", _t()).where("t IS NOT NULL")
     lag = (F.col("_ts").cast("double") * 1_000_000 - F.unix_micros("t")) / 1_000_000.0
     docs = docs.select(utc_date("t").alias("day"), lag.alias("lag"))
     return docs.groupBy("day").agg(
@@ -271,18 +274,28 @@ def late_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def duplicate_passage_reads(spark: SparkSession, root: str, seconds: int = 120) -> DataFrame:
+def duplicate_passage_reads(
+    spark: SparkSession,
+    root: str,
+    seconds: int = 120,
+    current: DataFrame | None = None,
+) -> DataFrame:
     """Pairs of current passages of one plate at one station within ``seconds``: likely double charges."""
-    docs = _current(spark, root, ["fechaHora", "placa", "estacion"]).withColumn("t", _t())
+    docs = _current(spark, root, current, ["fechaHora", "placa", "estacion"]).withColumn("t", _t())
     docs = docs.select("id", "t", plate_key("placa").alias("placa"), "estacion")
     docs = docs.where("t IS NOT NULL AND placa IS NOT NULL AND estacion IS NOT NULL")
     pairs = close_pairs(docs, ["placa", "estacion"], "t", "id", seconds, [])
     return pairs.select("id_first", "id_second", "placa", "estacion", "seconds_apart")
 
 
-def cloned_tag_suspects(spark: SparkSession, root: str, seconds: int = 600) -> DataFrame:
+def cloned_tag_suspects(
+    spark: SparkSession,
+    root: str,
+    seconds: int = 600,
+    current: DataFrame | None = None,
+) -> DataFrame:
     """Pairs of current passages of one tag at different stations within ``seconds``."""
-    docs = _current(spark, root, ["fechaHora", "epc", "estacion"]).withColumn("t", _t())
+    docs = _current(spark, root, current, ["fechaHora", "epc", "estacion"]).withColumn("t", _t())
     docs = docs.select("id", "t", tag_key("epc").alias("epc"), "estacion")
     docs = docs.where("t IS NOT NULL AND epc IS NOT NULL AND estacion IS NOT NULL")
     pairs = close_pairs(docs, ["epc"], "t", "id", seconds, ["estacion"], F.col("estacion_first") != F.col("estacion_second"))
@@ -296,9 +309,14 @@ def cloned_tag_suspects(spark: SparkSession, root: str, seconds: int = 600) -> D
     )
 
 
-def vehicle_trips(spark: SparkSession, root: str, gap_seconds: int = 7200) -> DataFrame:
+def vehicle_trips(
+    spark: SparkSession,
+    root: str,
+    gap_seconds: int = 7200,
+    current: DataFrame | None = None,
+) -> DataFrame:
     """Each plate's passages split into trips wherever the next passage is over ``gap_seconds`` later."""
-    docs = _current(spark, root, ["fechaHora", "placa", "estacion", "valor"]).withColumn("t", _t())
+    docs = _current(spark, root, current, ["fechaHora", "placa", "estacion", "valor"]).withColumn("t", _t())
     docs = docs.select("id", "t", plate_key("placa").alias("placa"), "estacion", "valor").where("t IS NOT NULL AND placa IS NOT NULL")
     trips = session_starts(docs, "placa", "t", "id", gap_seconds, bucket_seconds=86400)
     return trips.groupBy("placa", F.col("session_start").alias("trip_start")).agg(
@@ -318,18 +336,28 @@ def distinct_plates_per_station_day(spark: SparkSession, root: str, rsd: float =
     )
 
 
-def approx_toll_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def approx_toll_quantiles(
+    spark: SparkSession,
+    root: str,
+    accuracy: int = 10000,
+    current: DataFrame | None = None,
+) -> DataFrame:
     """Approximate median, p90 and p99 of the charged toll per charged category."""
-    docs = _current(spark, root, ["categoriaCobrada", "valor"])
+    docs = _current(spark, root, current, ["categoriaCobrada", "valor"])
     docs = docs.select(clean_text("categoriaCobrada").alias("categoria"), "valor").where("categoria IS NOT NULL AND valor IS NOT NULL")
     q = F.percentile_approx("valor", [0.5, 0.9, 0.99], accuracy)
     out = docs.groupBy("categoria").agg(F.count("*").alias("n"), q.alias("q"))
     return out.select("categoria", "n", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def audit_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def audit_latency_quantiles(
+    spark: SparkSession,
+    root: str,
+    accuracy: int = 10000,
+    current: DataFrame | None = None,
+) -> DataFrame:
     """Approximate p50, p95 and p99 of passage audit processing time (ms) per responding operator."""
-    docs = _current(spark, root, ["auditoria"])
+    docs = _current(spark, root, current, ["auditoria"])
     ms = (F.unix_micros("auditoria.tiempoFin") - F.unix_micros("auditoria.tiempoInicio")) / 1000.0
     docs = docs.select(F.col("auditoria.respondedor").alias("respondedor"), ms.alias("ms")).where("ms IS NOT NULL AND ms >= 0")
     q = F.percentile_approx("ms", [0.5, 0.95, 0.99], accuracy)
@@ -498,9 +526,9 @@ FROM f GROUP BY ALL
 """
 
 
-def unaccepted_adjustments(spark: SparkSession, root: str) -> DataFrame:
+def unaccepted_adjustments(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Adjustments of current passages that no intermediary accepted: no confirmation, or only rejections."""
-    adj = _current_adjustments(spark, root)
+    adj = _current_adjustments(spark, root, current)
     confs = F.col("a.confirmacionProcesamientos")
     count = F.coalesce(F.array_size(F.filter(confs, lambda x: x.isNotNull())), F.lit(0)).cast("bigint")
     accepted = F.coalesce(F.exists(confs, _accepting), F.lit(False))
@@ -521,3 +549,40 @@ FROM (SELECT *, CAST(coalesce(len(list_filter(a.confirmacionProcesamientos, lamb
       FROM {_CURRENT_ADJUSTMENTS})
 WHERE accepted = 0
 """
+
+
+# Running many reports from one snapshot ------------------------------------------------------
+
+REPORTS_ON_CURRENT = {
+    f.__name__: f
+    for f in (
+        daily_station_revenue, hourly_station_traffic, top_stations_by_revenue, top_clients_by_passages,
+        client_monthly_statement, net_passage_value, adjustment_totals_by_reason, adjustment_reference_mismatch,
+        category_mismatch_rate, plate_discrepancy_by_lane, unconfirmed_passages, confirmation_error_rates,
+        confirmation_latency, operator_settlement, late_arrival_lag, duplicate_passage_reads, cloned_tag_suspects,
+        vehicle_trips, approx_toll_quantiles, audit_latency_quantiles, unaccepted_adjustments,
+    )
+}
+
+
+def write_current_snapshot(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the current passage documents to ``path`` once and return them read back.
+
+    Every report then starts from this table instead of repeating the
+    latest-version shuffle, and the written table cuts the lineage: a lost
+    executor re-reads it rather than recomputing the deduplication.
+    """
+    current_passages(catalog.passages(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_passage_reports(spark: SparkSession, root: str, destination: str, names: list[str] | None = None) -> dict[str, str]:
+    """Run passage reports from one current snapshot and write each under ``destination``; returns their paths."""
+    base = destination.rstrip("/")
+    current = write_current_snapshot(spark, root, f"{base}/current_passages")
+    out = {}
+    for name in names or list(REPORTS_ON_CURRENT):
+        path = f"{base}/{name}"
+        REPORTS_ON_CURRENT[name](spark, root, current=current).write.mode("overwrite").parquet(path)
+        out[name] = path
+    return out

@@ -24,7 +24,13 @@ def read_documents(spark: SparkSession, path: str | None, schema: str, fmt: str
     return reader.load(path) if path is not None else reader.load()
 
 
-def read_collection(spark: SparkSession, root: str, collection: Collection, fmt: str = "parquet", **options) -> DataFrame:
+def read_collection(
+    spark: SparkSession,
+    root: str,
+    collection: Collection,
+    fmt: str = "parquet",
+    **options,
+) -> DataFrame:
     """Read ``<root>/<collection name>.<fmt>`` under the collection's declared schema."""
     return read_documents(spark, f"{root.rstrip('/')}/{collection.name}.{fmt}", collection.schema, fmt, **options)
 

@@ -37,3 +37,15 @@ def test_matches_reference_sql(spark, job, sql, scale):
 
     folder = data_dir(scale)
     compare(job(spark, folder), duck(folder), sql, job.__name__)
+
+
+def test_reports_from_a_written_snapshot_equal_derived_ones(spark, scratch):
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    current = R.write_current_snapshot(spark, folder, f"{scratch}/current")
+    for name, job in R.REPORTS_ON_CURRENT.items():
+        a, b = job(spark, folder), job(spark, folder, current=current)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    paths = R.run_passage_reports(spark, folder, f"{scratch}/reports", ["daily_station_revenue", "vehicle_trips"])
+    assert spark.read.parquet(paths["vehicle_trips"]).count() == R.vehicle_trips(spark, folder).count()

@@ -141,7 +141,7 @@ def _exact_rank_value(values, q):
 
 def test_approx_toll_quantiles_within_rank_bound(spark, folder):
     out = {r.categoria: r for r in passage_reports.approx_toll_quantiles(spark, folder).collect()}
-    docs = passage_reports._current(spark, folder, ["categoriaCobrada", "valor"]).collect()
+    docs = passage_reports._current(spark, folder, None, ["categoriaCobrada", "valor"]).collect()
     groups = defaultdict(list)
     for d in docs:
         if d.categoriaCobrada is not None and d.valor is not None:
