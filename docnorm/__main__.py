@@ -3,6 +3,7 @@
     python -m docnorm backfill --root /data/exports --destination /data/warehouse/passages
     python -m docnorm migrate-all --root /data/exports --destination /data/warehouse/all
     python -m docnorm report daily_station_revenue --root /data/exports --output /data/reports/revenue
+    python -m docnorm passage-reports --root /data/exports --destination /data/reports
 
 Spark settings (master, memory, ``spark.checkpoint.dir``) come from ``spark-submit``
 or the environment, as for any Spark application.
@@ -50,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     m = sub.add_parser("migrate-all", help="migrate all six collections once")
     m.add_argument("--root", required=True)
     m.add_argument("--destination", required=True)
+    a = sub.add_parser("passage-reports", help="run all passage reports from one current snapshot")
+    a.add_argument("--root", required=True)
+    a.add_argument("--destination", required=True)
     r = sub.add_parser("report", help="run a report and write it as Parquet")
     r.add_argument("name", choices=sorted(_reports()))
     r.add_argument("--root", required=True)
@@ -61,6 +65,9 @@ def main(argv: list[str] | None = None) -> None:
         migration.backfill_passages(spark, args.root, args.destination).show(300, truncate=False)
     elif args.command == "migrate-all":
         migration.migrate_all_collections(spark, args.root, args.destination).show(100, truncate=False)
+    elif args.command == "passage-reports":
+        for name, path in passage_reports.run_passage_reports(spark, args.root, args.destination).items():
+            print(name, path)
     else:
         _reports()[args.name](spark, args.root).write.mode("overwrite").parquet(args.output)
 
