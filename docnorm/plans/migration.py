@@ -400,7 +400,8 @@ def migrate_all_collections(spark: SparkSession, root: str, destination: str | N
     results: dict[str, DataFrame] = {}
 
     def run(name: str) -> None:
-        sink = FolderSink(spark, f"{dest}/{name}")
+        # A user list holds all its users in one document: spread their rows before writing.
+        sink = FolderSink(spark, f"{dest}/{name}", rebalance=(name == "user_lists"))
         rules = M.PASSAGES_RULES if name == "passages" else None
         loaded = migrate(spark, sources[name], M.COLLECTIONS[name], sink, rules)
         results[name] = loaded.select(F.lit(name).alias("collection"), "*")

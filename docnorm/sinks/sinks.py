@@ -38,12 +38,19 @@ def check_flat(name: str, df: DataFrame) -> None:
 
 
 class FolderSink:
-    """One Parquet folder per table under ``root``, optionally partitioned by ``partition_by``."""
+    """One Parquet folder per table under ``root``, optionally partitioned by ``partition_by``.
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
+    ``rebalance`` adds Spark's ``REBALANCE`` hint before each write: rows exploded
+    from one very large array (a user list of millions of users) leave the task
+    that read their document and are spread evenly over the write tasks, at the
+    cost of a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None, rebalance: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = partition_by
+        self.rebalance = rebalance
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -51,6 +58,8 @@ class FolderSink:
     def write(self, table: str, df: DataFrame, replace: bool = False) -> None:
         """Append ``df``; with ``replace`` overwrite exactly the partitions it holds."""
         check_flat(table, df.drop(self.partition_by) if self.partition_by else df)
+        if self.rebalance:
+            df = df.hint("rebalance", self.partition_by) if self.partition_by else df.hint("rebalance")
         writer = df.write.format("parquet")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
