@@ -586,3 +586,42 @@ def run_passage_reports(spark: SparkSession, root: str, destination: str, names:
         REPORTS_ON_CURRENT[name](spark, root, current=current).write.mode("overwrite").parquet(path)
         out[name] = path
     return out
+
+
+def station_lane_balance(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
+    """Per station and UTC hour: lanes used, passages, and the busiest lane with its share of the passages.
+
+    A lane that carries most of a station's traffic for an hour points at closed or
+    failing neighbours.  Lanes are ``carril`` trimmed and read as an integer; rows
+    without a time, station or numeric lane are left out.  Ties between lanes go
+    to the lower lane number.
+    """
+    docs = _current(spark, root, current, ["fechaHora", "estacion", "carril"]).withColumn("t", _t())
+    lane_text = F.regexp_replace(F.col("carril"), r"(?U)^\s+|\s+$", "")
+    docs = docs.withColumn("lane", F.when(lane_text.rlike(r"^[+-]?\d{1,9}$"), lane_text.cast("int")))
+    docs = docs.where("t IS NOT NULL AND estacion IS NOT NULL AND lane IS NOT NULL")
+    per_lane = docs.groupBy("estacion", floor_to_seconds("t", 3600).alias("hour"), "lane").agg(F.count("*").alias("n"))
+    busiest = F.max_by(F.col("lane"), F.struct(F.col("n"), -F.col("lane")))
+    out = per_lane.groupBy("estacion", "hour").agg(
+        F.count("*").alias("lanes"), F.sum("n").alias("passages"), busiest.alias("busiest_lane"), F.max("n").alias("top")
+    )
+    return out.select(
+        "estacion", "hour", "lanes", "passages", "busiest_lane",
+        (F.col("top") / F.col("passages")).cast("double").alias("busiest_share"),
+    )
+
+
+STATION_LANE_BALANCE_SQL = f"""
+WITH d AS (SELECT estacion, date_trunc('hour', {_T}) AS hour,
+                  CASE WHEN regexp_full_match(trim(carril, ' \t\n\r'), '[+-]?\\d{{1,9}}')
+                       THEN CAST(trim(carril, ' \t\n\r') AS INT) END AS lane
+           FROM {_CUR}),
+l AS (SELECT estacion, hour, lane, count(*) AS n FROM d
+      WHERE hour IS NOT NULL AND estacion IS NOT NULL AND lane IS NOT NULL GROUP BY ALL)
+SELECT estacion, hour, count(*) AS lanes, sum(n) AS passages, arg_max(lane, n * 1000000000 - lane) AS busiest_lane,
+       max(n) / sum(n) AS busiest_share
+FROM l GROUP BY estacion, hour
+"""
+
+
+REPORTS_ON_CURRENT[station_lane_balance.__name__] = station_lane_balance

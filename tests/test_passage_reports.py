@@ -27,6 +27,7 @@ CASES = [
     (R.vehicle_trips, R.VEHICLE_TRIPS_SQL),
     (R.confirmation_latency, R.CONFIRMATION_LATENCY_SQL),
     (R.unaccepted_adjustments, R.UNACCEPTED_ADJUSTMENTS_SQL),
+    (R.station_lane_balance, R.STATION_LANE_BALANCE_SQL),
 ]
 
 
