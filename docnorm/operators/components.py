@@ -1,13 +1,15 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Label propagation with pointer jumping: every node starts labelled with the
-smallest node among itself and its neighbours; each round a node takes the
-smallest label among its own and its neighbours' labels, then jumps to its
-label's label.  Labels only decrease, so the loop ends when no label changes;
-pointer jumping makes long chains converge in a logarithmic number of rounds
-instead of their length.  Every round is checkpointed into the session's
-checkpoint folder, so lineage stays one round deep and a lost executor costs at
-most one round.
+Minimum labels with hooking and pointer jumping: every node starts labelled with the
+smallest node among itself and its neighbours.  Each round a node takes the smallest
+label that its neighbours offer, passes its own new minimum on to the node it was
+labelled with before, and then jumps to its label's label.  Hooking makes labels travel
+against the order of the nodes too, so the number of rounds grows with the logarithm of
+the longest chain, whatever way its nodes are numbered.  Labels only decrease, so the
+loop always ends: it stops when a round changes nothing.
+
+Every round is checkpointed into the session's checkpoint folder, so lineage stays one
+round deep and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -18,35 +20,32 @@ from pyspark.sql import functions as F
 from docnorm.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: each node with an edge and the smallest node of its component.
 
-    Nodes are compared in Spark's string order (UTF-8 bytes, i.e. code-point order).
+    Nodes are compared in Spark's order of their type (strings by UTF-8 bytes, i.e. by code point).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
-    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct()
-    both = both.checkpoint()
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    first = both.groupBy("a").agg(F.min("b").alias("m"))
-    labels = nodes.join(first, nodes.node == first.a, "left").select(
-        "node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label")
-    )
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        merged = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = merged.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where("label <> old").limit(1).count()
+    # A self link keeps nodes whose only edge is to themselves.
+    both = pairs.select(F.explode(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+        F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"),
+    )).alias("e")).select("e.a", "e.b").distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).checkpoint()
+    links = both.where("a <> b")
+    while True:
+        offered = links.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer"))
+        lower = labels.join(offered, "node", "left").select("node", "label", F.least("label", "offer").alias("least"))
+        hooks = lower.where("least < label").select(F.col("label").alias("node"), "least")
+        merged = lower.select("node", "least").union(hooks).groupBy("node").agg(F.min("least").alias("label"))
+        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        # The label of a node is a node itself, so the inner join keeps every row.
+        jumped = merged.join(hop, "label").select("node", F.col("further").alias("label")).checkpoint()
+        unchanged = jumped.join(labels.withColumnRenamed("label", "old"), "node").where("label <> old").isEmpty()
         labels = jumped
-        if changed == 0:
+        if unchanged:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:
