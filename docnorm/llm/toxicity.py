@@ -33,13 +33,13 @@ def word_grams(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
     chars = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     end = np.repeat(np.cumsum(length), length)
     place = np.arange(len(chars))
-    word = np.repeat(np.arange(len(words)), length)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), length)
     hashed, found, of = chars.copy(), [], []
     for n in range(2, LONGEST + 1):
         hashed = hashed[:-1] * np.uint64(0x100000001B3) + chars[n - 1 :]
         if n >= SHORTEST:
             fits = place[: len(hashed)] + n <= end[: len(hashed)]
-            found.append(((hashed[fits] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int64) % buckets)
+            found.append(((hashed[fits] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int32) % buckets)
             of.append(word[: len(hashed)][fits])
     grams, of = np.concatenate(found), np.concatenate(of)
     return grams[np.argsort(of, kind="stable")], np.cumsum(np.bincount(of, minlength=len(words)))
@@ -128,19 +128,18 @@ def train(
     return ToxicityModel(weight, float(bias + np.log(share / (1 - share))))
 
 
-def learn_toxicity(labelled: DataFrame, sample: int = 2000) -> ToxicityModel:
-    """Train on ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 1500) -> ToxicityModel:
+    """Train on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
 
-    At most ``sample`` texts of each class are used, chosen by the hash of ``doc_id``.
-    Without any toxic text every score is near 0.
+    At most ``sample`` labels of each class are used, chosen by the hash of ``doc_id``, so
+    the texts that reach the driver are bounded.  Without any toxic text every score is near 0.
     """
-    counts = dict(labelled.where("toxic IN (0, 1)").groupBy("toxic").count().collect())
+    counts = dict(labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect())
     if not counts.get(1):
         return ToxicityModel(np.zeros(1, np.float32), -7.0)
-    chosen = [
-        labelled.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "toxic").toArrow() for c in (0, 1)
-    ]
-    rows = pa.concat_tables(chosen)
+    zero, one = (labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for c in (0, 1))
+    chosen = zero.union(one).select(F.col("doc_id").alias("labelled"), "toxic")
+    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "toxic").toArrow()
     return train(rows["text"].to_pylist(), rows["toxic"].to_numpy() == 1, counts[1] / sum(counts.values()))
 
 
@@ -161,6 +160,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from two thirds of the labels."""
     docs = table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
-    scores = toxicity_scores(docs, learn_toxicity(labelled))
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    scores = toxicity_scores(docs, learn_toxicity(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
