@@ -152,7 +152,9 @@ def repeated_spans(docs: DataFrame, window: int = 50, seed: int = 12) -> DataFra
         "edges",
     )
     earliest = edges.groupBy("minimizer", "edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    single = edges.join(earliest.drop("last"), ["minimizer", "edge"]).where("first < doc_id").select("doc_id", "start", F.lit(1).alias("edges"))
+    # Written first, so that the join deals out both sides and can split a passage that many documents share.
+    earliest = stored(earliest.drop("last"), "earliest-edges")
+    single = edges.join(earliest, ["minimizer", "edge"]).where("first < doc_id").select("doc_id", "start", F.lit(1).alias("edges"))
     return whole.union(single).select("doc_id", "start", (F.col("edges") + (window - 1)).alias("length"))
 
 
