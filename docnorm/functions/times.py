@@ -22,12 +22,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ss followed by '.' and 1 to 3 digits, nothing else.
-FIXED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,3}$"
+FIXED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,3}\z"
 
 # yyyy-MM-dd, 'T' or one space, HH:mm:ss, optional fraction, optional Z or offset.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -35,7 +35,7 @@ from docnorm.plans import catalog
 from docnorm.plans.sql_text import instant
 from docnorm.session import work_folder
 from docnorm.sinks.sinks import FolderSink, JdbcSink, check_flat, write_concurrently, write_tables
-from docnorm.sources.documents import in_range
+from docnorm.sources.documents import in_range, read_existing
 from docnorm.spec import AUDIT_PREFIX, Collection, Detail, Mapping, detail_struct, resolve_field, validate
 
 WINDOW_KEY = "window_start_epoch"
@@ -145,12 +145,9 @@ class ProgressLog:
         self.path = path.rstrip("/")
 
     def done(self) -> set[tuple[str, int]]:
-        try:
-            rows = self.spark.read.text(self.path).collect()
-        except Exception:
-            return set()
+        log = read_existing(lambda: self.spark.read.text(self.path))
         out = set()
-        for r in rows:
+        for r in log.collect() if log is not None else []:
             rec = json.loads(r.value)
             out.update((t, w) for t in rec["tables"] for w in rec["windows"])
         return out
@@ -545,7 +542,7 @@ def sink_jdbc_append(
     server, no port), which is enough to show that appends never deduplicate.
     """
     url = url or f"jdbc:derby:memory:docnorm_{uuid.uuid4().hex};create=true"
-    sink = JdbcSink(spark, url, driver)
+    sink = JdbcSink(spark, url, driver, push_down="derby" not in driver)
     back = append_twice_and_read_back(audit_window_table(spark, root), sink, "AUDITORIA_PASOS")
     names = {c.upper(): c for c in back.columns}
     wanted = ["Id", "Solicitante", "CodigoCorrelacion", "FechaHoraServidor", "Respondedor", "TiempoInicio", "TiempoFin", "IdPrueba"]

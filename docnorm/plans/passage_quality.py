@@ -22,6 +22,7 @@ from docnorm.operators.classify import fit_decision_table, predict_decision_tabl
 from docnorm.operators.versions import current_passages
 from docnorm.plans import catalog
 from docnorm.session import work_folder
+from docnorm.sources.documents import read_existing
 
 CATEGORIES = ["I", "II", "III", "IV", "V", "VI", "VII"]
 
@@ -43,19 +44,23 @@ def passage_rule_breaks(df: DataFrame) -> Column:
 
 
 def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid documents unchanged, quarantine of id, ts, rule)``; copies give one quarantine row."""
-    flagged = df.withColumn("__rules", passage_rule_breaks(df))
-    valid = flagged.where(F.array_size("__rules") == 0).drop("__rules")
-    bad = flagged.where(F.array_size("__rules") > 0).select("id", F.col("_ts").alias("ts"), F.explode("__rules").alias("rule"))
-    return valid, bad.distinct()
+    """``(valid documents unchanged, failing documents with the names of their broken rules in ``rules``)``."""
+    flagged = df.withColumn("rules", passage_rule_breaks(df))
+    return flagged.where(F.array_size("rules") == 0).drop("rules"), flagged.where(F.array_size("rules") > 0)
 
 
-def validate_passages(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
-    """Rules broken by each passage document; the failing documents are written to a quarantine."""
-    valid, quarantine = split_valid(catalog.passages(spark, root))
-    if quarantine_path is not None:
-        quarantine.write.mode("append").parquet(quarantine_path)
-    return quarantine
+def validate_passages(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """Rules broken by each passage document, copies counted once.
+
+    Writes the valid documents unchanged to ``destination/valid`` and the failing ones, with
+    their rules, to ``destination/quarantine``.  Without a destination a new folder is used.
+    """
+    destination = (destination or work_folder(spark, "validated-passages")).rstrip("/")
+    valid, failing = split_valid(catalog.passages(spark, root))
+    valid.write.mode("append").parquet(f"{destination}/valid")
+    failing.write.mode("append").parquet(f"{destination}/quarantine")
+    written = spark.read.schema(failing.schema).parquet(f"{destination}/quarantine")
+    return written.select("id", F.col("_ts").alias("ts"), F.explode("rules").alias("rule")).distinct()
 
 
 # Latest-version table -----------------------------------------------------------------
@@ -80,11 +85,8 @@ class LatestTable:
         self.path = path.rstrip("/")
 
     def _commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.text(f"{self.path}/_commits").collect()
-        except Exception:
-            return []
-        return [json.loads(r.value) for r in rows]
+        commits = read_existing(lambda: self.spark.read.text(f"{self.path}/_commits"))
+        return [json.loads(r.value) for r in commits.collect()] if commits is not None else []
 
     @staticmethod
     def _aggregate(rows: DataFrame) -> DataFrame:
@@ -147,6 +149,15 @@ class LatestTable:
         ).select("id", "k.codigo_paso", "k.ts", "k.valor", "k.categoria_cobrada", "versions", "rows_seen")
 
 
+def source_version(docs: DataFrame) -> str:
+    """A name for the files behind ``docs``: it changes when one is added, removed or written again."""
+    parts = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = docs.select(*parts).distinct().select(F.sha2(F.concat_ws("|", "file_path", "file_size", "file_modification_time"), 256).alias("h"))
+    # The sum does not depend on the order of the files.
+    row = files.agg(F.count("*"), F.sum(F.conv(F.substring("h", 1, 15), 16, 10).cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def latest_report(table: DataFrame) -> DataFrame:
     return table.select(
         "id", "codigo_paso", "ts", "valor", "categoria_cobrada",
@@ -157,7 +168,8 @@ def latest_report(table: DataFrame) -> DataFrame:
 def upsert_passages_latest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge the passage export into a latest-version table and return it."""
     table = LatestTable(spark, target or work_folder(spark, "latest-passages"))
-    table.merge(catalog.passages(spark, root), batch_id=f"{root.rstrip('/')}/passages.parquet")
+    docs = catalog.passages(spark, root)
+    table.merge(docs, batch_id=source_version(docs))
     return latest_report(table.read())
 
 
@@ -187,27 +199,37 @@ def category_from_axles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toll_amount_anomalies(spark: SparkSession, root: str, threshold: float = 5.0, min_group: int = 5) -> DataFrame:
-    """Passages whose amount is far from the median of their station, category and hour of day.
+    """Passages whose amount is far from the median of their station, category and UTC hour of day.
 
     Deviation is measured in robust units: 1.4826 times the median absolute
     deviation (MAD) of the group, floored at 1% of the median so that groups with
-    one fixed tariff still flag a different amount.  Groups with fewer than
-    ``min_group`` documents give no verdict.  Negative amounts are always flagged.
+    one fixed tariff still flag a different amount.  A passage whose group has fewer than
+    ``min_group`` documents, or that lacks a readable time, station or category, is judged
+    by the next wider group: station and category, category, all passages.  Negative
+    amounts are always flagged.
     """
     docs = current_passages(catalog.passages(spark, root), ["fechaHora", "estacion", "categoriaCobrada", "valor"])
-    t = parse_instant("fechaHora")
-    docs = docs.select(
-        "id", "estacion", clean_text("categoriaCobrada").alias("categoria"), "valor",
-        F.hour(floor_to_seconds(t, 3600)).alias("hour_of_day"),
-    ).where("estacion IS NOT NULL AND categoria IS NOT NULL AND valor IS NOT NULL AND hour_of_day IS NOT NULL")
-    keys = ["estacion", "categoria", "hour_of_day"]
-    med = docs.groupBy(*keys).agg(F.percentile_approx("valor", 0.5).alias("median"), F.count("*").alias("n"))
-    dev = docs.join(med, keys).withColumn("abs_dev", F.abs(F.col("valor") - F.col("median")))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("abs_dev", 0.5).alias("mad"))
-    scored = dev.join(mad, keys)
+    hour = F.pmod(F.floor(F.unix_micros(parse_instant("fechaHora")) / 3_600_000_000), F.lit(24)).cast("int")
+    docs = docs.select("id", "estacion", clean_text("categoriaCobrada").alias("categoria"), "valor", hour.alias("hour_of_day")).where("valor IS NOT NULL")
+    station, category, hour = F.col("estacion"), F.col("categoria"), F.col("hour_of_day").cast("string")
+    none = F.lit(None).cast("string")
+    group = lambda width, *parts: F.struct(F.lit(width).alias("width"), *(p.alias(n) for p, n in zip(parts, ("e", "c", "h"))))
+    whole = lambda *parts: F.concat(*parts).isNotNull()
+    groups = F.array_compact(F.array(
+        F.when(whole(station, category, hour), group(0, station, category, hour)),
+        F.when(whole(station, category), group(1, station, category, none)),
+        F.when(whole(category), group(2, none, category, none)),
+        group(3, none, none, none),
+    ))
+    each = docs.withColumn("group", F.explode(groups))
+    usual = each.groupBy("group").agg(F.percentile_approx("valor", 0.5).alias("median"), F.count("*").alias("n"))
+    usual = usual.where((F.col("n") >= min_group) | (F.col("group.width") == 3))
+    judged = each.join(usual, "group").withColumn("abs_dev", F.abs(F.col("valor") - F.col("median")))
+    spread = judged.groupBy("group").agg(F.percentile_approx("abs_dev", 0.5).alias("mad"))
     scale = F.greatest(F.col("mad") * 1.4826, F.abs(F.col("median")) * 0.01, F.lit(1.0))
-    scored = scored.withColumn("score", (F.col("abs_dev") / scale).cast("double"))
-    flagged = scored.where(((F.col("n") >= min_group) & (F.col("score") > threshold)) | (F.col("valor") < 0))
+    scored = judged.join(spread, "group").withColumn("score", (F.col("abs_dev") / scale).cast("double"))
+    narrowest = F.min_by(F.struct("estacion", "categoria", "hour_of_day", "valor", "median", "score"), F.col("group.width"))
+    flagged = scored.groupBy("id").agg(narrowest.alias("p")).select("id", "p.*").where((F.col("score") > threshold) | (F.col("valor") < 0))
     reason = F.when(F.col("valor") < 0, "negative_amount").when(F.col("valor") > F.col("median"), "above_usual").otherwise("below_usual")
     return flagged.select(
         "id", "estacion", "categoria", "hour_of_day", "valor", F.col("median").alias("usual_amount"),

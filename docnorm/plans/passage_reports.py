@@ -176,12 +176,16 @@ def category_mismatch_rate(spark: SparkSession, root: str, current: DataFrame |
     return out.select("estacion", "compared", "mismatches", rate.alias("rate"), "flag_disagreements")
 
 
+def _lane() -> Column:
+    """``carril`` trimmed and read as an integer; null if it isn't one."""
+    text = F.regexp_replace(F.col("carril"), r"(?U)^\s+|\s+$", "")
+    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("int"))
+
+
 def plate_discrepancy_by_lane(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Per station and lane: camera plate reads that disagree with the registered plate."""
     docs = _current(spark, root, current, ["estacion", "carril", "placa", "placaOCR"])
-    lane_text = F.regexp_replace(F.col("carril"), r"(?U)^\s+|\s+$", "")
-    lane = F.when(lane_text.rlike(r"^[+-]?\d{1,9}$"), lane_text.cast("int"))
-    docs = docs.withColumn("lane", lane).where("estacion IS NOT NULL AND lane IS NOT NULL")
+    docs = docs.withColumn("lane", _lane()).where("estacion IS NOT NULL AND lane IS NOT NULL")
     reads = F.col("placa").isNotNull() & F.col("placaOCR").isNotNull()
     out = docs.groupBy("estacion", "lane").agg(
         _count_if(reads).alias("reads"),
@@ -446,8 +450,8 @@ SELECT estacion, lane, reads, discrepancies, CASE WHEN reads > 0 THEN discrepanc
 FROM (SELECT estacion, lane,
         count(*) FILTER (WHERE placa IS NOT NULL AND placaOCR IS NOT NULL) AS reads,
         count(*) FILTER (WHERE placa IS NOT NULL AND placaOCR IS NOT NULL AND {_plate('placa')} <> {_plate('placaOCR')}) AS discrepancies
-      FROM (SELECT *, CASE WHEN regexp_full_match(trim(carril, ' \t\n\r'), '[+-]?\\d{{1,9}}')
-                           THEN CAST(trim(carril, ' \t\n\r') AS INT) END AS lane FROM {_CUR})
+      FROM (SELECT *, CASE WHEN regexp_full_match(trim(carril, ' \t\n\r'), '[+-]?\\d+')
+                           THEN TRY_CAST(trim(carril, ' \t\n\r') AS INT) END AS lane FROM {_CUR})
       WHERE estacion IS NOT NULL AND lane IS NOT NULL GROUP BY ALL)
 """
 
@@ -597,8 +601,7 @@ def station_lane_balance(spark: SparkSession, root: str, current: DataFrame | No
     to the lower lane number.
     """
     docs = _current(spark, root, current, ["fechaHora", "estacion", "carril"]).withColumn("t", _t())
-    lane_text = F.regexp_replace(F.col("carril"), r"(?U)^\s+|\s+$", "")
-    docs = docs.withColumn("lane", F.when(lane_text.rlike(r"^[+-]?\d{1,9}$"), lane_text.cast("int")))
+    docs = docs.withColumn("lane", _lane())
     docs = docs.where("t IS NOT NULL AND estacion IS NOT NULL AND lane IS NOT NULL")
     per_lane = docs.groupBy("estacion", floor_to_seconds("t", 3600).alias("hour"), "lane").agg(F.count("*").alias("n"))
     busiest = F.max_by(F.col("lane"), F.struct(F.col("n"), -F.col("lane")))
@@ -613,8 +616,8 @@ def station_lane_balance(spark: SparkSession, root: str, current: DataFrame | No
 
 STATION_LANE_BALANCE_SQL = f"""
 WITH d AS (SELECT estacion, date_trunc('hour', {_T}) AS hour,
-                  CASE WHEN regexp_full_match(trim(carril, ' \t\n\r'), '[+-]?\\d{{1,9}}')
-                       THEN CAST(trim(carril, ' \t\n\r') AS INT) END AS lane
+                  CASE WHEN regexp_full_match(trim(carril, ' \t\n\r'), '[+-]?\\d+')
+                       THEN TRY_CAST(trim(carril, ' \t\n\r') AS INT) END AS lane
            FROM {_CUR}),
 l AS (SELECT estacion, hour, lane, count(*) AS n FROM d
       WHERE hour IS NOT NULL AND estacion IS NOT NULL AND lane IS NOT NULL GROUP BY ALL)

@@ -106,7 +106,8 @@ class JdbcSink:
     """Append tables to a JDBC database and read them back.
 
     ``url`` and ``driver`` select the database (for example PostgreSQL, or an
-    in-memory Derby database for tests); ``schema`` prefixes table names.
+    in-memory Derby database for tests); ``schema`` prefixes table names.  ``push_down``
+    lets the database apply filters; turn it off for one that cannot, such as Derby.
     """
 
     def __init__(
@@ -117,6 +118,7 @@ class JdbcSink:
         schema: str | None = None,
         num_partitions: int | None = None,
         batch_size: int = 1000,
+        push_down: bool = True,
         **properties: str,
     ):
         self.spark = spark
@@ -125,6 +127,7 @@ class JdbcSink:
         self.schema = schema
         self.num_partitions = num_partitions
         self.batch_size = batch_size
+        self.push_down = push_down
         self.properties = properties
 
     def qualified(self, table: str) -> str:
@@ -142,12 +145,15 @@ class JdbcSink:
             writer = writer.option("numPartitions", str(self.num_partitions))
         writer.mode("append").save()
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options(table)).option("pushDownPredicate", "false").load()
+    def read(self, table: str, **split: str) -> DataFrame:
+        """The table's rows; ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` split the read."""
+        options = self._options(table) | {"pushDownPredicate": str(self.push_down).lower()} | split
+        return self.spark.read.format("jdbc").options(**options).load()
 
     def count(self, table: str) -> int:
         try:
-            return self.read(table).count()
+            counting = self._options(table) | {"dbtable": f"(SELECT COUNT(*) AS N FROM {self.qualified(table)}) counted"}
+            return int(self.spark.read.format("jdbc").options(**counting).load().first()[0])
         except Exception as exc:
             if "does not exist" in str(exc).lower() or "not found" in str(exc).lower():
                 return 0

@@ -9,6 +9,9 @@ read instead of silently becoming null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,16 @@ def read_documents(spark: SparkSession, path: str | None, schema: str, fmt: str
     return reader.load(path) if path is not None else reader.load()
 
 
+def read_existing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The frame that ``read`` opens, or None if its path holds nothing yet; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_collection(
     spark: SparkSession,
     root: str,

@@ -3,7 +3,7 @@
 The yardstick of a record is the greatest passage time among valid create
 and replace records with a smaller ``lsn`` - a running maximum over the feed
 order.  Inside a micro-batch the running maximum is computed as a parallel prefix
-scan: the batch is range-partitioned by ``lsn`` into contiguous chunks, each chunk
+scan: the batch is cut by ``lsn`` into contiguous chunks, each chunk
 computes its own running maximum with a window, and the maxima of the earlier
 chunks (one row per chunk) are added to it.  The maximum of all earlier batches is
 kept as one row per batch in ``root/state``, so a replayed batch recomputes the
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docnorm.functions.times import parse_instant
+from docnorm.sources.documents import read_existing
 from docnorm.streaming.feed import classify_records
 
 
@@ -26,7 +27,10 @@ def _write_partition(df: DataFrame, path: str) -> None:
 
 def running_max_before(df: DataFrame, order: str, value: str, chunks: int) -> DataFrame:
     """Add ``prior_max``: the greatest ``value`` over rows with a smaller ``order`` (null for the first)."""
-    parts = df.repartitionByRange(chunks, order).withColumn("__chunk", F.spark_partition_id())
+    # Fixed bounds, so that both uses of the chunks below agree.
+    bounds = sorted(set(df.approxQuantile(order, [i / chunks for i in range(1, chunks)], 0.01))) if chunks > 1 else []
+    chunk = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<double>"), lambda b: F.col(order) > b))
+    parts = df.withColumn("__chunk", chunk)
     w = Window.partitionBy("__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = parts.withColumn("__within", F.max(value).over(w))
     per_chunk = parts.groupBy("__chunk").agg(F.max(value).alias("__chunk_max"))
@@ -46,9 +50,8 @@ class LateRecords:
         self.chunks = chunks
 
     def _state_before(self, batch_id: int):
-        try:
-            st = self.spark.read.parquet(f"{self.root}/state")
-        except Exception:
+        st = read_existing(lambda: self.spark.read.parquet(f"{self.root}/state"))
+        if st is None:
             return None
         row = st.where(F.col("batch_id") < batch_id).agg(F.max("max_t")).first()
         return row[0] if row else None
@@ -82,7 +85,7 @@ class LateRecords:
         )
 
     def late(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/late").select("lsn", "doc_id", "t", "lateness_seconds")
-        except Exception:
+        found = read_existing(lambda: self.spark.read.parquet(f"{self.root}/late"))
+        if found is None:
             return self.spark.createDataFrame([], "lsn BIGINT, doc_id STRING, t TIMESTAMP, lateness_seconds DOUBLE")
+        return found.select("lsn", "doc_id", "t", "lateness_seconds")

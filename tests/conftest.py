@@ -18,6 +18,12 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
+# Spark's Python workers import the library as well.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    filter(None, [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")])
+)
+
+
 def data_dir(scale: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
     path = os.path.join(root, scale)
