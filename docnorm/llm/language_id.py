@@ -40,7 +40,7 @@ def language_models(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for batch in text_batches(batches, most=4 << 20):
+        for batch in text_batches(batches, most=1 << 20):
             for lang in pc.unique(batch.column("lang")).to_pylist():
                 grams, _ = _trigrams(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
                 total[lang] = total.get(lang, 0) + np.bincount(grams, minlength=BUCKETS)
@@ -69,7 +69,7 @@ def _text_likelihoods(langs: list[str], models: np.ndarray, trust: float):
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, most=4 << 20):
+        for batch in text_batches(batches, most=1 << 20):
             grams, bounds = _trigrams(batch.column("text"))
             total = np.concatenate([np.zeros((len(langs), 1)), np.cumsum(models[:, grams], axis=1, dtype=np.float64)], axis=1)
             # A text's own trigrams lie two short of its end; a blank text has nothing to say.
