@@ -1,6 +1,8 @@
 """Command line: run a migration job or a report over a data folder.
 
     python -m docnorm backfill --root /data/exports --destination /data/warehouse/passages
+    python -m docnorm migrate denials --source /data/denials.json --format json \\
+        --start 2024-06-01T00:00:00Z --end 2024-06-02T00:00:00Z --destination /data/warehouse/denials
     python -m docnorm migrate-all --root /data/exports --destination /data/warehouse/all
     python -m docnorm report daily_station_revenue --root /data/exports --output /data/reports/revenue
     python -m docnorm passage-reports --root /data/exports --destination /data/reports
@@ -16,6 +18,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from docnorm.mappings import COLLECTIONS
 from docnorm.plans import (
     denial_reports,
     evidence_reports,
@@ -26,6 +29,7 @@ from docnorm.plans import (
     tag_reports,
     user_list_reports,
 )
+from docnorm.sinks.sinks import FolderSink
 
 REPORT_MODULES = [passage_reports, passage_quality, denial_reports, evidence_reports, tag_reports, user_list_reports, feed_reports]
 
@@ -48,6 +52,14 @@ def main(argv: list[str] | None = None) -> None:
     b = sub.add_parser("backfill", help="daily backfill of the passage collection into Parquet folders")
     b.add_argument("--root", required=True)
     b.add_argument("--destination", required=True)
+    c = sub.add_parser("migrate", help="migrate one collection, or a time range of it, from any Spark source")
+    c.add_argument("collection", choices=sorted(COLLECTIONS))
+    c.add_argument("--source", help="path of the documents; leave out for connectors that need none")
+    c.add_argument("--format", default="parquet")
+    c.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="reader option; may be repeated")
+    c.add_argument("--start", help="first instant, included")
+    c.add_argument("--end", help="last instant, excluded")
+    c.add_argument("--destination", required=True)
     m = sub.add_parser("migrate-all", help="migrate all six collections once")
     m.add_argument("--root", required=True)
     m.add_argument("--destination", required=True)
@@ -59,10 +71,16 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--root", required=True)
     r.add_argument("--output", required=True)
     args = parser.parse_args(argv)
+    if args.command == "migrate" and (args.start is None) != (args.end is None):
+        parser.error("--start and --end go together")
 
     spark = SparkSession.builder.appName(f"docnorm-{args.command}").getOrCreate()
     if args.command == "backfill":
         migration.backfill_passages(spark, args.root, args.destination).show(300, truncate=False)
+    elif args.command == "migrate":
+        options = dict(o.split("=", 1) for o in args.option)
+        sink = FolderSink(spark, args.destination)
+        migration.migrate_documents(spark, args.collection, args.source, sink, args.start, args.end, args.format, **options).show(truncate=False)
     elif args.command == "migrate-all":
         migration.migrate_all_collections(spark, args.root, args.destination).show(100, truncate=False)
     elif args.command == "passage-reports":

@@ -35,7 +35,7 @@ from docnorm.plans import catalog
 from docnorm.plans.sql_text import instant
 from docnorm.session import work_folder
 from docnorm.sinks.sinks import FolderSink, JdbcSink, check_flat, write_concurrently, write_tables
-from docnorm.sources.documents import in_range, read_existing
+from docnorm.sources.documents import in_range, read_documents, read_existing
 from docnorm.spec import AUDIT_PREFIX, Collection, Detail, Mapping, detail_struct, resolve_field, validate
 
 WINDOW_KEY = "window_start_epoch"
@@ -246,7 +246,7 @@ def backfill(
                 if not todo:
                     continue
                 jobs = [
-                    (name, partial(sink.write, name, group_tables[name].where(F.col(WINDOW_KEY).isin(ws)), True))
+                    (name, partial(sink.replace_partitions, name, group_tables[name].where(F.col(WINDOW_KEY).isin(ws)), ws))
                     for name, ws in todo.items()
                 ]
                 write_concurrently(jobs)
@@ -311,14 +311,18 @@ def run_summary_of(
 def backfill_passages(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
     """Daily backfill of the passage collection into its eight conformed tables; rows per window and table.
 
-    The period's documents are cached while the tables are written, so each nested
-    array is read from the source once.
+    Each run also writes the expected and loaded rows of every window and table to
+    ``destination/_runs/<run>/reconciliation`` and the documents of every window to
+    ``.../summary``.
     """
     dest = destination or work_folder(spark, "backfill-passages")
     docs = catalog.passages(spark, root)
-    result = backfill(
-        spark, docs, M.PASSAGES, M.PASSAGES_RULES, dest, BACKFILL_START, BACKFILL_END, 1, cache_group=True
-    )
+    result = backfill(spark, docs, M.PASSAGES, M.PASSAGES_RULES, dest, BACKFILL_START, BACKFILL_END, 1)
+    run = f"{dest.rstrip('/')}/_runs/{uuid.uuid4().hex}"
+    write_concurrently([
+        ("reconciliation", partial(result.reconciliation.write.parquet, f"{run}/reconciliation")),
+        ("summary", partial(result.summary.write.parquet, f"{run}/summary")),
+    ])
     return result.written
 
 
@@ -327,16 +331,21 @@ def reload_window(
 ) -> DataFrame:
     """Replace one window of an existing passage backfill; rows in and outside the window per table.
 
-    The window's partitions are overwritten in every table; other windows are untouched.
+    The window's partitions are replaced in every table, also where the source has no rows
+    left for them; other windows are untouched.  Repeat the call if it is interrupted.
     """
     sink = FolderSink(spark, destination, partition_by=WINDOW_KEY)
     tables, _ = windowed_tables(docs, M.PASSAGES, M.PASSAGES_RULES, window_start, window_end, 1)
-    for level in M.PASSAGES_MAPPING.table_levels():
-        write_concurrently([(name, partial(sink.write, name, tables[name], True)) for name in level])
     lo = int(as_utc(window_start).timestamp())
     hi = int(as_utc(window_end).timestamp())
+    windows = list(range(lo, hi, 86400))
+    for level in M.PASSAGES_MAPPING.table_levels():
+        write_concurrently([(name, partial(sink.replace_partitions, name, tables[name], windows)) for name in level])
     parts = []
     for name in tables:
+        if not sink.exists(name):
+            parts.append(spark.createDataFrame([(name, 0, 0)], "table_name STRING, rows_in_window BIGINT, rows_outside BIGINT"))
+            continue
         inside = (F.col(WINDOW_KEY) >= lo) & (F.col(WINDOW_KEY) < hi)
         parts.append(
             sink.read(name).agg(
@@ -351,7 +360,7 @@ def reload_passages_window(spark: SparkSession, root: str, destination: str | No
     """Backfill the passage period, then reload the day 2024-06-01 without creating duplicates."""
     dest = destination or work_folder(spark, "reload-passages")
     docs = catalog.passages(spark, root)
-    backfill(spark, docs, M.PASSAGES, M.PASSAGES_RULES, dest, BACKFILL_START, BACKFILL_END, 1, cache_group=True)
+    backfill(spark, docs, M.PASSAGES, M.PASSAGES_RULES, dest, BACKFILL_START, BACKFILL_END, 1)
     return reload_window(spark, dest, docs, "2024-06-01T00:00:00Z", "2024-06-02T00:00:00Z")
 
 
@@ -370,6 +379,22 @@ def migrate(
     return spark.createDataFrame([(k, int(v)) for k, v in loaded.items()], "table_name STRING, rows_written BIGINT")
 
 
+def migrate_documents(
+    spark: SparkSession, name: str, source: str | None, sink, start=None, end=None, fmt: str = "parquet", **options
+) -> DataFrame:
+    """Append collection ``name``, read from ``source`` in any Spark format, to ``sink``; rows loaded per table.
+
+    ``start`` and ``end`` select documents of ``[start, end)`` by the collection's time.
+    """
+    collection = M.COLLECTIONS[name]
+    docs = read_documents(spark, source, collection.schema, fmt, **options)
+    if start is not None:
+        if not collection.time_column:
+            raise ValueError(f"{name} has no time to select by")
+        docs = select_range(docs, collection, start, end, closed="left")
+    return migrate(spark, docs, collection, sink, M.PASSAGES_RULES if name == "passages" else None)
+
+
 def migrate_range(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
     """Append the one-level passages of 2024-05-20 00:00-00:05 (both ends) to their six tables, unconformed."""
     docs = catalog.passages_one_level(spark, root)

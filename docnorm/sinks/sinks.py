@@ -71,6 +71,20 @@ class FolderSink:
             writer = writer.mode("append")
         writer.save(self.path(table))
 
+    def replace_partitions(self, table: str, df: DataFrame, keys: list) -> None:
+        """Make the partitions ``keys`` hold exactly the rows of ``df``, also where it has none.
+
+        Spark only swaps partitions that get rows, so the others that hold some are
+        overwritten by an empty file.  Running it again after a crash completes it.
+        """
+        held = self._try_read(table)
+        if held is not None:
+            among = lambda x: {r[0] for r in x.where(F.col(self.partition_by).isin(keys)).select(self.partition_by).distinct().collect()}
+            old = among(held)
+            for key in old - (among(df) if old else set()):
+                df.limit(0).drop(self.partition_by).write.mode("overwrite").parquet(f"{self.path(table)}/{self.partition_by}={key}")
+        self.write(table, df, replace=True)
+
     def _try_read(self, table: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(table))

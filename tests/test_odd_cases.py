@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from docnorm.functions.text import fold_text
 from docnorm.functions.times import parse_fixed_timestamp, parse_instant
 from docnorm.operators.components import connected_components
-from docnorm.plans import passage_quality, passage_reports, user_list_reports
 from docnorm.mappings import PASSAGES_SCHEMA
+from docnorm.plans import catalog, migration, passage_quality, passage_reports, user_list_reports
+from docnorm.sinks.sinks import FolderSink
 from docnorm.streaming.feed import classify_records
 from docnorm.streaming.lateness import running_max_before
 from docnorm.streaming.station_counts import first_creates
@@ -108,3 +109,21 @@ def test_running_maximum_over_many_records(spark):
 def test_a_document_counts_at_its_first_create(spark):
     rows = spark.createDataFrame([("d", 5, "B"), ("d", 2, "A"), ("e", 1, "C")], "doc_id string, lsn long, partition_key string").withColumn("t", F.lit(None).cast("timestamp"))
     assert {(r.doc_id, r.lsn, r.partition_key) for r in first_creates(rows).collect()} == {("d", 2, "A"), ("e", 1, "C")}
+
+
+def test_reloading_clears_what_the_source_lost(spark, scratch):
+    day, end = "2024-06-01T00:00:00Z", "2024-06-02T00:00:00Z"
+    old = {"id": "a", "codigoPaso": "P", "fechaHora": "2024-06-01T01:00:00.000", "ajustes": [{"id": "x", "codigoAjuste": "A"}]}
+    docs = catalog.passages(spark, passages(spark, f"{scratch}/old", [old]))
+    migration.reload_window(spark, f"{scratch}/out", docs, day, end)
+    docs = catalog.passages(spark, passages(spark, f"{scratch}/new", [{**old, "ajustes": None}]))
+    rows = {r.table_name: r.rows_in_window for r in migration.reload_window(spark, f"{scratch}/out", docs, day, end).collect()}
+    assert rows["Pasos"] == 1 and rows["Ajustes"] == rows["auditoria_Ajustes"] == 0
+
+
+def test_migrating_a_range_from_json(spark, scratch):
+    folder = passages(spark, scratch, [{"id": i, "fechaHora": f"2024-06-0{i}T01:00:00.000"} for i in "123"])
+    catalog.passages(spark, folder).write.json(f"{scratch}/json")
+    sink = FolderSink(spark, f"{scratch}/out")
+    loaded = migration.migrate_documents(spark, "passages", f"{scratch}/json", sink, "2024-06-02T00:00:00Z", "2024-06-03T00:00:00Z", "json")
+    assert dict(loaded.collect())["Pasos"] == 1
