@@ -26,12 +26,13 @@ from docnorm.plans import (
     migration,
     passage_quality,
     passage_reports,
+    source_checks,
     tag_reports,
     user_list_reports,
 )
 from docnorm.sinks.sinks import FolderSink
 
-REPORT_MODULES = [passage_reports, passage_quality, denial_reports, evidence_reports, tag_reports, user_list_reports, feed_reports]
+REPORT_MODULES = [passage_reports, passage_quality, denial_reports, evidence_reports, tag_reports, user_list_reports, feed_reports, source_checks]
 
 
 def _reports() -> dict:

@@ -33,9 +33,9 @@ from docnorm.operators.normalize import normalize
 from docnorm.operators.windows import as_utc, time_windows, window_count, window_index
 from docnorm.plans import catalog
 from docnorm.plans.sql_text import instant
-from docnorm.session import work_folder
+from docnorm.session import checkpoint_root, work_folder
 from docnorm.sinks.sinks import FolderSink, JdbcSink, check_flat, write_concurrently, write_tables
-from docnorm.sources.documents import in_range, read_documents, read_existing
+from docnorm.sources.documents import in_range, read_documents
 from docnorm.spec import AUDIT_PREFIX, Collection, Detail, Mapping, detail_struct, resolve_field, validate
 
 WINDOW_KEY = "window_start_epoch"
@@ -138,23 +138,17 @@ class BackfillResult:
 
 
 class ProgressLog:
-    """Completed (table, window) pairs of a destination, as JSON lines beside it."""
+    """Completed (table, window) pairs of a destination, as JSON lines that its sink keeps."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, sink: FolderSink | JdbcSink):
+        self.sink = sink
 
     def done(self) -> set[tuple[str, int]]:
-        log = read_existing(lambda: self.spark.read.text(self.path))
-        out = set()
-        for r in log.collect() if log is not None else []:
-            rec = json.loads(r.value)
-            out.update((t, w) for t in rec["tables"] for w in rec["windows"])
-        return out
+        lines = map(json.loads, self.sink.logged())
+        return {(t, w) for line in lines for t in line["tables"] for w in line["windows"]}
 
     def record(self, tables: list[str], windows: list[int]) -> None:
-        line = json.dumps({"tables": sorted(tables), "windows": sorted(windows)})
-        self.spark.createDataFrame([(line,)], "value STRING").coalesce(1).write.mode("append").text(self.path)
+        self.sink.log(json.dumps({"tables": sorted(tables), "windows": sorted(windows)}))
 
 
 def windowed_documents(docs: DataFrame, collection: Collection, start, end, step_days: float) -> DataFrame:
@@ -200,29 +194,34 @@ def backfill(
     docs: DataFrame,
     collection: Collection,
     rules: dict,
-    destination: str,
+    destination: str | JdbcSink,
     start,
     end,
     step_days: float = 1,
     windows_per_job: int | None = None,
     listener: Callable[[str, list[int]], None] | None = None,
     cache_group: bool = False,
+    totals: dict[str, str] | None = None,
 ) -> BackfillResult:
-    """Load ``[start, end)`` window by window into Parquet folders under ``destination``.
+    """Load ``[start, end)`` window by window into ``destination``.
+
+    That is a folder for Parquet tables, or the sink of a database whose ``partition_by``
+    is ``WINDOW_KEY``.  The whole mapping is checked before the first write.
 
     ``windows_per_job`` windows are written per table write (all by default).  The
     tables of one mapping level are written concurrently, levels in order, so
-    parents land before children.  The progress log under
-    ``destination/_progress`` records each completed level and makes the run
-    resumable; ``listener(table, windows)`` is called for each table written.
+    parents land before children.  A progress log beside the
+    tables records each completed level and makes the run resumable; ``listener(table, windows)`` is called for each table written.
 
     With ``cache_group`` the documents of each window group are persisted
     (memory, spilling to disk) while its tables are written, so the nested arrays
     that several tables explode are read from the source once per group instead of
     once per table.  Lost cached blocks are recomputed from the source.
+
+    ``totals`` names a numeric column for some tables; the reconciliation adds it up.
     """
-    sink = FolderSink(spark, destination, partition_by=WINDOW_KEY)
-    log = ProgressLog(spark, f"{destination.rstrip('/')}/_progress")
+    sink = FolderSink(spark, destination, partition_by=WINDOW_KEY) if isinstance(destination, str) else destination
+    log = ProgressLog(sink)
     tables, windowed = windowed_tables(docs, collection, rules, start, end, step_days)
     step_s = round(step_days * 86400)
     lo_s = int(as_utc(start).timestamp())
@@ -258,32 +257,31 @@ def backfill(
         finally:
             if cache_group:
                 group_docs.unpersist()
-    return _backfill_result(spark, sink, windowed, collection, start, end, step_days, list(tables))
+    return _backfill_result(spark, sink, windowed, collection, start, end, step_days, list(tables), totals or {})
 
 
-def _loaded_per_window(spark: SparkSession, sink: FolderSink, names: list[str]) -> DataFrame:
-    parts = []
-    for name in names:
-        if sink.exists(name):
-            parts.append(sink.read(name).groupBy(WINDOW_KEY).agg(F.count("*").alias("rows")).withColumn("table_name", F.lit(name)))
+def _loaded_per_window(spark: SparkSession, sink: FolderSink | JdbcSink, names: list[str], totals: dict[str, str]) -> DataFrame:
+    parts = [sink.per_partition(name, totals.get(name)).withColumn("table_name", F.lit(name)) for name in names if sink.exists(name)]
     if not parts:
-        return spark.createDataFrame([], f"{WINDOW_KEY} BIGINT, rows BIGINT, table_name STRING")
+        return spark.createDataFrame([], f"{WINDOW_KEY} BIGINT, rows BIGINT, total DOUBLE, table_name STRING")
     return reduce(DataFrame.unionByName, parts)
 
 
-def _backfill_result(spark, sink, windowed, collection, start, end, step_days, names) -> BackfillResult:
+def _backfill_result(spark, sink, windowed, collection, start, end, step_days, names, totals) -> BackfillResult:
     grid = window_grid(spark, start, end, step_days, names).withColumn(WINDOW_KEY, F.unix_seconds("window_start"))
-    loaded = _loaded_per_window(spark, sink, names)
+    loaded = _loaded_per_window(spark, sink, names, totals)
     written = grid.join(loaded, [WINDOW_KEY, "table_name"], "left").select(
         "window_start", "window_end", "table_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_written")
     )
     expected = expected_rows(windowed, collection.mapping, [WINDOW_KEY])
     rec = grid.join(expected, [WINDOW_KEY, "table_name"], "left").join(loaded, [WINDOW_KEY, "table_name"], "left")
+    summed = F.when(F.col("table_name").isin(list(totals)), F.coalesce("total", F.lit(0.0)))
     reconciliation = rec.select(
-        "window_start", "table_name",
+        "window_start", "window_end", "table_name",
         F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
         F.coalesce("expected_rows", F.lit(0)).cast("bigint").alias("expected_rows"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
+        summed.cast("double").alias("total"),
     ).withColumn("matches", F.col("expected_rows") == F.col("loaded_rows"))
     summary = run_summary_of(spark, windowed, collection, start, end, step_days, len(names))
     return BackfillResult(written, reconciliation, summary)
@@ -326,6 +324,50 @@ def backfill_passages(spark: SparkSession, root: str, destination: str | None =
     return result.written
 
 
+def load_passages_database(
+    spark: SparkSession,
+    docs: DataFrame,
+    sink: JdbcSink,
+    start=BACKFILL_START,
+    end=BACKFILL_END,
+    windows_per_job: int = 8,
+    listener: Callable[[str, list[int]], None] | None = None,
+) -> DataFrame:
+    """Daily backfill of passage documents into the eight conformed tables of a database.
+
+    Returns, per window and table, the documents of the window, the rows expected from
+    them, the rows the database holds, whether both are equal, and the sum of ``Valor``
+    for passages and adjustments.  The database keeps this as table ``load_check`` and the
+    documents per window as ``load_summary``.  Call it again after an interruption:
+    completed windows are skipped, the others are cleared and loaded.
+    """
+    amounts = {"Pasos": "Valor", "Ajustes": "Valor"}
+    result = backfill(
+        spark, docs, M.PASSAGES, M.PASSAGES_RULES, sink, start, end, 1, windows_per_job, listener, totals=amounts
+    )
+    checkpoint_root(spark)
+    check = result.reconciliation.select(
+        "window_start", "window_end", "table_name", F.col("source_rows").alias("documents"), "expected_rows", "loaded_rows",
+        "matches", F.col("total").alias("valor_total"),
+    ).checkpoint()  # a row per window and table, read once from the source and the database
+    sink.overwrite("load_check", check)
+    sink.overwrite("load_summary", result.summary)
+    return check
+
+
+def backfill_database(
+    spark: SparkSession, root: str, url: str | None = None, driver: str = "org.apache.derby.jdbc.EmbeddedDriver"
+) -> DataFrame:
+    """The passage backfill period loaded into a database; the count check per window and table.
+
+    Without ``url`` a private in-memory Derby database of this JVM is used, which only
+    serves sessions in local mode.
+    """
+    url = url or private_database()
+    sink = JdbcSink(spark, url, driver, push_down="derby" not in driver, partition_by=WINDOW_KEY)
+    return load_passages_database(spark, catalog.passages(spark, root), sink)
+
+
 def reload_window(
     spark: SparkSession, destination: str, docs: DataFrame, window_start, window_end, start=BACKFILL_START, end=BACKFILL_END
 ) -> DataFrame:
@@ -380,19 +422,40 @@ def migrate(
 
 
 def migrate_documents(
-    spark: SparkSession, name: str, source: str | None, sink, start=None, end=None, fmt: str = "parquet", **options
+    spark: SparkSession,
+    name: str,
+    source: str | None,
+    sink,
+    start=None,
+    end=None,
+    fmt: str = "parquet",
+    closed: str = "left",
+    conform: bool = True,
+    **options,
 ) -> DataFrame:
     """Append collection ``name``, read from ``source`` in any Spark format, to ``sink``; rows loaded per table.
 
-    ``start`` and ``end`` select documents of ``[start, end)`` by the collection's time.
+    ``start`` and ``end`` select documents by the collection's time: ``[start, end)``, or
+    with ``closed="both"`` the end as well.  ``conform`` applies the target database's
+    column rules, which only passages have.
     """
     collection = M.COLLECTIONS[name]
     docs = read_documents(spark, source, collection.schema, fmt, **options)
     if start is not None:
         if not collection.time_column:
             raise ValueError(f"{name} has no time to select by")
-        docs = select_range(docs, collection, start, end, closed="left")
-    return migrate(spark, docs, collection, sink, M.PASSAGES_RULES if name == "passages" else None)
+        docs = select_range(docs, collection, start, end, closed)
+    return migrate(spark, docs, collection, sink, M.PASSAGES_RULES if conform and name == "passages" else None)
+
+
+def filled_values(sink: FolderSink, tables: list[str]) -> DataFrame:
+    """``table_name, filled``: the non-null values that each table of ``sink`` holds over all its columns."""
+    def count(name: str) -> DataFrame:
+        df = sink.read(name)
+        values = reduce(Column.__add__, [F.count(F.col(f"`{c}`")) for c in df.columns])
+        return df.agg(values.alias("filled")).select(F.lit(name).alias("table_name"), "filled")
+
+    return reduce(DataFrame.unionByName, [count(name) for name in tables])
 
 
 def migrate_range(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
@@ -548,6 +611,11 @@ def audit_window_table(
     return normalize(docs, M.PASSAGES_MAPPING)["auditoria_Pasos"]
 
 
+def private_database() -> str:
+    """The JDBC address of a new in-memory Derby database inside this JVM (no server, no port)."""
+    return f"jdbc:derby:memory:docnorm_{uuid.uuid4().hex};create=true"
+
+
 def append_twice_and_read_back(table: DataFrame, sink, name: str) -> DataFrame:
     """Append ``table`` to ``name`` twice and return what the destination holds."""
     sink.write(name, table)
@@ -566,7 +634,7 @@ def sink_jdbc_append(
     Without ``url`` a private in-memory Derby database of this JVM is used (no
     server, no port), which is enough to show that appends never deduplicate.
     """
-    url = url or f"jdbc:derby:memory:docnorm_{uuid.uuid4().hex};create=true"
+    url = url or private_database()
     sink = JdbcSink(spark, url, driver, push_down="derby" not in driver)
     back = append_twice_and_read_back(audit_window_table(spark, root), sink, "AUDITORIA_PASOS")
     names = {c.upper(): c for c in back.columns}
@@ -619,6 +687,21 @@ SELECT window_start, window_end, table_name, CAST(coalesce(n, 0) AS BIGINT) AS r
                   ('auditoria_ConfirmacionAjustes', ca)) v(table_name, n)
 """
 
+BACKFILL_DATABASE_SQL = f"""
+WITH w AS (SELECT TIMESTAMP '2024-05-20 00:00:00' + k * INTERVAL 1 DAY AS window_start,
+                  TIMESTAMP '2024-05-20 00:00:00' + (k + 1) * INTERVAL 1 DAY AS window_end FROM range(31) r(k)),
+d AS (SELECT {_T} AS t, 1 AS one, valor, {_CONF_ROWS} AS conf, {_ADJ_ROWS} AS adj, {_ADJ_CONF_ROWS} AS adjconf,
+             list_sum(list_transform(ajustes, lambda a: a.valor)) AS adj_valor FROM passages),
+c AS (SELECT window_start, window_end, coalesce(sum(one), 0) AS p, coalesce(sum(conf), 0) AS cp, coalesce(sum(adj), 0) AS aj,
+             coalesce(sum(adjconf), 0) AS ca, coalesce(sum(valor), 0) AS pv, coalesce(sum(adj_valor), 0) AS av
+      FROM w LEFT JOIN d ON d.t >= w.window_start AND d.t < w.window_end GROUP BY ALL)
+SELECT window_start, window_end, table_name, CAST(p AS BIGINT) AS documents, CAST(n AS BIGINT) AS expected_rows,
+       CAST(n AS BIGINT) AS loaded_rows, true AS matches, CAST(v AS DOUBLE) AS valor_total FROM c,
+  LATERAL (VALUES ('Pasos', p, pv), ('auditoria_Pasos', p, NULL), ('ConfirmacionPasos', cp, NULL),
+                  ('auditoria_ConfirmacionPasos', cp, NULL), ('Ajustes', aj, av), ('auditoria_Ajustes', aj, NULL),
+                  ('ConfirmacionAjustes', ca, NULL), ('auditoria_ConfirmacionAjustes', ca, NULL)) t(table_name, n, v)
+"""
+
 RELOAD_PASSAGES_WINDOW_SQL = f"""
 WITH d AS (SELECT {_T} AS t, 1 AS one, {_CONF_ROWS} AS conf, {_ADJ_ROWS} AS adj, {_ADJ_CONF_ROWS} AS adjconf FROM passages
            WHERE {_T} >= TIMESTAMP '2024-05-20 00:00:00' AND {_T} < TIMESTAMP '2024-06-20 00:00:00'),

@@ -331,6 +331,41 @@ def vehicle_trips(
     )
 
 
+def station_travel_times(
+    spark: SparkSession, root: str, limit_seconds: int = 7200, current: DataFrame | None = None
+) -> DataFrame:
+    """Journeys between stations, from consecutive passages of a plate: their number, fastest and median time.
+
+    A journey ends at the plate's next passage, if that is at another station and at most
+    ``limit_seconds`` later.  Passages without a readable time, plate or station are left out.
+
+    Plates are cut by day so that a busy one is spread over tasks; each day also sees the
+    next day's first ``limit_seconds``, in which a journey begun before midnight can end.
+    """
+    docs = _current(spark, root, current, ["fechaHora", "placa", "estacion"])
+    docs = docs.select("id", F.unix_micros(_t()).alias("us"), plate_key("placa").alias("plate"), "estacion")
+    docs = docs.where("us IS NOT NULL AND plate <> '' AND estacion IS NOT NULL")
+    day, limit = 86400 * 1_000_000, limit_seconds * 1_000_000
+    own = F.floor(F.col("us") / day)
+    days = F.when(F.col("us") - own * day <= limit, F.array(own, own - 1)).otherwise(F.array(own))
+    seen = docs.withColumn("own", own).withColumn("day", F.explode(days))
+    following = F.lead(F.struct("us", "estacion")).over(Window.partitionBy("plate", "day").orderBy("us", "id"))
+    seen = seen.withColumn("next", following).where("own = day AND estacion <> next.estacion").select(
+        F.col("estacion").alias("from_station"), F.col("next.estacion").alias("to_station"), (F.col("next.us") - F.col("us")).alias("took")
+    )
+    # Equal times are counted before they are ranked, so that a busy pair of stations stays small.
+    pair = ["from_station", "to_station"]
+    times = seen.where(F.col("took") <= limit).groupBy(*pair, "took").agg(F.count("*").alias("n"))
+    ranked = times.withColumn("upto", F.sum("n").over(Window.partitionBy(*pair).orderBy("took")))
+    ranked = ranked.withColumn("all", F.sum("n").over(Window.partitionBy(*pair)))
+    middle = lambda rank: F.min(F.when(F.col("upto") >= rank, F.col("took")))
+    return ranked.groupBy(*pair).agg(
+        F.sum("n").alias("journeys"),
+        (F.min("took") / 1e6).alias("fastest_seconds"),
+        ((middle(F.floor((F.col("all") + 1) / 2)) + middle(F.floor(F.col("all") / 2) + 1)) / 2e6).alias("median_seconds"),
+    )
+
+
 def distinct_plates_per_station_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct plates per station and UTC day (HyperLogLog++, relative error ``rsd``)."""
     docs = catalog.passages(spark, root).select("estacion", "placa", _t().alias("t"))
@@ -628,3 +663,12 @@ FROM l GROUP BY estacion, hour
 
 
 REPORTS_ON_CURRENT[station_lane_balance.__name__] = station_lane_balance
+
+STATION_TRAVEL_TIMES_SQL = f"""
+WITH d AS (SELECT id, {_instant("fechaHora")} AS t, {_plate("placa")} AS plate, estacion FROM {_CUR}),
+n AS (SELECT estacion, lead(estacion) OVER w AS next_station, epoch_us(lead(t) OVER w) - epoch_us(t) AS took
+      FROM d WHERE t IS NOT NULL AND plate <> '' AND estacion IS NOT NULL WINDOW w AS (PARTITION BY plate ORDER BY t, id))
+SELECT estacion AS from_station, next_station AS to_station, count(*) AS journeys,
+       min(took) / 1e6 AS fastest_seconds, median(took) / 1e6 AS median_seconds
+FROM n WHERE estacion <> next_station AND took <= 7200000000 GROUP BY ALL
+"""

@@ -6,12 +6,14 @@ count what they hold, which is how loads are reconciled.
 
 * :class:`FolderSink` keeps one Parquet folder per table, optionally partitioned
   by a column.  ``replace=True`` overwrites only the partitions present in the
-  written data (dynamic partition overwrite), which makes reloading a window or
-  resuming an interrupted run idempotent: the job's commit swaps partitions in
-  one step, and an interrupted job leaves only hidden staging files.
+  written data (dynamic partition overwrite).  The commit deletes and then renames
+  one partition after the other, so a write that was interrupted has to be run again.
 * :class:`JdbcSink` appends to ``<schema>.<table>`` (or ``<table>``) of any JDBC
   database, with the write parallelism and batch size as parameters.  Appends
   are never deduplicated.
+
+Both replace the rows of chosen partitions with ``replace_partitions`` and keep a log of
+text lines beside the tables, which is how a windowed load resumes after an interruption.
 """
 
 from __future__ import annotations
@@ -20,11 +22,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from docnorm.sources.documents import read_existing
+
 
 class SinkError(ValueError):
     """A table cannot be written to a relational destination."""
@@ -86,12 +89,7 @@ class FolderSink:
         self.write(table, df, replace=True)
 
     def _try_read(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(table))
-        except AnalysisException as exc:
-            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
+        return read_existing(lambda: self.spark.read.parquet(self.path(table)))
 
     def exists(self, table: str) -> bool:
         """Whether the table's folder holds data."""
@@ -116,14 +114,33 @@ class FolderSink:
         return out
 
 
+    def per_partition(self, table: str, total: str | None = None) -> DataFrame:
+        """The partition column, ``rows`` and the sum ``total`` of column ``total`` (null without one)."""
+        summed = F.sum(total) if total else F.lit(None).cast("double")
+        return self.read(table).groupBy(self.partition_by).agg(F.count("*").alias("rows"), summed.alias("total"))
+
+    def log(self, line: str) -> None:
+        self.spark.createDataFrame([(line,)], "value STRING").coalesce(1).write.mode("append").text(f"{self.root}/_progress")
+
+    def logged(self) -> list[str]:
+        lines = read_existing(lambda: self.spark.read.text(f"{self.root}/_progress"))
+        return [r.value for r in lines.collect()] if lines is not None else []
+
+
 class JdbcSink:
     """Append tables to a JDBC database and read them back.
 
     ``url`` and ``driver`` select the database (for example PostgreSQL, or an
     in-memory Derby database for tests); ``schema`` prefixes table names.  ``push_down``
     lets the database apply filters; turn it off for one that cannot, such as Derby.
+    ``partition_by`` names the column whose values ``replace_partitions`` replaces.
+    ``column_types`` gives the database type of some columns (``{"doc_id": "VARCHAR(255)"}``)
+    for tables that a write creates; text otherwise gets the database's type for long text,
+    which many cannot compare.
     """
 
+    LOG = "load_progress"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -133,6 +150,8 @@ class JdbcSink:
         num_partitions: int | None = None,
         batch_size: int = 1000,
         push_down: bool = True,
+        partition_by: str | None = None,
+        column_types: dict[str, str] | None = None,
         **properties: str,
     ):
         self.spark = spark
@@ -142,6 +161,8 @@ class JdbcSink:
         self.num_partitions = num_partitions
         self.batch_size = batch_size
         self.push_down = push_down
+        self.partition_by = partition_by
+        self.column_types = column_types or {}
         self.properties = properties
 
     def qualified(self, table: str) -> str:
@@ -153,26 +174,104 @@ class JdbcSink:
     def write(self, table: str, df: DataFrame, replace: bool = False) -> None:
         if replace:
             raise SinkError("a JDBC sink only appends")
+        self._save(table, df, "append")
+
+    def overwrite(self, table: str, df: DataFrame) -> None:
+        """Make ``table`` hold exactly ``df``."""
+        self._save(table, df, "overwrite")
+
+    def _save(self, table: str, df: DataFrame, mode: str) -> None:
         check_flat(table, df)
         writer = df.write.format("jdbc").options(**self._options(table)).option("batchsize", str(self.batch_size))
+        types = ", ".join(f"{c} {self.column_types[c]}" for c in df.columns if c in self.column_types)
+        if types:
+            writer = writer.option("createTableColumnTypes", types)
         if self.num_partitions:
             writer = writer.option("numPartitions", str(self.num_partitions))
-        writer.mode("append").save()
+        writer.mode(mode).save()
 
     def read(self, table: str, **split: str) -> DataFrame:
         """The table's rows; ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` split the read."""
         options = self._options(table) | {"pushDownPredicate": str(self.push_down).lower()} | split
         return self.spark.read.format("jdbc").options(**options).load()
 
-    def count(self, table: str) -> int:
+    def _query(self, select: str) -> DataFrame:
+        """The result of a SELECT that the database evaluates."""
+        return self.spark.read.format("jdbc").options(**self._options("") | {"dbtable": f"({select}) q"}).load()
+
+    def quoted(self, column: str) -> str:
+        """``column`` as the database's SQL writes the exact name."""
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
+    def _execute(self, statement: str) -> None:
+        """Run a statement that returns no rows, over a connection of the driver process."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+        connection = loader.loadClass(self.driver).newInstance().connect(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
+    def exists(self, table: str) -> bool:
+        """Whether the database has the table."""
         try:
-            counting = self._options(table) | {"dbtable": f"(SELECT COUNT(*) AS N FROM {self.qualified(table)}) counted"}
-            return int(self.spark.read.format("jdbc").options(**counting).load().first()[0])
+            self._query(f"SELECT 1 AS N FROM {self.qualified(table)} WHERE 1 = 0")
+            return True
         except Exception as exc:
             if "does not exist" in str(exc).lower() or "not found" in str(exc).lower():
-                return 0
+                return False
             raise
 
+    def count(self, table: str) -> int:
+        return int(self._query(f"SELECT COUNT(*) AS N FROM {self.qualified(table)}").first()[0]) if self.exists(table) else 0
+
+    def delete(self, table: str, condition: str) -> None:
+        """Delete the table's rows that meet an SQL condition; a table that does not exist has none."""
+        if self.exists(table):
+            self._execute(f"DELETE FROM {self.qualified(table)} WHERE {condition}")
+
+    def replace_partitions(self, table: str, df: DataFrame, keys: list[int]) -> None:
+        """Make the rows whose partition column is one of ``keys`` exactly those of ``df``."""
+        self.replace_where(table, df, f"{self.quoted(self.partition_by)} IN ({', '.join(str(int(k)) for k in keys)})")
+
+    def replace_where(self, table: str, df: DataFrame, condition: str, attempts: int = 3) -> None:
+        """Delete the rows that meet an SQL condition and append ``df``, whose rows all meet it.
+
+        A load that was interrupted is simply run again.  A task repeated after its executor
+        was lost may have appended its rows twice: the database then holds more rows than
+        were written, and they are loaded again, up to ``attempts`` times in all.  Compare
+        counts afterwards to find a database that still holds other rows, for example because
+        a trigger drops some.
+        """
+        for _ in range(attempts):
+            self.delete(table, condition)
+            written = Observation()
+            self.write(table, df.observe(written, F.count(F.lit(1)).alias("rows")))
+            held = self._query(f"SELECT COUNT(*) AS N FROM {self.qualified(table)} WHERE {condition}").first()[0]
+            if held == written.get.get("rows", 0):
+                return
+
+    def per_partition(self, table: str, total: str | None = None) -> DataFrame:
+        """The partition column, ``rows`` and the sum ``total`` of column ``total`` (null without one), added up by the database."""
+        key = self.quoted(self.partition_by)
+        summed = f", SUM({self.quoted(total)}) AS S" if total else ""
+        found = self._query(f"SELECT {key} AS K, COUNT(*) AS N{summed} FROM {self.qualified(table)} GROUP BY {key}")
+        # Databases differ in the case of unquoted names, so columns are taken by position.
+        return found.toDF(*["K", "N", "S"][: len(found.columns)]).select(
+            F.col("K").alias(self.partition_by), F.col("N").cast("bigint").alias("rows"),
+            (F.col("S") if total else F.lit(None).cast("double")).alias("total"),
+        )
+
+    def log(self, line: str) -> None:
+        self.write(self.LOG, self.spark.createDataFrame([(line,)], "value STRING").coalesce(1))
+
+    def logged(self) -> list[str]:
+        return [r[0] for r in self.read(self.LOG).collect()] if self.exists(self.LOG) else []
+
     def counts(self, tables: list[str]) -> dict[str, int]:
         return {t: self.count(t) for t in tables}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from docnorm.plans import passage_reports as R
+from docnorm.plans import source_checks as S
 from tests.oracle_support import compare, duck
 
 CASES = [
@@ -28,6 +29,8 @@ CASES = [
     (R.confirmation_latency, R.CONFIRMATION_LATENCY_SQL),
     (R.unaccepted_adjustments, R.UNACCEPTED_ADJUSTMENTS_SQL),
     (R.station_lane_balance, R.STATION_LANE_BALANCE_SQL),
+    (R.station_travel_times, R.STATION_TRAVEL_TIMES_SQL),
+    (S.check_references, S.CHECK_REFERENCES_SQL),
 ]
 
 

@@ -35,6 +35,7 @@ JOB_CASES = [
     (G.migrate_range, G.MIGRATE_RANGE_SQL),
     (G.reconcile_counts, G.RECONCILE_COUNTS_SQL),
     (G.sink_jdbc_append, G.SINK_JDBC_APPEND_SQL),
+    (G.backfill_database, G.BACKFILL_DATABASE_SQL),
 ]
 
 
