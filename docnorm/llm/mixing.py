@@ -5,7 +5,8 @@ A source whose target is ``r`` times its size takes each document ``r`` times on
 rounding settles those fractions together.  Two documents of a source meet, words are moved
 at random from one's expected share to the other's until one of them is wholly in or out,
 and the other goes on.  Expected copies stay as they were and the source's expected words
-never change, so the words taken miss the target by half a document at most.
+never change, so only the last document's rounding makes the words taken miss the target.
+Documents that met on the last two levels then change sides where that brings them nearer.
 
 The meetings form a tree: documents are dealt into small groups, each group hands its one
 undecided document to the next level, and every level is a grouped aggregation.
@@ -80,6 +81,24 @@ def _rounded(group: Column, seed: int) -> Column:
     return F.aggregate(F.slice(group, 2, F.greatest(F.size(group) - 1, F.lit(0))), start, step)
 
 
+def _evened(done: Column, last: Column) -> Column:
+    """``done`` and the undecided ``last`` document, all wholly in or out, with the words taken as near as they come.
+
+    ``last`` goes to the nearer side.  From the longest on, the others change sides if that
+    brings the words taken nearer to the target.
+    """
+    doc = lambda x, part: F.struct(x["doc_id"].alias("doc_id"), x["size"].alias("size"), x["draw"].alias("draw"), part.alias("part"))
+    longest_first = F.sort_array(F.transform(done, lambda x: F.struct((-x["size"]).alias("shorter"), x.alias("doc"))))
+    start = F.struct(F.array(doc(last, F.round(last["part"]))).alias("docs"), ((last["part"] - F.round(last["part"])) * last["size"]).alias("missing"))
+
+    def step(state: Column, item: Column) -> Column:
+        x, missing = item["doc"], state["missing"]
+        turn = F.when((x["part"] == 0) & (missing * 2 > x["size"]), 1.0).when((x["part"] == 1) & (missing * -2 > x["size"]), -1.0).otherwise(0.0)
+        return F.struct(F.concat(state["docs"], F.array(doc(x, x["part"] + turn))).alias("docs"), (missing - turn * x["size"]).alias("missing"))
+
+    return F.aggregate(longest_first, start, step)["docs"]
+
+
 def mixing_plan(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3.0, seed: int = 17) -> DataFrame:
     """How often the mix takes each row of ``docs`` (``doc_id``, ``source``, ``text``).
 
@@ -101,21 +120,26 @@ def mixing_plan(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3
     result = ["doc_id", "source", "size", "source_size", "target"]
     plan = rows.where("part = 0").select(*result, F.col("whole").alias("copies"))
 
-    groups = F.ceil(F.col("n") / GROUP)
     draw = F.xxhash64(F.lit(seed), "doc_id", "size")
-    level = rows.where("part > 0").withColumn("group", F.floor(_uniform(draw) * groups).cast("long"))
-    level = level.select(*about, "group", F.struct("doc_id", "size", draw.alias("draw"), "part").alias("doc"))
-    left = targets.agg(F.max(groups)).first()[0] or 0
+    left = targets.agg(F.ceil(F.max("n") / GROUP)).first()[0] or 0
+    level = rows.where("part > 0").withColumn("groups", F.ceil(F.col("n") / GROUP))
+    level = level.withColumn("group", F.floor(_uniform(draw) * F.col("groups")).cast("long"))
+    level = level.select(*about, "groups", "group", F.struct("doc_id", "size", draw.alias("draw"), "part").alias("doc"))
+    level = level.withColumn("met", F.slice(F.array("doc"), 1, 0))
     while True:
-        met = level.groupBy(*about, "group").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
-        met = stored(met.select(*about, "group", _rounded(F.col("docs"), seed).alias("r")).select(*about, "group", "r.*"), "rounded")
-        settled = met.select(*about, F.explode("done").alias("doc"))
+        met = level.groupBy(*about, "groups", "group").agg(F.sort_array(F.collect_list("doc")).alias("docs"), F.flatten(F.collect_list("met")).alias("met"))
+        met = met.withColumn("r", _rounded(F.col("docs"), seed)).select(*about, "groups", "group", F.concat("met", "r.done").alias("done"), "r.open")
+        met = stored(met, "rounded")
+        # A source with few groups left takes its settled documents, at most GROUP * GROUP or so, to the last level.
+        few = F.col("groups") <= GROUP
+        settled = met.where(~few).select(*about, F.explode("done").alias("doc")) if left > 1 else met.select(*about, F.explode(_evened(F.col("done"), F.col("open"))).alias("doc"))
         plan = plan.union(settled.select("doc.doc_id", "source", "doc.size", "source_size", "target", (F.col("whole") + F.col("doc.part").cast("int"))))
         if left <= 1:
-            break
-        level, left = met.select(*about, F.floor(F.col("group") / GROUP).alias("group"), F.col("open").alias("doc")), -(-left // GROUP)
-    last = F.round("open.part").cast("int")  # one document of each source goes to the nearer side
-    return plan.union(met.select("open.doc_id", "source", "open.size", "source_size", "target", F.col("whole") + last))
+            return plan
+        level, left = met.select(
+            *about, F.ceil(F.col("groups") / GROUP).alias("groups"), F.floor(F.col("group") / GROUP).alias("group"), F.col("open").alias("doc"),
+            F.when(few, F.col("done")).otherwise(F.slice("done", 1, 0)).alias("met"),
+        ), -(-left // GROUP)
 
 
 def mixed_documents(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3.0) -> DataFrame:
