@@ -14,7 +14,7 @@ All of it runs on Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnorm.llm.corpus import stored, table
@@ -54,6 +54,10 @@ ANY = "|".join(PATTERNS.values())
 _HINT = rf"[@0-9]|(?=[\p{{Lu}}г])(?<!\p{{L}})(?:{_BEFORE})\.?\s\p{{Lu}}"
 
 
+#: How often a value without a free surrogate draws again before it changes places with others.
+DRAWS = 8
+
+
 def _kind(mention: Column) -> Column:
     """The kind of a mention, told by its form."""
     return (
@@ -125,10 +129,21 @@ def _written(kind: Column, mention: Column, surrogate: Column) -> Column:
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """``kind, value, surrogate``: a surrogate for each distinct value, no two alike and none a value itself.
 
-    Given names are only shifted within their list, so they may become each other.
+    Given names are only shifted within their list, so they may become each other.  So do
+    values of a form that the corpus all but exhausts, such as very short addresses, if
+    ``DRAWS`` draws found them no free surrogate.
     """
     waiting, settled, turn = values, None, 0
     while True:
+        if turn == DRAWS:
+            kept = F.when(F.col("kind") == "email", F.regexp_extract("value", r"\.[^.]*$", 0)).otherwise(F.substring("value", 1, 1))
+            form = Window.partitionBy("kind", F.length("value"), kept)
+            following = F.coalesce(F.lead("value").over(form.orderBy("value")), F.min("value").over(form))
+            swapped = stored(waiting.withColumn("surrogate", following).where("surrogate <> value"), "swapped")
+            settled = settled.union(swapped)
+            waiting = waiting.join(swapped, ["kind", "value"], "left_anti")
+            if waiting.isEmpty():
+                return settled
         drawn = stored(waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), key, turn)), "drawn")
         free = drawn.join(values.select("kind", F.col("value").alias("surrogate")).where("kind <> 'given'"), ["kind", "surrogate"], "left_anti")
         if settled is not None:
