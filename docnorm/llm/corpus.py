@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docnorm.session import work_folder
@@ -32,6 +32,40 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_hash() -> Column:
+    """A hash of ``text`` that tells rows of one ``doc_id`` apart."""
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
+def _same_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    named = rows.select("doc_id", "text_hash").distinct().alias("named")
+    return docs.alias("docs").join(
+        named, F.col("docs.doc_id").cast("long").eqNullSafe(F.col("named.doc_id")) & (F.xxhash64(F.col("docs.text").cast("string")) == F.col("named.text_hash")), how
+    )
+
+
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` (null included) and ``text_hash`` are among ``rows``."""
+    return _same_rows(docs, rows, "left_anti")
+
+
+def one_of_each_group(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``group``.
+
+    ``rows`` gives every row's ``doc_id``, ``text_hash``, ``group`` and whether it is the
+    ``best`` of its group.  Several rows are best only if they share a ``doc_id`` or have
+    none: the one with the smallest ``text_hash`` then stays, and any one of equal texts.
+    """
+    rows = stored(rows.select("doc_id", "text_hash", "group", "best"), "grouped-rows")
+    best = rows.where("best").groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("text_hash", "doc_id")).alias("row"))
+    tied = stored(best.where("n > 1").select("group", "row.*"), "tied-rows")
+    gone = rows.where("NOT best").select("doc_id", "text_hash")
+    if tied.isEmpty():
+        return without_rows(docs, gone)
+    gone = gone.union(rows.where("best").join(tied.select("group"), "group", "left_semi").select("doc_id", "text_hash"))
+    return without_rows(docs, gone).union(_same_rows(docs, tied, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most`` bytes of text (or one row), to bound a worker's memory."""
     for batch in batches:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docnorm.llm.corpus import stored, table
+from docnorm.llm.corpus import one_of_each_group, stored, table, text_hash
 
 #: Rows that one hot digest can have on its way to its shard, per update.
 SALTS = 32
@@ -167,38 +167,40 @@ class DigestIndex:
         self._apply(gone.select("digest", *(F.lit(0).cast("long").alias(c) for c in ("documents", "shorter", "keep_id"))))
 
     def entries(self) -> DataFrame:
-        """``digest, documents, keep_id`` of every live text."""
+        """``digest, documents, longest, keep_id`` of every live text."""
         live = self.state.where("digest IS NOT NULL")
-        return live.select("digest", "documents", F.when(F.col("keep_id") != NO_ID, F.col("keep_id")).alias("keep_id"))
+        return live.select("digest", "documents", (-F.col("shorter")).alias("longest"), F.when(F.col("keep_id") != NO_ID, F.col("keep_id")).alias("keep_id"))
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, length``: SHA-256 of each text without ASCII white space, and its code points."""
+    """``doc_id, digest, length, text_hash``: SHA-256 of each text without ASCII white space, and its code points."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     bare = F.translate(text, "\t\n\x0b\x0c\r ", "")
     return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.sha2(bare, 256)).alias("digest"), F.length(text).cast("long").alias("length")
+        F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.sha2(bare, 256)).alias("digest"), F.length(text).cast("long").alias("length"), text_hash(),
     )
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, keep_id, group_size, digest`` of every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, keep_id, group_size, digest, text_hash, best`` of every row of ``docs`` (``doc_id``, ``text``).
 
     Texts are equal if they are identical without ASCII white space; null counts as empty.
     ``keep_id`` names the longest original among equal texts, the smallest ``doc_id`` on a
-    tie, and a row without ``doc_id`` only if no other has the text.  Repeated rows count
-    each time.  Other columns are ignored; an empty table gives no rows.
+    tie; of equally long texts, one with ``doc_id`` goes before one without.  ``best`` marks
+    the row it names, and every repetition of it.  Repeated rows count each time.  Other columns are ignored; an empty table gives no rows.
     """
     digests = stored(text_digests(docs), "digests")
     index = DigestIndex(docs.sparkSession)
     index.insert(digests)
-    return digests.join(index.entries(), "digest").select("doc_id", "keep_id", F.col("documents").alias("group_size"), "digest")
+    best = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("length") == F.col("longest"))
+    return digests.join(index.entries(), "digest").select(
+        "doc_id", "keep_id", F.col("documents").alias("group_size"), "digest", "text_hash", best.alias("best")
+    )
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document for each text, chosen as in ``exact_duplicates``."""
-    dropped = exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row for each text, chosen as in ``exact_duplicates``."""
+    return one_of_each_group(docs, exact_duplicates(docs).withColumnRenamed("digest", "group"))
 
 
 def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

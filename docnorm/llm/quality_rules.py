@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docnorm.llm.corpus import stored, table
+from docnorm.llm.corpus import stored, table, text_hash, without_rows
 
 SYMBOLS = "#*$%&|<>"
 
@@ -47,14 +47,14 @@ def _repeated_words(words: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text: words, characters, symbols, repeats, capitals, stops and lines."""
+    """``doc_id``, ``text_hash`` and counts over each whole text: words, characters, symbols, repeats, capitals, stops and lines."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, " \t\x0b\x0c\r", "") != "")
-    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), words.alias("words"), lines.alias("lines"))
+    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(), text.alias("text"), words.alias("words"), lines.alias("lines"))
     length = lambda c: F.length(c).cast("long")
     return split.select(
-        "doc_id",
+        "doc_id", "text_hash",
         F.size("words").cast("long").alias("n_words"),
         length(F.translate("text", "\t\n\x0b\x0c\r ", "")).alias("word_chars"),
         (length(F.col("text")) - length(F.translate("text", SYMBOLS, ""))).alias("n_symbols"),
@@ -207,9 +207,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that are judged bad; rows without ``doc_id`` stay."""
-    rejected = judge_documents(docs, labels).where("NOT kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that are judged bad. Rows that share a ``doc_id``, or have none, are judged by their own texts."""
+    return without_rows(docs, judge_documents(docs, labels).where("NOT kept"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docnorm.llm.corpus import stored, table, text_batches
+from docnorm.llm.corpus import one_of_each_group, stored, table, text_batches, text_hash
 from docnorm.operators.components import connected_components
 
 #: Bits of a byte, each in a byte of its own.
@@ -53,16 +53,18 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id, simhash`` of every row; the 64 bits are read as a signed long."""
+    """``doc_id, text_hash, simhash`` of every row; the 64 bits are read as a signed long."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_batches([batch]):
                 bits = np.array([fingerprint(x.as_py(), shingle) for x in part.column("text")], np.uint64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "simhash"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(bits.view(np.int64))], ["doc_id", "text_hash", "simhash"]
+                )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id bigint, simhash bigint"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(), F.col("text").cast("string").alias("text")).mapInArrow(
+        run, "doc_id bigint, text_hash bigint, simhash bigint"
     )
 
 
@@ -149,15 +151,15 @@ def near_links(key: np.ndarray, bits: np.ndarray, radius: int, block: int = 1 <<
 
 
 def _links(radius: int, most: int = 1 << 20):
-    """An Arrow function from rows (``cell, simhash, node``) sorted by cell to the links found in each cell."""
+    """An Arrow function from rows (``cell, simhash``) sorted by cell to the links found in each cell."""
 
-    def found(cell, bits, node):
+    def found(cell, bits):
         first = near_links(cell, bits.view(np.uint64), radius)
         linked = first != np.arange(len(first))
-        return pa.RecordBatch.from_arrays([pa.array(node[first[linked]]), pa.array(node[linked])], ["src", "dst"])
+        return pa.RecordBatch.from_arrays([pa.array(bits[first[linked]]), pa.array(bits[linked])], ["src", "dst"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 3
+        held = [np.zeros(0, np.int64)] * 2
         waiting: list[list[np.ndarray]] = []
         rows = 0
         for batch in batches:
@@ -176,18 +178,19 @@ def _links(radius: int, most: int = 1 << 20):
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, bucket_size: int = 2048) -> DataFrame:
-    """``doc_id, simhash, component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, text_hash, simhash, group, component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
     Documents link when their fingerprints differ in at most ``radius`` bits;
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's own
-    included.  Null and empty texts have fingerprint 0 and link like any other.  Repeated
-    rows stay repeated, rows without ``doc_id`` never lend their id to a group, other
+    included, and ``group`` one of the fingerprints so reached.  Null and empty texts have
+    fingerprint 0 and link like any other.  Repeated rows stay repeated.  Rows without
+    ``doc_id`` link too, and a group of only such rows has no ``component_id``.  Other
     columns are ignored, and an empty table gives no rows.
     """
     marked = stored(fingerprints(docs, shingle), "simhash")
-    # One node for each fingerprint, named by its smallest document.
-    nodes = stored(marked.groupBy("simhash").agg(F.min("doc_id").alias("node")), "simhash-nodes")
-    filed = nodes.where("node IS NOT NULL").select(F.explode(F.array(*block_keys(F.col("simhash"), radius))).alias("bucket"), "simhash", "node")
+    # Copies share a fingerprint and are compared once.
+    nodes = stored(marked.groupBy("simhash").agg(F.min("doc_id").alias("smallest")), "simhash-nodes")
+    filed = nodes.select(F.explode(F.array(*block_keys(F.col("simhash"), radius))).alias("bucket"), "simhash")
     large = filed.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > bucket_size)
     parts = F.ceil(F.coalesce("n", F.lit(1)) / bucket_size).cast("int")
     own = F.pmod(F.xxhash64("simhash"), F.col("parts")).cast("int")
@@ -200,19 +203,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, bu
     )
     dealt = (
         filed.join(large, "bucket", "left").withColumn("parts", parts).withColumn("own", own)
-        .select(F.explode(cells).alias("cell"), "simhash", "node")
+        .select(F.explode(cells).alias("cell"), "simhash")
     )
     links = dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(_links(radius), "src bigint, dst bigint")
-    groups = connected_components(links).withColumnRenamed("component", "component_id")
-    named = nodes.join(groups, "node", "left").select("simhash", F.coalesce("component_id", "node").alias("component_id"))
-    return marked.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    linked = connected_components(links).select(F.col("node").alias("simhash"), F.col("component").alias("group"))
+    named = linked.join(nodes, "simhash").groupBy("group").agg(F.min("smallest").alias("component_id"))
+    alone = nodes.join(linked, "simhash", "left_anti").select("simhash", F.col("simhash").alias("group"), F.col("smallest").alias("component_id"))
+    grouped = linked.join(named, "group").select("simhash", "group", "component_id").union(alone)
+    return marked.join(grouped, "simhash").select("doc_id", "text_hash", "simhash", "group", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``."""
+    """``docs`` with one row of each near-duplicate group: the one with the smallest ``doc_id``."""
     groups = near_duplicate_groups(docs, shingle, radius)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return one_of_each_group(docs, groups.withColumn("best", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
