@@ -207,7 +207,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, bu
     )
     links = dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(_links(radius), "src bigint, dst bigint")
     linked = connected_components(links).select(F.col("node").alias("simhash"), F.col("component").alias("group"))
-    named = linked.join(nodes, "simhash").groupBy("group").agg(F.min("smallest").alias("component_id"))
+    # Written first, so that the join below can split a group with very many fingerprints.
+    named = stored(linked.join(nodes, "simhash").groupBy("group").agg(F.min("smallest").alias("component_id")), "group-names")
     alone = nodes.join(linked, "simhash", "left_anti").select("simhash", F.col("simhash").alias("group"), F.col("smallest").alias("component_id"))
     grouped = linked.join(named, "group").select("simhash", "group", "component_id").union(alone)
     return marked.join(grouped, "simhash").select("doc_id", "text_hash", "simhash", "group", "component_id")
