@@ -5,13 +5,14 @@ there word for word.  How many documents use each licence word is counted over t
 corpus.  In a file, only the words that are rarest for their template are looked up; each
 place where one stands fixes where the template would have to begin.  The template's other
 words are compared at the same relative positions, and a notice counts if its whole key
-phrase is there.
+phrase is there.  Of Creative Commons licences, whose names begin alike, the longest counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,8 @@ TEMPLATES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("apache-2.0", "apache license version 2 0", "licensed under the apache license version 2 0"),
-    ("gpl-2.0", "gnu general public license version 2", "under the terms of the gnu general public license version 2"),
-    ("gpl-3.0", "gnu general public license version 3", "under the terms of the gnu general public license version 3"),
     ("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license"),
+    ("lgpl", "gnu library general public license", "under the terms of the gnu library general public license"),
     ("agpl", "gnu affero general public license", "under the terms of the gnu affero general public license"),
     ("mpl-2.0", "subject to the terms of the mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("cc-by", "creative commons attribution", "licensed under a creative commons attribution"),
@@ -42,6 +42,19 @@ TEMPLATES = [
     ("bsl-1.0", "boost software license version 1 0", "distributed under the boost software license version 1 0"),
 ]
 
+#: Versions of the GNU licences: label, name, and the version as notices print it.
+GNU_VERSIONS = [
+    ("gpl-1.0", "general", "1"), ("gpl-2.0", "general", "2"), ("gpl-3.0", "general", "3"),
+    ("lgpl-2.0", "library general", "2"), ("lgpl-2.0", "lesser general", "2 of the license"), ("lgpl-2.1", "lesser general", "2 1"),
+    ("lgpl-3.0", "lesser general", "3"), ("agpl-3.0", "affero general", "3"),
+]
+#: Conditions that Creative Commons licences add to attribution, in short and in full.
+CONDITIONS = {
+    "sa": ["sharealike", "share alike"],
+    "nc": ["noncommercial", "non commercial"],
+    "nd": ["noderivatives", "noderivs", "no derivatives", "no derivs", "no derivative works"],
+}
+
 _SEPARATED = bytes(
     c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in (ord(chr(i).lower()) if i < 0x80 else i for i in range(256))
 )
@@ -54,11 +67,42 @@ class Template:
     key: tuple[int, int]  #: where the key phrase starts and ends in ``words``
     base: bool = False
 
+    @property
+    def yields(self) -> bool:
+        """Whether the notice is none if its key phrase goes on to name another licence."""
+        return self.label.startswith("cc-")
+
+
+def gnu_notices() -> Iterator[tuple[str, str, str]]:
+    """Label, key phrase and passage of file notices that name a version of a GNU licence."""
+    for label, name, version in GNU_VERSIONS:
+        name = f"gnu {name} public license"
+        published = f"{name} as published by the free software foundation"
+        for key in (f"{name} version {version}", f"{published} version {version}", f"{published} either version {version}"):
+            yield label, key, f"under the terms of the {key}"
+        key = f"version {version.removesuffix(' of the license')} of the {name}"
+        yield label, key, f"under the terms of {key}"
+
+
+def creative_commons_notices() -> Iterator[tuple[str, str, str]]:
+    """Label, key phrase and passage of Creative Commons notices: short names, addresses and full names."""
+    # "cc by" alone also stands in ordinary sentences.
+    plain = ["under cc by", "under a cc by", "under the cc by", "license cc by", "licence cc by", "cc by license", "cc by licence"]
+    plain += [f"{name} by {version}" for name in ("cc", "creative commons") for version in ("1 0", "2 0", "2 5", "3 0", "4 0")]
+    for key in [*plain, "creativecommons org licenses by"]:
+        yield "cc-by", key, key if "under" in key else f"licensed under {key}"
+    for conditions in ("sa", "nc", "nd", "nc sa", "nc nd", "sa nc", "nd nc"):
+        short = conditions.split()
+        names = [f"{name} by {conditions}" for name in ("cc", "creative commons", "creativecommons org licenses")]
+        names += [" ".join(["creative commons attribution", *full]) for full in product(*(CONDITIONS[x] for x in short))]
+        for key in names:
+            yield "-".join(["cc-by", *sorted(short)]), key, f"licensed under {key}"
+
 
 def templates() -> list[Template]:
     """The base phrases and the licence passages as word sequences."""
     out = [Template(label, tuple(phrase.split()), (0, len(phrase.split())), True) for phrase, label in BASE_PHRASES]
-    for label, key, passage in TEMPLATES:
+    for label, key, passage in [*TEMPLATES, *gnu_notices(), *creative_commons_notices()]:
         words, phrase = passage.split(), key.split()
         start = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
         out.append(Template(label, tuple(words), (start, start + len(phrase))))
@@ -108,7 +152,8 @@ class PositionalIndex:
         places = np.flatnonzero(known >= 0)
         order = places[np.argsort(known[places], kind="stable")]
         ends = np.searchsorted(known[order], np.arange(len(self.ids) + 1))
-        found = []
+        found, starts = [], []
+        continued = np.zeros(len(known) + 1, bool)  # words inside a notice that yields to longer ones, but the first
         for item, ids, rarest in self.postings:
             hits = order[ends[ids[rarest]] : ends[ids[rarest] + 1]]
             doc = np.searchsorted(bounds, hits, "right") - 1
@@ -116,7 +161,15 @@ class PositionalIndex:
             inside = (at >= bounds[doc][:, None]) & (at < bounds[doc + 1][:, None])
             same = inside & (known[np.clip(at, 0, max(len(known) - 1, 0))] == ids)
             real = same[:, slice(*item.key)].all(axis=1)
-            found.append((item, doc[real], (hits - rarest + item.key[0])[real] - bounds[doc[real]], same[real].mean(axis=1)))
+            start, length = (hits - rarest + item.key[0])[real], item.key[1] - item.key[0]
+            if item.yields:
+                continued[start[:, None] + np.arange(1, length)] = True
+            starts.append(start)
+            found.append((item, doc[real], start - bounds[doc[real]], same[real].mean(axis=1)))
+        for i, (item, doc, at, share) in enumerate(found):
+            if item.yields:
+                last = ~continued[starts[i] + item.key[1] - item.key[0]]
+                found[i] = item, doc[last], at[last], share[last]
         return np.diff(bounds), found
 
 
