@@ -14,18 +14,14 @@ All of it runs on Spark's own functions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnorm.llm.corpus import stored, table
+from docnorm.llm.given_names import GIVEN_NAMES
 
-#: Frequent given names by script and gender.
-GIVEN_NAMES = {
-    ("latin", "m"): "James John Robert Michael William David Richard Thomas Charles Daniel Pierre Hans Carlos Jürgen",
-    ("latin", "f"): "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Claire Greta Lucía Sophie",
-    ("cyrillic", "m"): "Иван Алексей Дмитрий Сергей Николай Михаил Павел Андрей",
-    ("cyrillic", "f"): "Анна Елена Ольга Наталья Мария Ирина Светлана Татьяна",
-}
 #: Forms of address that come before a family name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora господин госпожа"
 #: Syllables of invented family names.
@@ -34,10 +30,36 @@ SYLLABLES = {
     "cyrillic": "ба ве го да зе ки ло ма не по ру са ти фе хо бра кле дро гор лин мер сон тар вол",
 }
 
-_GIVEN = " ".join(GIVEN_NAMES.values()).split()
-_BEFORE = "|".join([*_GIVEN, *TITLES.split()])
+
+def _any_of(words: str) -> str:
+    """A pattern for each of ``words`` that tries common beginnings once."""
+    tree: dict = {}
+    for word in words.split():
+        node = tree
+        for letter in word:
+            node = node.setdefault(letter, {})
+        node[""] = {}
+
+    def pattern(node: dict) -> str:
+        longer = "|".join(re.escape(letter) + pattern(rest) for letter, rest in node.items() if letter)
+        return f"(?:{longer}){'?' if '' in node else ''}" if longer else ""
+
+    return pattern(tree)
+
+
+_GIVEN = " ".join(GIVEN_NAMES.values())
+_BEFORE = _any_of(f"{_GIVEN} {TITLES}")
 _NAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
 
+#: Phone numbers without "+": after 00, Russian, North American, and others that begin with 0 and aren't dates.
+NATIONAL_PHONES = [
+    r"00\d{1,3}[ .-](?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}",
+    r"8[ -]?(?:\(\d{3}\) ?|\d{3}[ -])\d{3}[ -]?\d{2}[ -]?\d{2}",
+    r"(?:1[ .-]?)?(?:\([2-9]\d{2}\)[ .-]?|[2-9]\d{2}[ ./-])\d{3}[ .-]\d{4}",
+    r"(?!\d{2}[./-]\d{1,2}[./-](?:\d{4}|\d{2}(?![./-]?\d))(?!\d))(?=(?:[ ()./-]{0,2}\d){9,14}(?!\d))"
+    r"(?:\(0\d{1,4}\)[ ./-]?|0\d{1,4}[ ./-])\d{2,8}(?:[ ./-]\d{2,4}){0,4}",
+]
+
 #: Kinds and their patterns. The first that matches a place wins. Each begins with what
 #: rules out most places at once, so that long texts are read fast.
 PATTERNS = {
@@ -46,7 +68,8 @@ PATTERNS = {
     "ip": r"(?=\d)(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?=\d)(?<![\p{L}\p{N}])(?:\d{16}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
     "token": r"(?=[0-9a-fA-F])(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
-    "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{'|'.join(_GIVEN)})(?=\s{_NAME})",
+    "national phone": r"(?=[(\d])(?<![\p{L}\p{N}])(?<!\d[.,:/-])(?:" + "|".join(NATIONAL_PHONES) + r")(?!\d)",
+    "given": rf"(?=\p{{Lu}})(?<!\p{{L}}){_any_of(_GIVEN)}(?=\s{_NAME})",
     "family": rf"(?=\p{{Lu}})(?<=\s)(?<=(?<!\p{{L}})(?:{_BEFORE})\.?\s){_NAME}(?!\p{{L}})",
 }
 ANY = "|".join(PATTERNS.values())
@@ -58,22 +81,31 @@ _HINT = rf"[@0-9]|(?=[\p{{Lu}}г])(?<!\p{{L}})(?:{_BEFORE})\.?\s\p{{Lu}}"
 DRAWS = 8
 
 
+def _words(text: str) -> Column:
+    return F.split(F.lit(text), " ")
+
+
 def _kind(mention: Column) -> Column:
     """The kind of a mention, told by its form."""
     return (
         F.when(mention.contains("@"), "email")
-        .when(mention.startswith("+"), "phone")
         .when(mention.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "ip")
-        .when(mention.rlike(r"^[\d -]{16,19}$"), "card")
+        .when(mention.rlike(r"^(\d{16}|\d{4}([ -]\d{4}){3})$"), "card")
         .when(mention.rlike(r"^[0-9a-fA-F]{32,}$"), "token")
-        .when(mention.isin(_GIVEN), "given")
+        .when(mention.rlike(r"^[+(\d]"), "phone")
+        .when(F.array_contains(_words(_GIVEN), mention), "given")
         .otherwise("family")
     )
 
 
 def _identity(kind: Column, mention: Column) -> Column:
     """What all spellings of one value share."""
-    return F.when(kind.isin("email", "token"), F.lower(mention)).when(kind.isin("phone", "card"), F.regexp_replace(mention, r"\D", "")).otherwise(mention)
+    digits = F.regexp_replace(mention, r"\D", "")
+    abroad = F.regexp_replace(F.regexp_replace(F.regexp_replace(digits, "^00", ""), r"^8(?=\d{10}$)", "7"), r"^(?=[2-9]\d{9}$)", "1")
+    return (
+        F.when(kind.isin("email", "token"), F.lower(mention)).when((kind == "phone") & ~mention.startswith("+"), abroad)
+        .when(kind.isin("phone", "card"), digits).otherwise(mention)
+    )
 
 
 def _pick(choices: list[str], number: Column) -> Column:
@@ -102,9 +134,9 @@ def _surrogate(kind: Column, value: Column, key: str, turn: int) -> Column:
 
     given = value
     for names in GIVEN_NAMES.values():  # a shift by key keeps the names of a list apart
-        names = names.split()
-        shift = F.pmod(F.xxhash64(F.lit(key)), F.lit(len(names) - 1)) + 1
-        given = F.when(value.isin(names), _pick(names, F.array_position(F.array(*map(F.lit, names)), value) - 1 + shift)).otherwise(given)
+        n, place = len(names.split()), F.array_position(_words(names), value)
+        shift = F.pmod(F.xxhash64(F.lit(key)), F.lit(n - 1)) + 1
+        given = F.when(place > 0, F.element_at(_words(names), (F.pmod(place - 1 + shift, F.lit(n)) + 1).cast("int"))).otherwise(given)
 
     def family(script: str) -> Column:
         return F.initcap(F.concat(*(_pick(SYLLABLES[script].split(), draw(F.lit(i))) for i in range(3 + turn))))
@@ -118,9 +150,11 @@ def _surrogate(kind: Column, value: Column, key: str, turn: int) -> Column:
 
 def _written(kind: Column, mention: Column, surrogate: Column) -> Column:
     """``surrogate`` in the way the mention is written."""
-    digits_to = lambda i: F.length(F.regexp_replace(F.substring(mention, F.lit(1), i + 1), r"\D", ""))
+    digits = lambda text: F.length(F.regexp_replace(text, r"\D", ""))
+    # Numbers are aligned at their end, as the country may be missing. The first digit, and a 00 or 8 before, stay.
+    place = lambda i: digits(F.substring(mention, F.lit(1), i + 1)) + F.length(surrogate) - digits(mention)
     poured = F.array_join(
-        F.transform(F.split(mention, "(?!^)"), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(surrogate, digits_to(i), F.lit(1))).otherwise(c)), ""
+        F.transform(F.split(mention, "(?!^)"), lambda c, i: F.when(c.rlike("[0-9]") & (place(i) > 1), F.substring(surrogate, place(i), F.lit(1))).otherwise(c)), ""
     )
     shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
     return F.when(kind.isin("phone", "card"), poured).when(shouted, F.upper(surrogate)).otherwise(surrogate)
