@@ -5,7 +5,7 @@ are found by pattern.  Each gets a surrogate derived from a secret key: names ke
 gender and script, numbers their punctuation, addresses their ending.  One person or number
 has one surrogate throughout the corpus, however its mentions are written, and the given
 and family names of a person are replaced one by one, so "Mr Smith" still belongs to "John
-Smith".
+Smith".  A name found once in a text is replaced wherever it stands there, also alone.
 
 Surrogates are checked against each other and against everything that was found.  Where two
 would collide, or one is somebody's real value, the next draw is taken, until all differ.
@@ -24,6 +24,12 @@ from docnorm.llm.given_names import GIVEN_NAMES
 
 #: Forms of address that come before a family name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora господин госпожа"
+#: Words that don't count as later mentions of a name, even if they follow a given name or title somewhere.
+ORDINARY = (
+    "The This That These Those He She It We They You His Her Our Your Their My And But Or For In On At From To Of With By As Is Was Are Has Had "
+    "When Where What Who How Why If Not No Yes Please Thank Thanks Dear Phone Tel Email Mail Fax Date Subject Address "
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday University College School Hospital Institute Company"
+)
 #: Syllables of invented family names.
 SYLLABLES = {
     "latin": "ba de fi go ha ke li mo na pe ri so ta ve wi bra cle dro fen gar hol lin mer ton",
@@ -49,7 +55,9 @@ def _any_of(words: str) -> str:
 
 _GIVEN = " ".join(GIVEN_NAMES.values())
 _BEFORE = _any_of(f"{_GIVEN} {TITLES}")
-_NAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
+#: One capitalised word, without a possessive 's. The parts of a double name are words of their own.
+_NAME = r"\p{Lu}(?:\p{L}|['’](?!s(?!\p{L})))*\p{Ll}(?!\p{L})"
+_INITIALS = r"(?:\s\p{Lu}\.){0,2}"
 
 #: Phone numbers without "+": after 00, Russian, North American, and others that begin with 0 and aren't dates.
 NATIONAL_PHONES = [
@@ -69,12 +77,19 @@ PATTERNS = {
     "card": r"(?=\d)(?<![\p{L}\p{N}])(?:\d{16}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
     "token": r"(?=[0-9a-fA-F])(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "national phone": r"(?=[(\d])(?<![\p{L}\p{N}])(?<!\d[.,:/-])(?:" + "|".join(NATIONAL_PHONES) + r")(?!\d)",
-    "given": rf"(?=\p{{Lu}})(?<!\p{{L}}){_any_of(_GIVEN)}(?=\s{_NAME})",
-    "family": rf"(?=\p{{Lu}})(?<=\s)(?<=(?<!\p{{L}})(?:{_BEFORE})\.?\s){_NAME}(?!\p{{L}})",
 }
-ANY = "|".join(PATTERNS.values())
+_GIVEN_NAME = rf"(?=\p{{Lu}})(?<!\p{{L}}){_any_of(_GIVEN)}(?=(?:-{_NAME})?{_INITIALS}\s{_NAME})"
+_FAMILY_NAME = (
+    rf"(?=\p{{Lu}})(?<=[\s-])(?<=(?<!\p{{L}}){_BEFORE}\.?{_INITIALS}\s(?:\p{{Lu}}[\p{{L}}'’]{{1,24}}-)?)"
+    rf"(?!{_any_of(TITLES)}(?!\p{{L}})){_NAME}"
+)
+#: Names that a title or given name gives away.
+NAMES = f"{_GIVEN_NAME}|{_FAMILY_NAME}"
+#: Everything but names, and the same with all words that may be later mentions of a name.
+NUMBERS = "|".join(PATTERNS.values())
+NUMBERS_AND_WORDS = rf"{NUMBERS}|{_FAMILY_NAME}|(?=\p{{Lu}})(?<!\p{{L}})(?!{_any_of(ORDINARY)}(?!\p{{L}})){_NAME}"
 #: A quick test that every text with a match passes.
-_HINT = rf"[@0-9]|(?=[\p{{Lu}}г])(?<!\p{{L}})(?:{_BEFORE})\.?\s\p{{Lu}}"
+_HINT = rf"[@0-9]|(?=[\p{{Lu}}г])(?<!\p{{L}}){_BEFORE}\.?[\s-]\p{{Lu}}"
 
 
 #: How often a value without a free surrogate draws again before it changes places with others.
@@ -199,10 +214,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     concerned = F.coalesce(F.col("text").rlike(_HINT), F.lit(False))
-    found = texts.where(concerned).withColumn("mentions", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    found = stored(found.select("doc_id", F.split("text", ANY, -1).alias("between"), "mentions"), "found")
-
-    each = found.select("doc_id", F.explode(F.array_distinct("mentions")).alias("mention"))
+    found = texts.where(concerned).withColumn("names", F.array_distinct(F.regexp_extract_all("text", F.lit(NAMES), F.lit(0))))
+    named = F.size("names") > 0
+    extracted = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    found = stored(found.select(
+        "doc_id", "names", F.when(named, F.split("text", NUMBERS_AND_WORDS, -1)).otherwise(F.split("text", NUMBERS, -1)).alias("between"),
+        F.when(named, extracted(NUMBERS_AND_WORDS)).otherwise(extracted(NUMBERS)).alias("mentions"),
+    ), "found")
+    personal = lambda m: ~m.rlike(f"^{_NAME}$") | F.array_contains("names", m)
+
+    each = found.select("doc_id", F.explode(F.array_distinct(F.filter("mentions", personal))).alias("mention"))
     kind = _kind(F.col("mention"))
     mentions = stored(each.select("mention").distinct().select("mention", kind.alias("kind"), _identity(kind, F.col("mention")).alias("value")), "mentions")
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key)
@@ -211,8 +232,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
     by_doc = each.distinct().join(written, "mention").groupBy(F.col("doc_id").alias("id")).agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("new"))
     replaced = found.join(by_doc, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
-        "doc_id", F.size("mentions").cast("long").alias("n_replaced"),
-        F.array_join(F.zip_with("between", F.transform("mentions", lambda m: F.col("new")[m]), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "").alias("text"),
+        "doc_id", F.size(F.filter("mentions", personal)).cast("long").alias("n_replaced"),
+        F.array_join(F.zip_with("between", F.transform("mentions", lambda m: F.when(personal(m), F.col("new")[m]).otherwise(m)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "").alias("text"),
     )
     return texts.where(~concerned).select("doc_id", F.lit(0).cast("long").alias("n_replaced"), "text").union(replaced)
 
