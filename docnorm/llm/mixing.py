@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docnorm.llm.corpus import stored, table, word_count
+from docnorm.llm.corpus import stored, table, text_hash, word_count
 
 #: Documents that meet in one group of the reduction tree, on average.
 GROUP = 32
@@ -55,7 +55,7 @@ def _meet(a: Column, b: Column, seed: int) -> Column:
     """``settled`` (now wholly in or out) and ``open`` after words move between documents a and b."""
     room = lambda x: (1 - x["part"]) * x["size"]
     held = lambda x: x["part"] * x["size"]
-    doc = lambda x, part: F.struct(x["doc_id"].alias("doc_id"), x["size"].alias("size"), x["draw"].alias("draw"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), part)).alias("part"))
+    doc = lambda x, part: F.struct(x["doc_id"].alias("doc_id"), x["size"].alias("size"), x["draw"].alias("draw"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), part)).alias("part"), x["text_hash"].alias("text_hash"))
     result = lambda settled, open_: F.struct(settled.alias("settled"), open_.alias("open"))
     zero, one = F.lit(0.0), F.lit(1.0)
 
@@ -87,7 +87,7 @@ def _evened(done: Column, last: Column) -> Column:
     ``last`` goes to the nearer side.  From the longest on, the others change sides if that
     brings the words taken nearer to the target.
     """
-    doc = lambda x, part: F.struct(x["doc_id"].alias("doc_id"), x["size"].alias("size"), x["draw"].alias("draw"), part.alias("part"))
+    doc = lambda x, part: F.struct(x["doc_id"].alias("doc_id"), x["size"].alias("size"), x["draw"].alias("draw"), part.alias("part"), x["text_hash"].alias("text_hash"))
     longest_first = F.sort_array(F.transform(done, lambda x: F.struct((-x["size"]).alias("shorter"), x.alias("doc"))))
     start = F.struct(F.array(doc(last, F.round(last["part"]))).alias("docs"), ((last["part"] - F.round(last["part"])) * last["size"]).alias("missing"))
 
@@ -102,13 +102,13 @@ def _evened(done: Column, last: Column) -> Column:
 def mixing_plan(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3.0, seed: int = 17) -> DataFrame:
     """How often the mix takes each row of ``docs`` (``doc_id``, ``source``, ``text``).
 
-    Returns ``doc_id, source, size, source_size, target, copies``.  ``size`` counts words
+    Returns ``doc_id, source, text_hash, size, source_size, target, copies``.  ``size`` counts words
     between ASCII white space; a null text has none, and a document without words is never
     taken.  Rows without ``source`` form a source of their own.  Repeated rows are decided
     one by one.  The result depends only on the rows and ``seed``, other columns are
     ignored, and an empty table gives no rows.
     """
-    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size")), "sizes")
+    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), text_hash(), word_count().alias("size")), "sizes")
     targets = stored(source_targets(sized, weights, most), "targets")
     rate = F.col("target") / F.col("source_size")
     rows = (
@@ -116,15 +116,17 @@ def mixing_plan(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3
         .withColumn("whole", F.when(F.col("size") > 0, F.floor(rate)).otherwise(0).cast("int"))
         .withColumn("part", F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(0.0))
     )
+    # Equal rows are numbered, so that they draw different groups.
+    rows = rows.withColumn("nth", F.row_number().over(Window.partitionBy("doc_id", "source", "text_hash").orderBy("size")))
     about = ["source", "source_size", "target", "whole"]
-    result = ["doc_id", "source", "size", "source_size", "target"]
+    result = ["doc_id", "source", "text_hash", "size", "source_size", "target"]
     plan = rows.where("part = 0").select(*result, F.col("whole").alias("copies"))
 
-    draw = F.xxhash64(F.lit(seed), "doc_id", "size")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "size", "text_hash", "nth")
     left = targets.agg(F.ceil(F.max("n") / GROUP)).first()[0] or 0
     level = rows.where("part > 0").withColumn("groups", F.ceil(F.col("n") / GROUP))
     level = level.withColumn("group", F.floor(_uniform(draw) * F.col("groups")).cast("long"))
-    level = level.select(*about, "groups", "group", F.struct("doc_id", "size", draw.alias("draw"), "part").alias("doc"))
+    level = level.select(*about, "groups", "group", F.struct("doc_id", "size", draw.alias("draw"), "part", "text_hash").alias("doc"))
     level = level.withColumn("met", F.slice(F.array("doc"), 1, 0))
     while True:
         met = level.groupBy(*about, "groups", "group").agg(F.sort_array(F.collect_list("doc")).alias("docs"), F.flatten(F.collect_list("met")).alias("met"))
@@ -133,7 +135,7 @@ def mixing_plan(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3
         # A source with few groups left takes its settled documents, at most GROUP * GROUP or so, to the last level.
         few = F.col("groups") <= GROUP
         settled = met.where(~few).select(*about, F.explode("done").alias("doc")) if left > 1 else met.select(*about, F.explode(_evened(F.col("done"), F.col("open"))).alias("doc"))
-        plan = plan.union(settled.select("doc.doc_id", "source", "doc.size", "source_size", "target", (F.col("whole") + F.col("doc.part").cast("int"))))
+        plan = plan.union(settled.select("doc.doc_id", "source", "doc.text_hash", "doc.size", "source_size", "target", (F.col("whole") + F.col("doc.part").cast("int"))))
         if left <= 1:
             return plan
         level, left = met.select(
@@ -143,13 +145,21 @@ def mixing_plan(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3
 
 
 def mixed_documents(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3.0) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as planned.
-
-    Rows that share a ``doc_id`` are each taken as often as the most frequent of them.
-    """
-    copies = mixing_plan(docs, weights, most).where("copies > 0").groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """The rows of ``docs`` that the mix takes, each as often as planned."""
+    row = ["_doc_id", "_source", "_text_hash"]
+    plan = mixing_plan(docs, weights, most).groupBy("doc_id", "source", "text_hash").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
+    plan = stored(plan.where("copies > 0").toDF(*row, "_copies", "_n"), "copies")
+
+    def planned(rows: DataFrame) -> DataFrame:
+        same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & F.col("source").cast("string").eqNullSafe(F.col("_source"))
+        return docs.join(rows, same & (text_hash() == F.col("_text_hash")))
+
+    taken, equal = planned(plan.where("_n = 1")), plan.where("_n > 1")
+    if not equal.isEmpty():  # equal rows share their copies out: none gets two more than another
+        nth = F.row_number().over(Window.partitionBy(*row).orderBy(F.lit(0)))
+        share = F.floor(F.col("_copies") / F.col("_n")) + (F.col("_nth") <= F.col("_copies") % F.col("_n")).cast("long")
+        taken = taken.union(planned(equal).withColumn("_nth", nth).withColumn("_copies", share).where("_copies > 0").drop("_nth"))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
