@@ -18,8 +18,9 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,7 +106,7 @@ def document_time(collection: Collection) -> Column:
 
 
 def text_prefilter(collection: Collection, start, end) -> Column:
-    """A pushed-down, conservative bound on the raw time text: two days either side.
+    """A bound on the raw time column that reaches the scan: for text, two days either side.
 
     Valid instants begin with their local ``yyyy-MM-dd``, which differs from the UTC
     date by less than a day, so this string range keeps every row of the exact
@@ -113,7 +114,7 @@ def text_prefilter(collection: Collection, start, end) -> Column:
     """
     c = F.col(collection.time_column)
     if not collection.time_is_text:
-        return F.lit(True)
+        return in_range(c.cast("timestamp"), as_utc(start), as_utc(end), closed="both")
     lo = (as_utc(start) - timedelta(days=2)).strftime("%Y-%m-%d")
     hi = (as_utc(end) + timedelta(days=2)).strftime("%Y-%m-%d")
     return (c >= F.lit(lo)) & (c < F.lit(hi))
@@ -140,6 +141,8 @@ class BackfillResult:
 class ProgressLog:
     """Completed (table, window) pairs of a destination, as JSON lines that its sink keeps."""
 
+    _writing = Lock()  # loads that run side by side share a log
+
     def __init__(self, sink: FolderSink | JdbcSink):
         self.sink = sink
 
@@ -148,7 +151,8 @@ class ProgressLog:
         return {(t, w) for line in lines for t in line["tables"] for w in line["windows"]}
 
     def record(self, tables: list[str], windows: list[int]) -> None:
-        self.sink.log(json.dumps({"tables": sorted(tables), "windows": sorted(windows)}))
+        with self._writing:
+            self.sink.log(json.dumps({"tables": sorted(tables), "windows": sorted(windows)}))
 
 
 def windowed_documents(docs: DataFrame, collection: Collection, start, end, step_days: float) -> DataFrame:
@@ -177,16 +181,56 @@ def windowed_tables(
     return tables_of(windowed, collection, rules), windowed
 
 
-def window_grid(spark: SparkSession, start, end, step_days: float, names: list[str]) -> DataFrame:
-    """Every (window, table) pair, generated arithmetically (no join)."""
-    n = window_count(start, end, step_days)
-    k = len(names)
-    w = time_windows(spark, start, end, step_days)
-    grid = spark.range(n * k).select(
-        (F.col("id") / k).cast("int").alias("window_index"),
-        F.element_at(F.array(*[F.lit(x) for x in names]), (F.col("id") % k).cast("int") + 1).alias("table_name"),
-    )
-    return grid.join(w, "window_index").select("window_index", "window_start", "window_end", "table_name")
+def load_windows(
+    sink: FolderSink | JdbcSink,
+    collection: Collection,
+    rules: dict,
+    documents_of: Callable[[list[int]], DataFrame],
+    windows: list[int],
+    windows_per_job: int | None = None,
+    listener: Callable[[str, list[int]], None] | None = None,
+    cache_group: bool = False,
+) -> None:
+    """Write the tables of ``windows`` (their ``window_start_epoch``), skipping what the sink's log has as complete.
+
+    ``documents_of`` gives the windowed documents of some windows.
+    """
+    log = ProgressLog(sink)
+    done = log.done()
+    names, levels = collection.mapping.table_names(), collection.mapping.table_levels()
+    group = windows_per_job or len(windows) or 1
+    for g in range(0, len(windows), group):
+        some = windows[g : g + group]
+        if all((name, w) in done for name in names for w in some):
+            continue
+        group_docs = documents_of(some)
+        if cache_group:
+            group_docs = group_docs.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            group_tables = tables_of(group_docs, collection, rules)
+            for level in levels:
+                todo = {name: [w for w in some if (name, w) not in done] for name in level}
+                todo = {name: ws for name, ws in todo.items() if ws}
+                if not todo:
+                    continue
+                jobs = [
+                    (name, partial(sink.replace_partitions, name, group_tables[name].where(F.col(WINDOW_KEY).isin(ws)), ws))
+                    for name, ws in todo.items()
+                ]
+                write_concurrently(jobs)
+                for ws in {tuple(v) for v in todo.values()}:
+                    log.record([name for name, v in todo.items() if tuple(v) == ws], list(ws))
+                if listener is not None:
+                    for name, ws in todo.items():
+                        listener(name, ws)
+        finally:
+            if cache_group:
+                group_docs.unpersist()
+
+
+def keyed_windows(spark: SparkSession, start, end, step_days: float) -> DataFrame:
+    """The windows of a period with the ``window_start_epoch`` that their rows carry."""
+    return time_windows(spark, start, end, step_days).withColumn(WINDOW_KEY, F.unix_seconds("window_start"))
 
 
 def backfill(
@@ -221,43 +265,20 @@ def backfill(
     ``totals`` names a numeric column for some tables; the reconciliation adds it up.
     """
     sink = FolderSink(spark, destination, partition_by=WINDOW_KEY) if isinstance(destination, str) else destination
-    log = ProgressLog(sink)
-    tables, windowed = windowed_tables(docs, collection, rules, start, end, step_days)
-    step_s = round(step_days * 86400)
-    lo_s = int(as_utc(start).timestamp())
-    n = window_count(start, end, step_days)
-    all_windows = [lo_s + i * step_s for i in range(n)]
-    group = windows_per_job or n or 1
-    done = log.done()
-    levels = collection.mapping.table_levels()
-    for g in range(0, n, group):
-        windows = all_windows[g : g + group]
-        if all((name, w) in done for name in tables for w in windows):
-            continue
-        group_docs = windowed.where(F.col(WINDOW_KEY).isin(windows))
-        if cache_group:
-            group_docs = group_docs.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            group_tables = tables_of(group_docs, collection, rules)
-            for level in levels:
-                todo = {name: [w for w in windows if (name, w) not in done] for name in level}
-                todo = {name: ws for name, ws in todo.items() if ws}
-                if not todo:
-                    continue
-                jobs = [
-                    (name, partial(sink.replace_partitions, name, group_tables[name].where(F.col(WINDOW_KEY).isin(ws)), ws))
-                    for name, ws in todo.items()
-                ]
-                write_concurrently(jobs)
-                for ws in {tuple(v) for v in todo.values()}:
-                    log.record([name for name, v in todo.items() if tuple(v) == ws], list(ws))
-                if listener is not None:
-                    for name, ws in todo.items():
-                        listener(name, ws)
-        finally:
-            if cache_group:
-                group_docs.unpersist()
-    return _backfill_result(spark, sink, windowed, collection, start, end, step_days, list(tables), totals or {})
+    validate(collection.mapping, docs.schema)
+    windowed = windowed_documents(docs, collection, start, end, step_days)
+    tables_of(windowed, collection, rules)
+    step_s, lo_s = round(step_days * 86400), int(as_utc(start).timestamp())
+
+    def documents_of(windows: list[int]) -> DataFrame:
+        """The windows' documents; the scan gets their own bounds, not only the period's."""
+        first, last = (datetime.fromtimestamp(w, timezone.utc) for w in (windows[0], windows[-1] + step_s))
+        near = docs.where(text_prefilter(collection, first, last))
+        return windowed_documents(near, collection, start, end, step_days).where(F.col(WINDOW_KEY).isin(windows))
+
+    windows = [lo_s + i * step_s for i in range(window_count(start, end, step_days))]
+    load_windows(sink, collection, rules, documents_of, windows, windows_per_job, listener, cache_group)
+    return backfill_result(sink, windowed, collection, keyed_windows(spark, start, end, step_days), totals or {})
 
 
 def _loaded_per_window(spark: SparkSession, sink: FolderSink | JdbcSink, names: list[str], totals: dict[str, str]) -> DataFrame:
@@ -267,8 +288,12 @@ def _loaded_per_window(spark: SparkSession, sink: FolderSink | JdbcSink, names:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _backfill_result(spark, sink, windowed, collection, start, end, step_days, names, totals) -> BackfillResult:
-    grid = window_grid(spark, start, end, step_days, names).withColumn(WINDOW_KEY, F.unix_seconds("window_start"))
+def backfill_result(
+    sink: FolderSink | JdbcSink, windowed: DataFrame, collection: Collection, windows: DataFrame, totals: dict[str, str]
+) -> BackfillResult:
+    """What ``sink`` holds of ``windows`` (``window_start, window_end, window_start_epoch``) against their documents."""
+    spark, names = windowed.sparkSession, collection.mapping.table_names()
+    grid = windows.select("window_start", "window_end", WINDOW_KEY, F.explode(F.array(*map(F.lit, names))).alias("table_name"))
     loaded = _loaded_per_window(spark, sink, names, totals)
     written = grid.join(loaded, [WINDOW_KEY, "table_name"], "left").select(
         "window_start", "window_end", "table_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_written")
@@ -283,25 +308,15 @@ def _backfill_result(spark, sink, windowed, collection, start, end, step_days, n
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
         summed.cast("double").alias("total"),
     ).withColumn("matches", F.col("expected_rows") == F.col("loaded_rows"))
-    summary = run_summary_of(spark, windowed, collection, start, end, step_days, len(names))
-    return BackfillResult(written, reconciliation, summary)
+    return BackfillResult(written, reconciliation, run_summary_of(windowed, collection, windows))
 
 
-def run_summary_of(
-    spark,
-    windowed: DataFrame,
-    collection: Collection,
-    start,
-    end,
-    step_days: float,
-    table_count: int,
-) -> DataFrame:
+def run_summary_of(windowed: DataFrame, collection: Collection, windows: DataFrame) -> DataFrame:
     """Per window: tables written and documents read (empty windows included)."""
-    w = time_windows(spark, start, end, step_days).withColumn(WINDOW_KEY, F.unix_seconds("window_start"))
     docs = windowed.groupBy(WINDOW_KEY).agg(F.count("*").alias("document_count"))
-    return w.join(docs, WINDOW_KEY, "left").select(
+    return windows.join(docs, WINDOW_KEY, "left").select(
         F.lit(collection.name).alias("collection"), "window_start", "window_end",
-        F.lit(table_count).cast("int").alias("table_count"),
+        F.lit(len(collection.mapping.table_names())).cast("int").alias("table_count"),
         F.coalesce("document_count", F.lit(0)).cast("bigint").alias("document_count"),
     )
 
@@ -570,8 +585,7 @@ def run_summary(spark: SparkSession, root: str, step_days: float = 7) -> DataFra
     """Summary of a 7-day windowed migration of denials: tables and documents per window."""
     collection = M.DENIALS
     windowed = windowed_documents(catalog.denials(spark, root), collection, SUMMARY_START, SUMMARY_END, step_days)
-    table_count = len(collection.mapping.table_names())
-    return run_summary_of(spark, windowed, collection, SUMMARY_START, SUMMARY_END, step_days, table_count)
+    return run_summary_of(windowed, collection, keyed_windows(spark, SUMMARY_START, SUMMARY_END, step_days))
 
 
 def passage_window_counts(spark: SparkSession, root: str, step_days: float = 7) -> DataFrame:

@@ -149,13 +149,11 @@ class LatestTable:
         ).select("id", "k.codigo_paso", "k.ts", "k.valor", "k.categoria_cobrada", "versions", "rows_seen")
 
 
-def source_version(docs: DataFrame) -> str:
-    """A name for the files behind ``docs``: it changes when one is added, removed or written again."""
-    parts = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
-    files = docs.select(*parts).distinct().select(F.sha2(F.concat_ws("|", "file_path", "file_size", "file_modification_time"), 256).alias("h"))
-    # The sum does not depend on the order of the files.
-    row = files.agg(F.count("*"), F.sum(F.conv(F.substring("h", 1, 15), 16, 10).cast("decimal(38,0)"))).first()
-    return f"{row[0]}-{row[1]}"
+def batch_name(docs: DataFrame) -> str:
+    """A name for the rows that :class:`LatestTable` keeps of ``docs``, whatever their order and the files they come from."""
+    row = F.to_json(F.struct("id", "_ts", "codigoPaso", "valor", "categoriaCobrada"))
+    hashed = docs.select(*(F.xxhash64(F.lit(seed), row).cast("decimal(38,0)").alias(name) for seed, name in enumerate("ab")))
+    return "-".join(str(v) for v in hashed.agg(F.count("*"), F.sum("a"), F.sum("b")).first())
 
 
 def latest_report(table: DataFrame) -> DataFrame:
@@ -169,7 +167,7 @@ def upsert_passages_latest(spark: SparkSession, root: str, target: str | None =
     """Merge the passage export into a latest-version table and return it."""
     table = LatestTable(spark, target or work_folder(spark, "latest-passages"))
     docs = catalog.passages(spark, root)
-    table.merge(docs, batch_id=source_version(docs))
+    table.merge(docs, batch_id=batch_name(docs))
     return latest_report(table.read())
 
 

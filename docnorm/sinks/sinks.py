@@ -18,6 +18,7 @@ text lines beside the tables, which is how a windowed load resumes after an inte
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
@@ -26,11 +27,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from docnorm.session import checkpoint_root
 from docnorm.sources.documents import read_existing
 
 
 class SinkError(ValueError):
-    """A table cannot be written to a relational destination."""
+    """A table cannot be written to a relational destination, or didn't arrive as written."""
 
 
 def check_flat(name: str, df: DataFrame) -> None:
@@ -119,6 +121,12 @@ class FolderSink:
         summed = F.sum(total) if total else F.lit(None).cast("double")
         return self.read(table).groupBy(self.partition_by).agg(F.count("*").alias("rows"), summed.alias("total"))
 
+    def report(self, name: str, df: DataFrame) -> DataFrame:
+        """Keep a run's report ``name`` beside the tables and return it as stored; earlier ones stay."""
+        path = f"{self.root}/_runs/{uuid.uuid4().hex}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def log(self, line: str) -> None:
         self.spark.createDataFrame([(line,)], "value STRING").coalesce(1).write.mode("append").text(f"{self.root}/_progress")
 
@@ -243,17 +251,18 @@ class JdbcSink:
 
         A load that was interrupted is simply run again.  A task repeated after its executor
         was lost may have appended its rows twice: the database then holds more rows than
-        were written, and they are loaded again, up to ``attempts`` times in all.  Compare
-        counts afterwards to find a database that still holds other rows, for example because
-        a trigger drops some.
+        were written, and they are loaded again, up to ``attempts`` times in all.  If it still
+        holds another number of rows, for example because a trigger drops some, the load
+        fails with :class:`SinkError`.
         """
         for _ in range(attempts):
             self.delete(table, condition)
             written = Observation()
             self.write(table, df.observe(written, F.count(F.lit(1)).alias("rows")))
             held = self._query(f"SELECT COUNT(*) AS N FROM {self.qualified(table)} WHERE {condition}").first()[0]
-            if held == written.get.get("rows", 0):
+            if held == (rows := written.get.get("rows", 0)):
                 return
+        raise SinkError(f"table {table} holds {held} rows where {rows} were written, after {attempts} attempts ({condition})")
 
     def per_partition(self, table: str, total: str | None = None) -> DataFrame:
         """The partition column, ``rows`` and the sum ``total`` of column ``total`` (null without one), added up by the database."""
@@ -266,6 +275,13 @@ class JdbcSink:
             (F.col("S") if total else F.lit(None).cast("double")).alias("total"),
         )
 
+    def report(self, name: str, df: DataFrame) -> DataFrame:
+        """Keep a run's report as table ``name``, in place of an earlier one, and return it."""
+        checkpoint_root(self.spark)
+        df = df.checkpoint()  # the source and the database are read once
+        self.overwrite(name, df)
+        return df
+
     def log(self, line: str) -> None:
         self.write(self.LOG, self.spark.createDataFrame([(line,)], "value STRING").coalesce(1))
 

@@ -70,12 +70,14 @@ def test_validation_writes_every_document_once(spark, scratch):
     assert [(r.id, r.valor, r.rules) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [("bad", -1, ["bad_amount"])] * 2
 
 
-def test_merging_follows_the_files_not_their_names(spark, scratch):
+def test_merging_follows_the_rows_not_their_files(spark, scratch):
     target = f"{scratch}/table"
     merge = lambda folder: {r.id: r.rows_seen for r in passage_quality.upsert_passages_latest(spark, folder, target).collect()}
     folder = passages(spark, scratch, [{"id": "a"}])
     assert merge(folder) == {"a": 1}
     assert merge(f"{folder}/") == {"a": 1}
+    spark.read.parquet(f"{folder}/passages.parquet").write.parquet(f"{scratch}/copied/passages.parquet")
+    assert merge(f"{scratch}/copied") == {"a": 1}
     assert merge(passages(spark, scratch, [{"id": "a", "_ts": 2}, {"id": "b"}])) == {"a": 2, "b": 1}
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import re
 import uuid
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +53,52 @@ def test_surrogate_keys(spark, folder):
     assert all(r.key == python_stable_uuid("Pasos", r.id) for r in rows)
 
 
+def fixed_time(text):
+    """The pattern's date-times read with the standard library."""
+    if text is None or not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,3}", text, re.ASCII):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%f")
+    except ValueError:
+        return None
+
+
+def number(value):
+    return None if value is None else float(value)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_conformed_times_and_amounts(spark, scale):
+    f = data_dir(scale)
+    passages, adjustments = Counter(), Counter()
+    for p in catalog.passages(spark, f).select("codigoPaso", "fechaHora", "fechaRecaudo", "fechaActualizacionUsuario", "_ts", "valor", "ajustes").toLocalIterator():
+        written = dt.datetime.fromtimestamp(p["_ts"], dt.timezone.utc).replace(tzinfo=None)
+        passages[p.codigoPaso, fixed_time(p.fechaHora), fixed_time(p.fechaRecaudo), fixed_time(p.fechaActualizacionUsuario), written, number(p.valor)] += 1
+        for a in p.ajustes or []:
+            a = a or {k: None for k in ("codigoAjuste", "fechaHora", "fechaRecaudo", "valorAjuste", "valor")}
+            adjustments[p.codigoPaso, a["codigoAjuste"], fixed_time(a["fechaHora"]), fixed_time(a["fechaRecaudo"]), number(a["valorAjuste"]), number(a["valor"])] += 1
+    got = normalization.conformed_passages(spark, f).select("CodigoPaso", "FechaHora", "FechaRecaudo", "FechaActualizacionUsuario", "FechaCreacion", "Valor")
+    assert Counter(map(tuple, got.collect())) == passages and any(k[1] is None for k in passages)
+    got = normalization.conformed_adjustments(spark, f).select("CodigoPaso", "CodigoAjuste", "FechaHora", "FechaRecaudo", "ValorAjuste", "Valor")
+    assert Counter(map(tuple, got.collect())) == adjustments and any(k[4] for k in adjustments)
+
+
+def test_audit_latency_quantiles_are_near_the_exact_ones(spark, folder):
+    current, times = {}, defaultdict(list)
+    for r in catalog.passages(spark, folder).select("id", "_ts", "auditoria").toLocalIterator():
+        current[r.id] = max(current.get(r.id, (-1, None)), (r["_ts"], r.auditoria), key=lambda x: x[0])
+    for _, a in current.values():
+        if a and a.tiempoInicio and a.tiempoFin and a.tiempoFin >= a.tiempoInicio:
+            times[a.respondedor].append((a.tiempoFin - a.tiempoInicio) / dt.timedelta(milliseconds=1))
+    rows = passage_reports.audit_latency_quantiles(spark, folder).collect()
+    assert {r.respondedor: r.n for r in rows} == {k: len(v) for k, v in times.items()}
+    for r in rows:
+        own = sorted(times[r.respondedor])
+        for q, value in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            rank = math.ceil(q * r.n)
+            assert value in own and bisect_left(own, value) + 1 - 0.01 * r.n <= rank <= bisect_right(own, value) + 0.01 * r.n
+
+
 def test_conformed_passages_values(spark, folder):
     out = normalization.conformed_passages(spark, folder)
     assert len(out.columns) == 26 and "_ts" not in out.columns
