@@ -66,7 +66,7 @@ def one_of_each_group(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return without_rows(docs, gone).union(_same_rows(docs, tied, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most`` bytes of text (or one row), to bound a worker's memory."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -76,6 +76,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text", most:
             end = max(start + 1, int(np.searchsorted(size, before + most, "right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()  # the worker waits for its next task without it
 
 
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

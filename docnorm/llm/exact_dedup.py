@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from array import array
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,23 +114,20 @@ ENTRY = "digest binary, documents bigint, shorter bigint, keep_id bigint"
 STATE = f"shard int, {ENTRY}, slots binary"
 
 
-def _update(key: tuple, changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    filters = state[state.digest.isna()]
-    rows = state[state.digest.notna()]
-    shard = Shard(
-        dict(zip(rows.digest, zip(rows.documents, rows.shorter, rows.keep_id))), filters.slots.iloc[0] if len(filters) else b""
-    )
-    for digest, documents, shorter, keep_id in zip(changes.digest, changes.documents, changes.shorter, changes.keep_id):
+def _update(key: tuple[pa.Scalar, ...], changes: pa.Table, state: pa.Table) -> pa.Table:
+    columns = ["digest", "documents", "shorter", "keep_id"]
+    rows = lambda t: zip(*(t[c].to_pylist() for c in columns))
+    live, filters = state.filter(pc.field("digest").is_valid()), state.filter(pc.field("digest").is_null())
+    shard = Shard({digest: tuple(entry) for digest, *entry in rows(live)}, filters["slots"][0].as_py() if len(filters) else b"")
+    for digest, documents, shorter, keep_id in rows(changes):
         if documents:
             shard.insert(digest, documents, (shorter, keep_id))
         else:
             shard.delete(digest)
-    out = pd.DataFrame(
-        [(digest, *entry, None) for digest, entry in shard.entries.items()] + [(None, 0, 0, 0, bytes(shard.filter))],
-        columns=["digest", "documents", "shorter", "keep_id", "slots"],
-    )
-    out.insert(0, "shard", key[0])
-    return out
+    entries = list(zip(*shard.entries.values())) or [(), (), ()]
+    out = [pa.array([*shard.entries, None], pa.binary()), *(pa.array([*values, 0], pa.int64()) for values in entries)]
+    slots = pa.array([None] * len(shard.entries) + [bytes(shard.filter)], pa.binary())
+    return pa.Table.from_arrays([pa.array([key[0].as_py()] * len(slots), pa.int32()), *out, slots], ["shard", *columns, "slots"])
 
 
 class DigestIndex:
@@ -151,7 +149,7 @@ class DigestIndex:
         shard = F.pmod(F.xxhash64("digest"), F.lit(self.shards)).cast("int")
         state = state.withColumn("shard", F.when(F.col("digest").isNotNull(), shard).otherwise(F.col("shard")))
         joined = changes.withColumn("shard", shard).groupBy("shard").cogroup(state.groupBy("shard"))
-        self.state = stored(joined.applyInPandas(_update, STATE), "digest-index")
+        self.state = stored(joined.applyInArrow(_update, STATE), "digest-index")
 
     def insert(self, digests: DataFrame) -> None:
         """Enter documents: ``doc_id, digest, length``."""

@@ -17,10 +17,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docnorm.llm.corpus import stored, table, text_batches
+from docnorm.llm.html_extraction import blocks
 
 BUCKETS = 1 << 14
 
@@ -56,10 +57,9 @@ def language_models(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return langs, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def visible_text(html: Column) -> Column:
+def visible_text(page: str) -> str:
     """What a page shows: no scripts, styles, comments or tags."""
-    bare = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
-    return F.regexp_replace(bare, r"&[#\w]+;", " ")
+    return " ".join(b.text for b in blocks(page, lambda _: None))
 
 
 def _text_likelihoods(langs: list[str], models: np.ndarray, trust: float):
@@ -69,8 +69,8 @@ def _text_likelihoods(langs: list[str], models: np.ndarray, trust: float):
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, most=1 << 20):
-            grams, bounds = _trigrams(batch.column("text"))
+        for batch in text_batches(batches, "html", 1 << 20):
+            grams, bounds = _trigrams(pa.array([visible_text(page.as_py()) for page in batch.column("html")], pa.string()))
             total = np.concatenate([np.zeros((len(langs), 1)), np.cumsum(models[:, grams], axis=1, dtype=np.float64)], axis=1)
             # A text's own trigrams lie two short of its end; a blank text has nothing to say.
             n = np.maximum(np.diff(bounds) - 2, 0)
@@ -90,14 +90,18 @@ def page_languages(pages: DataFrame, langs: list[str], models: np.ndarray, trust
     how many pages of its parent's kind a host or suffix is given.  Missing evidence (a null
     or unreadable address, no declaration, no text) is itself a value that pages can share,
     so the other evidence decides.  Repeated rows count each time; other columns are ignored;
-    an empty table gives no rows.
+    an empty table gives no rows.  Without any known language, languages and confidence are null.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1))
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    first_tag = F.regexp_extract(html, r"(?is)\A.*?<html\b([^>]*+)", 1)
     read = pages.select(
         F.col("page_id").cast("long").alias("page_id"), host.alias("host"), F.regexp_extract(host, r"([^.]*)$", 1).alias("suffix"),
-        F.lower(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1)).alias("declared"), visible_text(html).alias("text"),
+        F.lower(F.regexp_extract(first_tag, r"(?i)\blang\s*+=\s*+[\"']?([a-z]+)", 1)).alias("declared"), html.alias("html"),
     )
+    if not langs:
+        unknown = F.lit(None).cast("string")
+        return read.select("page_id", "host", "suffix", "declared", unknown.alias("text_lang"), unknown.alias("lang"), F.lit(None).cast("double").alias("confidence"))
     seen = stored(
         read.mapInArrow(_text_likelihoods(langs, models, trust), "page_id bigint, host string, suffix string, declared string, text_share array<double>"),
         "text-languages",

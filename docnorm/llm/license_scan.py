@@ -39,6 +39,15 @@ TEMPLATES = [
     ("mpl-2.0", "subject to the terms of the mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("cc-by", "creative commons attribution", "licensed under a creative commons attribution"),
     ("unlicense", "free and unencumbered software released into the public domain", "this is free and unencumbered software released into the public domain"),
+    ("epl-1.0", "eclipse public license v 1 0", "terms of the eclipse public license v 1 0"),
+    ("epl-2.0", "eclipse public license 2 0", "terms of the eclipse public license 2 0"),
+    ("epl-2.0", "eclipse public license v 2 0", "terms of the eclipse public license v 2 0"),
+    ("mit", "mit licence", "released under the mit licence"),
+    ("apache", "apache licence", "licensed under the apache licence"),
+    ("gpl", "gnu general public licence", "under the terms of the gnu general public licence"),
+    ("cc0-1.0", "cc0 1 0", "dedicated to the public domain under cc0 1 0"),
+    ("cc0-1.0", "creative commons zero", "licensed under creative commons zero"),
+    ("cc0-1.0", "creativecommons org publicdomain zero", "creativecommons org publicdomain zero 1 0"),
     ("bsl-1.0", "boost software license version 1 0", "distributed under the boost software license version 1 0"),
 ]
 
@@ -48,6 +57,11 @@ GNU_VERSIONS = [
     ("lgpl-2.0", "library general", "2"), ("lgpl-2.0", "lesser general", "2 of the license"), ("lgpl-2.1", "lesser general", "2 1"),
     ("lgpl-3.0", "lesser general", "3"), ("agpl-3.0", "affero general", "3"),
 ]
+#: Beginnings of the names that SPDX tags give licences; those of GNU licences follow from ``GNU_VERSIONS``.
+SPDX = {
+    "mit": "mit", "apache-2.0": "apache 2 0", "isc": "isc", "bsd": "bsd", "mpl-2.0": "mpl 2 0", "cc0-1.0": "cc0 1 0", "unlicense": "unlicense",
+    "bsl-1.0": "bsl 1 0", "epl-1.0": "epl 1 0", "epl-2.0": "epl 2 0", "cc-by": "cc by", "cc-by-sa": "cc by sa", "cc-by-nc": "cc by nc", "cc-by-nd": "cc by nd",
+}
 #: Conditions that Creative Commons licences add to attribution, in short and in full.
 CONDITIONS = {
     "sa": ["sharealike", "share alike"],
@@ -99,10 +113,18 @@ def creative_commons_notices() -> Iterator[tuple[str, str, str]]:
             yield "-".join(["cc-by", *sorted(short)]), key, f"licensed under {key}"
 
 
+def spdx_tags() -> Iterator[tuple[str, str, str]]:
+    """Label, key phrase and passage of tags such as ``SPDX-License-Identifier: MIT``."""
+    versions = {label: label.replace("-", " ").replace(".", " ") for label, *_ in GNU_VERSIONS}
+    for label, name in (SPDX | versions).items():
+        key = f"spdx license identifier {name}"
+        yield label, key, key
+
+
 def templates() -> list[Template]:
     """The base phrases and the licence passages as word sequences."""
     out = [Template(label, tuple(phrase.split()), (0, len(phrase.split())), True) for phrase, label in BASE_PHRASES]
-    for label, key, passage in [*TEMPLATES, *gnu_notices(), *creative_commons_notices()]:
+    for label, key, passage in [*TEMPLATES, *gnu_notices(), *creative_commons_notices(), *spdx_tags()]:
         words, phrase = passage.split(), key.split()
         start = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
         out.append(Template(label, tuple(words), (start, start + len(phrase))))

@@ -145,21 +145,23 @@ def mixing_plan(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3
 
 
 def mixed_documents(docs: DataFrame, weights: list[int] = [1, 2, 3], most: float = 3.0) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as planned."""
+    """The rows of ``docs`` that the mix takes, each as often as planned, with all their columns."""
     row = ["_doc_id", "_source", "_text_hash"]
     plan = mixing_plan(docs, weights, most).groupBy("doc_id", "source", "text_hash").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
     plan = stored(plan.where("copies > 0").toDF(*row, "_copies", "_n"), "copies")
 
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))  # keeps its columns apart from the plan's
+
     def planned(rows: DataFrame) -> DataFrame:
-        same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & F.col("source").cast("string").eqNullSafe(F.col("_source"))
-        return docs.join(rows, same & (text_hash() == F.col("_text_hash")))
+        same = F.col("doc.doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & F.col("doc.source").cast("string").eqNullSafe(F.col("_source"))
+        return whole.join(rows, same & (F.xxhash64(F.col("doc.text").cast("string")) == F.col("_text_hash")))
 
     taken, equal = planned(plan.where("_n = 1")), plan.where("_n > 1")
     if not equal.isEmpty():  # equal rows share their copies out: none gets two more than another
         nth = F.row_number().over(Window.partitionBy(*row).orderBy(F.lit(0)))
         share = F.floor(F.col("_copies") / F.col("_n")) + (F.col("_nth") <= F.col("_copies") % F.col("_n")).cast("long")
         taken = taken.union(planned(equal).withColumn("_nth", nth).withColumn("_copies", share).where("_copies > 0").drop("_nth"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*docs.columns)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

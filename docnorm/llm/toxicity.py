@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnorm.llm.corpus import table, text_batches, word_codes
@@ -128,18 +128,22 @@ def train(
     return ToxicityModel(weight, float(bias + np.log(share / (1 - share))))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 1500) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 1500, most_characters: int = 50_000_000) -> ToxicityModel:
     """Train on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
 
-    At most ``sample`` labels of each class are used, chosen by the hash of ``doc_id``, so
-    the texts that reach the driver are bounded.  Without any toxic text every score is near 0.
+    At most ``sample`` labels of each class are used, chosen by the hash of ``doc_id``, and of
+    their texts as many whole ones as have ``most_characters`` together, so what reaches the
+    driver is bounded.  Without any toxic text every score is near 0.
     """
     counts = dict(labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect())
     if not counts.get(1):
         return ToxicityModel(np.zeros(1, np.float32), -7.0)
     zero, one = (labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for c in (0, 1))
     chosen = zero.union(one).select(F.col("doc_id").alias("labelled"), "toxic")
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "toxic").toArrow()
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    upto = F.sum(F.coalesce(F.length("text"), F.lit(0))).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    rows = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).withColumn("upto", upto)
+    rows = rows.where(F.col("upto") <= most_characters).select("text", "toxic").toArrow()
     return train(rows["text"].to_pylist(), rows["toxic"].to_numpy() == 1, counts[1] / sum(counts.values()))
 
 
