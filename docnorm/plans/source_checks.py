@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -96,13 +96,19 @@ def _no_json(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def json_fields(body: str) -> set[tuple[str, str]]:
-    """``(path, type)`` of every value inside a JSON object; none if ``body`` is anything else."""
+def json_document(body: str, number: Callable[[str], object]) -> dict | None:
+    """The JSON object that ``body`` holds, its numbers read by ``number``; None if it is anything else or names a field twice."""
     try:
-        document = json.loads(body, object_pairs_hook=_object, parse_int=lambda _: 0.0, parse_float=lambda _: 0.0, parse_constant=_no_json)
+        document = json.loads(body, object_pairs_hook=_object, parse_int=number, parse_float=number, parse_constant=_no_json)
     except (ValueError, RecursionError):
-        return set()
-    found, todo = set(), [("", document)] if isinstance(document, dict) else []
+        return None
+    return document if isinstance(document, dict) else None
+
+
+def json_fields(body: str) -> set[tuple[str, str]]:
+    """``(path, type)`` of every value inside a JSON object; none if ``body`` is anything else."""
+    document = json_document(body, lambda _: 0.0)
+    found, todo = set(), [("", document)] if document is not None else []
     while todo:
         path, value = todo.pop()
         if isinstance(value, dict):
