@@ -12,20 +12,22 @@ cut into equal paths, and the joins work on those:
   earliest document with an edge is also the earliest one with the path around it.
 * Minimizers found in one document only are dropped.
 
-Repeated paths and edges carry the coordinates they came from; the final pass joins those
-of each document to long spans and cuts them from its words.  Hot passages are collapsed
-by partial aggregation before they are shuffled, and the joins have plain keys, which
-adaptive execution can split.
+These joins give each repeated path or edge the coordinates of its earliest copy.  As long
+as both the document and that copy go on without a branch, neighbours are compacted into one
+long span.  Before a span is cut, its words are verified against those that stand at its
+source's coordinates.  Hot passages are collapsed by partial aggregation before they are
+shuffled, and the joins have plain keys, which adaptive execution can split.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnorm.llm.corpus import stored, table, text_batches, word_codes
@@ -33,6 +35,9 @@ from docnorm.llm.corpus import stored, table, text_batches, word_codes
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+#: Spans of one source document that are looked up together; a source of more is read again for each such part.
+SPANS_AT_ONCE = 100_000
+
 
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
@@ -127,51 +132,101 @@ def _edges(window: int):
 
 
 def repeated_spans(docs: DataFrame, window: int = 50, seed: int = 12) -> DataFrame:
-    """``doc_id, start, length``: word spans covered by windows that an earlier document has too.
+    """``doc_id, start, length, source, source_start``: long spans of words that an earlier document has too.
 
-    Spans of one document may overlap; positions count words from 0.
+    Spans of one document may overlap; positions count words from 0.  They rest on hashes:
+    ``verified_spans`` adds what the words at the source have to be.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    texts = _texts(docs)
     paths = stored(
         texts.mapInArrow(_paths(window, seed), "doc_id bigint, start int, edges int, minimizer bigint, path bigint"), "paths"
     )
-    distinct = paths.groupBy("minimizer", "path").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    first = F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("source_start"), F.max("doc_id").alias("last")
+    distinct = paths.groupBy("minimizer", "path").agg(*first)
     nodes = distinct.groupBy("minimizer").agg(
-        F.min("first").alias("lowest"), F.max("last").alias("highest"), (F.count("*") > 1).alias("branches")
+        F.min("source").alias("lowest"), F.max("last").alias("highest"), (F.count("*") > 1).alias("branches")
     ).where("lowest < highest")
-    known = distinct.join(nodes, "minimizer").where("branches OR first < last").select("minimizer", "path", "first", "branches")
-    found = stored(paths.join(known, ["minimizer", "path"]).where("branches OR first < doc_id"), "repeated-paths")
-    whole = found.where("first < doc_id").select("doc_id", "start", "edges")
+    known = distinct.join(nodes, "minimizer").where("branches OR source < last").drop("last", "lowest", "highest")
+    found = stored(paths.join(known, ["minimizer", "path"]).where("branches OR source < doc_id"), "repeated-paths")
+    whole = found.where("source < doc_id").select("doc_id", "start", "edges", "source", "source_start")
 
-    unsettled = found.where("first = doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges", "minimizer")).alias("paths"))
+    unsettled = found.where("source = doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges", "minimizer")).alias("paths"))
     edges = stored(
         texts.join(unsettled, "doc_id").select("doc_id", "text", "paths").mapInArrow(
             _edges(window), "doc_id bigint, start int, minimizer bigint, edge bigint"
         ),
         "edges",
     )
-    earliest = edges.groupBy("minimizer", "edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    earliest = edges.groupBy("minimizer", "edge").agg(*first).where("source < last")
     # Written first, so that the join deals out both sides and can split a passage that many documents share.
     earliest = stored(earliest.drop("last"), "earliest-edges")
-    single = edges.join(earliest, ["minimizer", "edge"]).where("first < doc_id").select("doc_id", "start", F.lit(1).alias("edges"))
-    return whole.union(single).select("doc_id", "start", (F.col("edges") + (window - 1)).alias("length"))
+    single = edges.join(earliest, ["minimizer", "edge"]).where("source < doc_id").select("doc_id", "start", F.lit(1).alias("edges"), "source", "source_start")
+    return _compacted(whole.union(single)).select("doc_id", "start", (F.col("edges") + (window - 1)).alias("length"), "source", "source_start")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
+
+
+def _compacted(paths: DataFrame) -> DataFrame:
+    """Neighbouring repeated paths as one, as long as their sources are neighbours too."""
+    lag = F.col("start") - F.col("source_start")
+    along = Window.partitionBy("doc_id", "source", "lag").orderBy("start")
+    begins = F.coalesce(F.col("start") != F.lag(F.col("start") + F.col("edges")).over(along), F.lit(True))
+    marked = paths.withColumn("lag", lag).withColumn("begins", begins.cast("int"))
+    return marked.withColumn("span", F.sum("begins").over(along)).groupBy("doc_id", "source", "lag", "span").agg(
+        F.min("start").cast("int").alias("start"), F.sum("edges").cast("int").alias("edges"), F.min("source_start").alias("source_start")
+    )
+
+
+def _digest(words: list[bytes], start: int, length: int) -> bytes:
+    return hashlib.sha256(b" ".join(words[start : start + length])).digest()
+
+
+def _source_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function: the digest of the words at each of a text's ``spans``."""
+    for batch in text_batches(batches):
+        spans = batch.column("spans")
+        start, length = spans.flatten().flatten()
+        digests = []
+        for text, places in zip(batch.column("text"), spans):
+            words = text.as_py().encode().split()
+            digests += [_digest(words, *place.values()) for place in places.as_py()]
+        doc = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy(zero_copy_only=False))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(doc)), start, length, pa.array(digests, pa.binary())], ["source", "source_start", "length", "words"]
+        )
+
+
+def verified_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``spans`` with ``words``, the SHA-256 of the words that stand at the source's coordinates."""
+    spans = stored(spans, "repeated-spans")
+    places = spans.select("source", "source_start", "length").distinct()
+    number = F.row_number().over(Window.partitionBy("source").orderBy("source_start", "length"))
+    parts = places.withColumn("part", F.floor(number / SPANS_AT_ONCE)).groupBy("source", "part").agg(
+        F.collect_list(F.struct("source_start", "length")).alias("spans")
+    )
+    sources = _texts(docs).join(parts, F.col("doc_id") == F.col("source")).select("doc_id", "text", "spans").mapInArrow(
+        _source_words, "source bigint, source_start int, length int, words binary"
+    )
+    # Written first, so that the join can split a passage that many documents share.
+    return spans.join(stored(sources, "source-words"), ["source", "source_start", "length"])
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function: each text without its spans."""
+    """Arrow function: each text without those of its spans whose words are the source's."""
     for batch in text_batches(batches):
         total, removed, kept = [], [], []
         for text, spans in zip(batch.column("text"), batch.column("spans")):
             words = (text.as_py() or "").encode().split()
             total.append(len(words))
             if spans.is_valid:
-                start, length = (x.to_numpy() for x in spans.values.flatten())
-                change = np.zeros(len(words) + 1, np.int64)
-                np.add.at(change, np.minimum(start, len(words)), 1)
-                np.add.at(change, np.minimum(start + length, len(words)), -1)
-                stay = np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()
-                words = [words[i] for i in stay]
+                stay = np.ones(len(words), bool)
+                for start, length, digest in (span.values() for span in spans.as_py()):
+                    if _digest(words, start, length) == digest:
+                        stay[start : start + length] = False
+                words = [words[i] for i in np.flatnonzero(stay).tolist()]
             removed.append(total[-1] - len(words))
             kept.append(b" ".join(words))
         yield pa.RecordBatch.from_arrays(
@@ -180,6 +235,15 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``doc_id, n_words, n_removed, text`` of every row of ``docs`` without those ``spans`` that hold their ``words``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "words")).alias("spans"))
+    return texts.join(by_doc, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+        _cut, "doc_id bigint, n_words bigint, n_removed bigint, text string"
+    )
+
+
 def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``) without the words that repeat an earlier document.
 
@@ -190,11 +254,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     remove nothing; rows with one ``doc_id`` count as one document and should hold one text.
     Repeats within a document stay.  Other columns are ignored; an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id bigint, n_words bigint, n_removed bigint, text string"
-    )
+    return without_spans(docs, verified_spans(docs, repeated_spans(docs, window)))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
