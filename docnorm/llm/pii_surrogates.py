@@ -1,7 +1,8 @@
 """Replace personal data by surrogates of the same kind and form.
 
-E-mail addresses, phone and card numbers, IP addresses, access tokens and personal names
-are found by pattern.  Each gets a surrogate derived from a secret key: names keep their
+E-mail addresses, phone, card and bank account numbers, IP addresses, access tokens and keys,
+and personal names are found by pattern; card and account numbers only count if their check
+digits are right, and so are those of their surrogates.  Each gets a surrogate derived from a secret key: names keep their
 gender and script, numbers their punctuation, addresses their ending.  One person or number
 has one surrogate throughout the corpus, however its mentions are written, and the given
 and family names of a person are replaced one by one, so "Mr Smith" still belongs to "John
@@ -14,6 +15,7 @@ All of it runs on Spark's own functions.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -68,12 +70,26 @@ NATIONAL_PHONES = [
     r"(?:\(0\d{1,4}\)[ ./-]?|0\d{1,4}[ ./-])\d{2,8}(?:[ ./-]\d{2,4}){0,4}",
 ]
 
+#: Length of a bank account number (IBAN) and the countries whose numbers have it.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT ST", 26: "IS TR",
+    27: "FR GR IT MC MR SM", 28: "AL AZ CY DO GT HU LB PL SV", 29: "BR PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBANS = "|".join(rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, countries in IBAN_LENGTHS.items())
+#: Keys of widely used services, which begin with a fixed mark.
+ACCESS_KEYS = [r"A(?:KI|SI)A[A-Z0-9]{16}", r"AIza[\w-]{35}", r"gh[opsur]_[A-Za-z0-9]{36,}+", r"xox[abeprs]-[A-Za-z0-9-]{10,}+"]
+_GROUPS = "(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,6})?"
+
 #: Kinds and their patterns. The first that matches a place wins. Each begins with what
 #: rules out most places at once, so that long texts are read fast.
 PATTERNS = {
     "email": r"(?=[\p{L}\p{N}._%+-])(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "phone": r"\+(?<![\p{L}\p{N}]\+)\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "ip": r"(?=\d)(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    "ip 6": r"(?=[0-9a-fA-F:])(?<![\p{L}\p{N}:.])(?=[a-fA-F:]*\d)(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|" + f"{_GROUPS}::{_GROUPS}" + r")(?![\p{L}\p{N}:])",
+    "key": r"(?=[Agx])(?<![\p{L}\p{N}])(?=[A-Za-z_-]*\d)(?:" + "|".join(ACCESS_KEYS) + r")(?![\p{L}\p{N}])",
+    "iban": r"(?=[A-Z]{2}\d)(?<![\p{L}\p{N}])(?:" + _IBANS + r")(?![\p{L}\p{N}])",
     "card": r"(?=\d)(?<![\p{L}\p{N}])(?:\d{16}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
     "token": r"(?=[0-9a-fA-F])(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "national phone": r"(?=[(\d])(?<![\p{L}\p{N}])(?<!\d[.,:/-])(?:" + "|".join(NATIONAL_PHONES) + r")(?!\d)",
@@ -92,6 +108,8 @@ NUMBERS_AND_WORDS = rf"{NUMBERS}|{_FAMILY_NAME}|(?=\p{{Lu}})(?<!\p{{L}})(?!{_any
 _HINT = rf"[@0-9]|(?=[\p{{Lu}}г])(?<!\p{{L}}){_BEFORE}\.?[\s-]\p{{Lu}}"
 
 
+#: Where a mention is split into its characters.
+_BETWEEN = "(?<=.)(?=.)"
 #: How often a value without a free surrogate draws again before it changes places with others.
 DRAWS = 8
 
@@ -105,6 +123,9 @@ def _kind(mention: Column) -> Column:
     return (
         F.when(mention.contains("@"), "email")
         .when(mention.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "ip")
+        .when(mention.rlike("^[0-9a-fA-F]*:"), "ip 6")
+        .when(mention.rlike(f"^(?:{'|'.join(ACCESS_KEYS)})$"), "key")
+        .when(mention.rlike(r"^[A-Z]{2}\d\d"), "iban")
         .when(mention.rlike(r"^(\d{16}|\d{4}([ -]\d{4}){3})$"), "card")
         .when(mention.rlike(r"^[0-9a-fA-F]{32,}$"), "token")
         .when(mention.rlike(r"^[+(\d]"), "phone")
@@ -118,11 +139,38 @@ def _identity(kind: Column, mention: Column) -> Column:
     digits = F.regexp_replace(mention, r"\D", "")
     abroad = F.regexp_replace(F.regexp_replace(F.regexp_replace(digits, "^00", ""), r"^8(?=\d{10}$)", "7"), r"^(?=[2-9]\d{9}$)", "1")
     return (
-        F.when(kind.isin("email", "token"), F.lower(mention)).when((kind == "phone") & ~mention.startswith("+"), abroad)
+        F.when(kind.isin("email", "token", "ip 6"), F.lower(mention)).when(kind == "iban", F.replace(mention, F.lit(" "), F.lit(""))).when((kind == "phone") & ~mention.startswith("+"), abroad)
         .when(kind.isin("phone", "card"), digits).otherwise(mention)
     )
 
 
+def _luhn(digits: Column) -> Column:
+    """The check sum of a card number of 16 digits; 0 if it is valid."""
+    digit = lambda c: F.ascii(c) - 48
+    parts = F.transform(F.split(digits, _BETWEEN), lambda c, i: F.when(i % 2 == 1, digit(c)).otherwise(2 * digit(c) - F.when(digit(c) > 4, 9).otherwise(0)))
+    return F.aggregate(parts, F.lit(0), lambda total, part: total + part) % 10
+
+
+def _iban_remainder(country: Column, check: Column, account: Column) -> Column:
+    """The remainder by 97 that tells whether an account number is valid: it is then 1."""
+    step = lambda rest, c: F.when(c < "A", rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+    return F.aggregate(F.split(F.concat(account, country, check), _BETWEEN), F.lit(0), step)
+
+
+def _valid(mention: Column) -> Column:
+    """Whether the check digits of a mention are right, if its kind has any."""
+    kind, bare = _kind(mention), F.regexp_replace(mention, "[ -]", "")
+    iban = _iban_remainder(F.substring(bare, 1, 2), F.substring(bare, 3, 2), F.substring(bare, 5, 64))
+    return F.when(~mention.rlike("[0-9]"), True).when(kind == "card", _luhn(bare) == 0).when(kind == "iban", iban == 1).otherwise(True)
+
+
+def _following(names: str, key: str) -> str:
+    """For each of ``names`` the one after it in an order that only the key tells."""
+    order = sorted(names.split(), key=lambda name: hashlib.sha256(f"{key}|{name}".encode()).digest())
+    after = dict(zip(order, order[1:] + order[:1]))
+    return " ".join(after[name] for name in names.split())
+
+
 def _pick(choices: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), (F.pmod(number, F.lit(len(choices))) + 1).cast("int"))
 
@@ -134,9 +182,10 @@ def _surrogate(kind: Column, value: Column, key: str, turn: int) -> Column:
     scripts = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
 
     def same_shape(text: Column, digits: str = "0123456789") -> Column:
-        return F.array_join(F.transform(F.split(text, "(?!^)"), lambda c, i: (
+        return F.array_join(F.transform(F.split(text, _BETWEEN), lambda c, i: (
             F.when(c.rlike("[0-9]"), _pick(list(digits), draw(i)))
             .when(c.rlike(r"\p{IsCyrillic}"), _pick(list(scripts["cyrillic"]), draw(i)))
+            .when(c.rlike("[A-Z]"), F.upper(_pick(list(scripts["latin"]), draw(i))))
             .when(c.rlike(r"\p{L}"), _pick(list(scripts["latin"]), draw(i)))
             .otherwise(c)
         )), "")
@@ -144,21 +193,27 @@ def _surrogate(kind: Column, value: Column, key: str, turn: int) -> Column:
     ending = F.regexp_extract(value, r"\.[^.]*$", 0)
     email = F.concat(same_shape(F.regexp_replace(value, r"\.[^.]*$", "")), ending)
     number = F.concat(F.substring(value, 1, 1), same_shape(F.substring(value, 2, 64)))  # country or issuer stays
+    card = F.substring(number, 1, 15)
+    card = F.concat(card, F.pmod(-_luhn(F.concat(card, F.lit("0"))), F.lit(10)).cast("string"))
+    country, account = F.substring(value, 1, 2), same_shape(F.substring(value, 5, 64))
+    iban = F.concat(country, F.lpad((98 - _iban_remainder(country, F.lit("00"), account)).cast("string"), 2, "0"), account)
+    access_key = F.concat(F.substring(value, 1, 4), same_shape(F.substring(value, 5, 1024)))
     ip = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (F.pmod(draw(i), F.lit(254)) + 1).cast("string")), ".")
-    token = F.array_join(F.transform(F.split(value, "(?!^)"), lambda _, i: _pick(list("0123456789abcdef"), draw(i))), "")
+    ip_6 = F.array_join(F.transform(F.split(value, _BETWEEN), lambda c, i: F.when(c == ":", c).otherwise(_pick(list("123456789abcdef"), draw(i)))), "")
+    token = F.array_join(F.transform(F.split(value, _BETWEEN), lambda _, i: _pick(list("0123456789abcdef"), draw(i))), "")
 
     given = value
-    for names in GIVEN_NAMES.values():  # a shift by key keeps the names of a list apart
-        n, place = len(names.split()), F.array_position(_words(names), value)
-        shift = F.pmod(F.xxhash64(F.lit(key)), F.lit(n - 1)) + 1
-        given = F.when(place > 0, F.element_at(_words(names), (F.pmod(place - 1 + shift, F.lit(n)) + 1).cast("int"))).otherwise(given)
+    for names in GIVEN_NAMES.values():  # one name's surrogate tells nothing of the others'
+        place = F.array_position(_words(names), value)
+        given = F.when(place > 0, F.element_at(_words(_following(names, key)), place.cast("int"))).otherwise(given)
 
     def family(script: str) -> Column:
         return F.initcap(F.concat(*(_pick(SYLLABLES[script].split(), draw(F.lit(i))) for i in range(3 + turn))))
 
     russian = F.concat(family("cyrillic"), F.when(value.rlike("[ая]$"), "ова").otherwise("ов"))
     return (
-        F.when(kind == "email", email).when(kind.isin("phone", "card"), number).when(kind == "ip", ip).when(kind == "token", token)
+        F.when(kind == "email", email).when(kind == "phone", number).when(kind == "card", card).when(kind == "iban", iban)
+        .when(kind == "ip", ip).when(kind == "ip 6", ip_6).when(kind == "token", token).when(kind == "key", access_key)
         .when(kind == "given", given).when(value.rlike(r"\p{IsCyrillic}"), russian).otherwise(family("latin"))
     )
 
@@ -169,16 +224,18 @@ def _written(kind: Column, mention: Column, surrogate: Column) -> Column:
     # Numbers are aligned at their end, as the country may be missing. The first digit, and a 00 or 8 before, stay.
     place = lambda i: digits(F.substring(mention, F.lit(1), i + 1)) + F.length(surrogate) - digits(mention)
     poured = F.array_join(
-        F.transform(F.split(mention, "(?!^)"), lambda c, i: F.when(c.rlike("[0-9]") & (place(i) > 1), F.substring(surrogate, place(i), F.lit(1))).otherwise(c)), ""
+        F.transform(F.split(mention, _BETWEEN), lambda c, i: F.when(c.rlike("[0-9]") & (place(i) > 1), F.substring(surrogate, place(i), F.lit(1))).otherwise(c)), ""
     )
+    bare_place = lambda i: F.length(F.replace(F.substring(mention, F.lit(1), i + 1), F.lit(" "), F.lit("")))
+    spaced = F.array_join(F.transform(F.split(mention, _BETWEEN), lambda c, i: F.when(c == " ", c).otherwise(F.substring(surrogate, bare_place(i), F.lit(1)))), "")
     shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
-    return F.when(kind.isin("phone", "card"), poured).when(shouted, F.upper(surrogate)).otherwise(surrogate)
+    return F.when(kind.isin("phone", "card"), poured).when(kind == "iban", spaced).when(shouted, F.upper(surrogate)).otherwise(surrogate)
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """``kind, value, surrogate``: a surrogate for each distinct value, no two alike and none a value itself.
 
-    Given names are only shifted within their list, so they may become each other.  So do
+    Given names change places within their list, so they may become each other.  So do
     values of a form that the corpus all but exhausts, such as very short addresses, if
     ``DRAWS`` draws found them no free surrogate.
     """
@@ -221,7 +278,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "doc_id", "names", F.when(named, F.split("text", NUMBERS_AND_WORDS, -1)).otherwise(F.split("text", NUMBERS, -1)).alias("between"),
         F.when(named, extracted(NUMBERS_AND_WORDS)).otherwise(extracted(NUMBERS)).alias("mentions"),
     ), "found")
-    personal = lambda m: ~m.rlike(f"^{_NAME}$") | F.array_contains("names", m)
+    personal = lambda m: F.when(m.rlike(f"^{_NAME}$"), F.array_contains("names", m)).otherwise(_valid(m))
 
     each = found.select("doc_id", F.explode(F.array_distinct(F.filter("mentions", personal))).alias("mention"))
     kind = _kind(F.col("mention"))
