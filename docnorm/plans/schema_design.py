@@ -1,9 +1,10 @@
-"""What the design of the target database needs to know: which fields refer to which, and how large each column is."""
+"""What the design of the target database needs to know: which fields refer to which, how large each column is, and which columns identify a row."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,3 +119,57 @@ def target_column_sizes(spark: SparkSession, root: str) -> DataFrame:
     return column_sizes({
         table: df for name, collection in COLLECTIONS.items() for table, df in normalize(catalog.load(spark, root, name), collection.mapping).items()
     })
+
+
+# Keys ------------------------------------------------------------------------------------------
+
+
+def _judged(tables: dict[str, DataFrame], candidates: list[tuple[str, tuple[str, ...]]]) -> dict[tuple[str, tuple[str, ...]], bool]:
+    """Whether each of the ``(table, columns)`` identifies the rows of its table; those of empty tables are left out."""
+    parts = []
+    for name, df in tables.items():
+        columns = {c: F.col(f"`{c}`") for c in df.columns}
+        tried = [(i, [columns[c] for c in key]) for i, (table, key) in enumerate(candidates) if table == name]
+        if tried:
+            row = F.xxhash64(*columns.values(), *(c.isNull() for c in columns.values()))
+            blank = lambda key: reduce(Column.__or__, [c.isNull() for c in key])
+            entries = [
+                F.struct(F.lit(i).alias("candidate"), F.xxhash64(*key).alias("a"), F.xxhash64(F.lit(1), *key).alias("b"), blank(key).alias("blank"))
+                for i, key in tried
+            ]
+            parts.append(df.select(row.alias("row"), F.inline(F.array(*entries))))
+    if not parts:
+        return {}
+    values = reduce(DataFrame.unionAll, parts).groupBy("candidate", "a", "b").agg(
+        ((F.min("row") == F.max("row")) & ~F.bool_or("blank")).alias("single")
+    )
+    return {candidates[r.candidate]: r.single for r in values.groupBy("candidate").agg(F.bool_and("single").alias("single")).collect()}
+
+
+def minimal_keys(tables: dict[str, DataFrame], most: int = 2, first_rows: int = 1000) -> DataFrame:
+    """``table_name, key_columns``: the smallest sets of up to ``most`` columns that identify the rows of flat tables.
+
+    Key columns are never null, and rows with the same key are copies of each other.  No
+    part of a key is a key itself.  An empty table has no keys.
+
+    Sets of one size are tried at once.  Most of them already fail on ``first_rows`` rows, so
+    that only the few others are tried on all rows.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    few = {name: df.limit(first_rows) for name, df in tables.items()}
+    keys: list[tuple[str, tuple[str, ...]]] = []
+    for size in range(1, most + 1):
+        known = {name: [set(key) for table, key in keys if table == name] for name in tables}
+        candidates = [
+            (name, key) for name, df in tables.items() for key in combinations(df.columns, size) if not any(k <= set(key) for k in known[name])
+        ]
+        hopeful = [c for c, single in _judged(few, candidates).items() if single]
+        keys += [c for c, single in _judged(tables, hopeful).items() if single]
+    return spark.createDataFrame([(table, list(key)) for table, key in keys], "table_name STRING, key_columns ARRAY<STRING>")
+
+
+def discover_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, or pairs of columns, that could be the primary key of each destination table."""
+    return minimal_keys({
+        table: df for name, collection in COLLECTIONS.items() for table, df in normalize(catalog.load(spark, root, name), collection.mapping).items()
+    })

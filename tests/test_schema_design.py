@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from docnorm.mappings import COLLECTIONS
 from docnorm.operators.normalize import normalize
 from docnorm.plans import catalog
-from docnorm.plans.schema_design import column_sizes, discover_references, references_between, target_column_sizes
+from docnorm.plans.schema_design import column_sizes, discover_keys, discover_references, minimal_keys, references_between, target_column_sizes
 from docnorm.plans.source_checks import REFERENCES
 from tests.conftest import data_dir
 
@@ -77,3 +78,31 @@ def test_column_sizes(spark):
                 assert not values or isinstance(values[0], (str, int, bool, dt.datetime))
     got = target_column_sizes(spark, f).collect()
     assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == want and len(got) == len(want)
+
+
+def keys_by_hand(columns, rows, most):
+    found = []
+    for size in range(1, most + 1):
+        for key in combinations(range(len(columns)), size):
+            held = {tuple(row[i] for i in key) for row in rows}
+            if rows and len(held) == len(set(rows)) and not any(None in v for v in held) and not any(set(k) <= set(key) for k in found):
+                found.append(key)
+    return {tuple(columns[i] for i in key) for key in found}
+
+
+def test_minimal_keys_of_odd_rows(spark):
+    rows = [(1, "a", None, 0), (1, "b", "x", 0), (2, "a", "y", 0), (2, "a", "y", 0), (3, "c", "z", 1), (3, "d", "v", 1)]
+    table = spark.createDataFrame(rows, "`a.b` INT, c STRING, d STRING, e INT").repartition(3)
+    for most, first_rows in ((1, 2), (2, 1), (3, 100)):
+        got = {tuple(r.key_columns) for r in minimal_keys({"t": table, "none": table.limit(0)}, most, first_rows).collect()}
+        assert got == keys_by_hand(table.columns, rows, most)
+
+
+def test_discovered_keys(spark):
+    f = data_dir("odd")
+    want = set()
+    for name, collection in COLLECTIONS.items():
+        for table, df in normalize(catalog.load(spark, f, name), collection.mapping).items():
+            want |= {(table, key) for key in keys_by_hand(df.columns, [tuple(r) for r in df.collect()], 2)}
+    got = [(r.table_name, tuple(r.key_columns)) for r in discover_keys(spark, f).collect()]
+    assert set(got) == want and len(got) == len(want)
