@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docnorm.functions.text import clean_text
@@ -208,8 +208,21 @@ def toll_amount_anomalies(spark: SparkSession, root: str, threshold: float = 5.0
     """
     docs = current_passages(catalog.passages(spark, root), ["fechaHora", "estacion", "categoriaCobrada", "valor"])
     hour = F.pmod(F.floor(F.unix_micros(parse_instant("fechaHora")) / 3_600_000_000), F.lit(24)).cast("int")
-    docs = docs.select("id", "estacion", clean_text("categoriaCobrada").alias("categoria"), "valor", hour.alias("hour_of_day")).where("valor IS NOT NULL")
-    station, category, hour = F.col("estacion"), F.col("categoria"), F.col("hour_of_day").cast("string")
+    charge = F.struct("estacion", clean_text("categoriaCobrada").alias("categoria"), hour.alias("hour_of_day"), "valor")
+    docs = docs.where("valor IS NOT NULL").select("id", charge.alias("charge"))
+    flagged = unusual_charges(docs.groupBy("charge").agg(F.count("*").alias("n")), threshold, min_group)
+    valor, median = F.col("charge.valor"), F.col("usual_amount")
+    reason = F.when(valor < 0, "negative_amount").when(valor > median, "above_usual").otherwise("below_usual")
+    return docs.join(flagged, "charge").select("id", "charge.*", "usual_amount", "score", reason.alias("reason"))
+
+
+def unusual_charges(charges: DataFrame, threshold: float, min_group: int) -> DataFrame:
+    """The flagged ones of ``charges``: each different ``charge`` (station, category, hour and amount) with its ``n`` passages.
+
+    Passages with the same charge are judged alike, so the groups are made of charges.
+    The widest group then holds as many rows as there are different amounts.
+    """
+    station, category, hour = F.col("charge.estacion"), F.col("charge.categoria"), F.col("charge.hour_of_day").cast("string")
     none = F.lit(None).cast("string")
     group = lambda width, *parts: F.struct(F.lit(width).alias("width"), *(p.alias(n) for p, n in zip(parts, ("e", "c", "h"))))
     whole = lambda *parts: F.concat(*parts).isNotNull()
@@ -219,20 +232,21 @@ def toll_amount_anomalies(spark: SparkSession, root: str, threshold: float = 5.0
         F.when(whole(category), group(2, none, category, none)),
         group(3, none, none, none),
     ))
-    each = docs.withColumn("group", F.explode(groups))
-    usual = each.groupBy("group").agg(F.percentile_approx("valor", 0.5).alias("median"), F.count("*").alias("n"))
-    usual = usual.where((F.col("n") >= min_group) | (F.col("group.width") == 3))
-    judged = each.join(usual, "group").withColumn("abs_dev", F.abs(F.col("valor") - F.col("median")))
-    spread = judged.groupBy("group").agg(F.percentile_approx("abs_dev", 0.5).alias("mad"))
-    scale = F.greatest(F.col("mad") * 1.4826, F.abs(F.col("median")) * 0.01, F.lit(1.0))
-    scored = judged.join(spread, "group").withColumn("score", (F.col("abs_dev") / scale).cast("double"))
-    narrowest = F.min_by(F.struct("estacion", "categoria", "hour_of_day", "valor", "median", "score"), F.col("group.width"))
-    flagged = scored.groupBy("id").agg(narrowest.alias("p")).select("id", "p.*").where((F.col("score") > threshold) | (F.col("valor") < 0))
-    reason = F.when(F.col("valor") < 0, "negative_amount").when(F.col("valor") > F.col("median"), "above_usual").otherwise("below_usual")
-    return flagged.select(
-        "id", "estacion", "categoria", "hour_of_day", "valor", F.col("median").alias("usual_amount"),
-        "score", reason.alias("reason"),
-    )
+    each = charges.withColumn("group", F.explode(groups))
+    amounts = each.groupBy("group", F.col("charge.valor").alias("valor")).agg(F.sum("n").alias("n"))
+    of_group = Window.partitionBy("group")
+    in_lower_half = lambda value: 2 * F.sum("n").over(of_group.orderBy(value)) < F.col("size")
+    measured = amounts.withColumn("size", F.sum("n").over(of_group)).where((F.col("size") >= min_group) | (F.col("group.width") == 3))
+    measured = measured.withColumn("below", in_lower_half("valor"))
+    measured = measured.withColumn("median", F.min(F.when(~F.col("below"), F.col("valor"))).over(of_group))
+    measured = measured.withColumn("abs_dev", F.abs(F.col("valor") - F.col("median"))).withColumn("near", in_lower_half("abs_dev"))
+    usual = measured.groupBy("group").agg(F.any_value("median").alias("median"), F.min(F.when(~F.col("near"), F.col("abs_dev"))).alias("mad"))
+    narrowest = F.min_by(F.struct("median", "mad"), F.col("group.width"))
+    judged = each.join(usual, "group").groupBy("charge").agg(narrowest.alias("usual")).select("charge", "usual.*")
+    valor, median = F.col("charge.valor"), F.col("median")
+    scale = F.greatest(F.col("mad") * 1.4826, F.abs(median) * 0.01, F.lit(1.0))
+    scored = judged.select("charge", median.alias("usual_amount"), (F.abs(valor - median) / scale).cast("double").alias("score"))
+    return scored.where((F.col("score") > threshold) | (valor < 0))
 
 
 # Expected results in SQL (DuckDB) ----------------------------------------------------------------

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from docnorm.plans import denial_reports, evidence_reports, migration, normalization, passage_reports, tag_reports
+from docnorm.plans import denial_reports, evidence_reports, migration, normalization, passage_quality, passage_reports, tag_reports
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -65,3 +66,9 @@ def test_reports_read_only_their_columns(spark):
 def test_reports_run_without_python(spark, job):
     plan = plan_text(job(spark, data_dir("sf0.01")))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_amounts_are_grouped_without_copying_passages(spark):
+    plan = plan_text(passage_quality.toll_amount_anomalies(spark, data_dir("sf0.01")))
+    copied = re.findall(r"\) Generate\nInput \[\d+\]: (.*)", plan)
+    assert copied and not any(re.search(r"\bid#", columns) for columns in copied)
