@@ -23,21 +23,25 @@ def _joined(frame: DataFrame, key: str, found: DataFrame, name: str) -> DataFram
     return both.withColumn(AMBIGUOUS, F.col(AMBIGUOUS) | F.coalesce("ambiguous", F.lit(False))).drop("__key", "ambiguous")
 
 
-def _owners(tables: dict[str, DataFrame], table: str, audit: bool, details: tuple[Detail, ...], struct: StructType) -> DataFrame:
-    """The distinct rows of a table with their audit record and details attached."""
-    frame = tables[table].distinct().withColumn(AMBIGUOUS, F.lit(False))
+def _owners(
+    tables: dict[str, DataFrame], table: str, audit: bool, details: tuple[Detail, ...], struct: StructType, distinct: bool = False
+) -> DataFrame:
+    """The rows of a table, or its ``distinct`` ones, with their audit record and details attached."""
+    frame = tables[table].withColumn(AMBIGUOUS, F.lit(False))
     if audit:
         field = resolve_field(struct, AUDIT_FIELD, table)
-        audits = tables[AUDIT_PREFIX + table].where("Id IS NOT NULL").distinct()
+        audits = tables[AUDIT_PREFIX + table].where("Id IS NOT NULL").repartition("Id").distinct()  # one shuffle for both groupings
         one = audits.groupBy(F.col("Id").alias("key")).agg(F.min(_fields(struct[field].dataType)).alias("value"), (F.count("*") > 1).alias("ambiguous"))
         frame = _joined(frame, "Id", one, capitalize(field))
+    if distinct:  # after the join, whose shuffle by ``Id`` serves this as well
+        frame = frame.distinct()
     for d in details:
         field = resolve_field(struct, d.field, f"{table}.{d.field}")
         inner, is_array = detail_struct(struct[field].dataType, f"{table}.{d.field}")
         key = capitalize(resolve_field(struct, d.key, f"{table}.{d.field} (key)"))
         child = _owners(tables, d.table, d.audit, d.details, inner)
         carried = F.col(f"`{d.key_alias or key}`")
-        value = F.collect_list(_fields(inner)) if is_array else F.min(_fields(inner))
+        value = F.collect_set(_fields(inner)) if is_array else F.min(_fields(inner))
         grouped = child.where(carried.isNotNull()).groupBy(carried.alias("key")).agg(value.alias("value"), F.max(AMBIGUOUS).alias("ambiguous"))
         frame = _joined(frame, key, grouped, capitalize(field))
     return frame
@@ -50,7 +54,7 @@ def restore(tables: dict[str, DataFrame], mapping: Mapping, schema: StructType)
     records to every owner with their ``Id``.  Column ``__ambiguous`` tells whether some
     owner in the document has several different audit records; it then gets one of them.
     """
-    root = _owners(tables, mapping.table, mapping.audit, mapping.details, schema)
+    root = _owners(tables, mapping.table, mapping.audit, mapping.details, schema, distinct=True)
     return root.select(*(F.col(f"`{capitalize(f.name)}`").cast(f.dataType).alias(f.name) for f in schema.fields), AMBIGUOUS)
 
 

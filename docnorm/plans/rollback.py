@@ -15,10 +15,13 @@ from docnorm.sinks.sinks import FolderSink, write_tables
 
 
 def compare_restored(source: DataFrame, restored: DataFrame) -> DataFrame:
-    """Per passage document of ``source``: the elements of its restored arrays, and whether every value is back."""
+    """Per passage document of ``source``: the elements of its restored arrays, and whether every value is back.
+
+    Documents meet as SHA-256 digests of their canonical form, so that their text isn't shuffled.
+    """
     size = lambda array: F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
     inner = F.aggregate("ajustes", F.lit(0).cast("bigint"), lambda n, a: n + size(a["confirmacionProcesamientos"]))
-    whole = lambda df: canonical(F.struct(*df.columns), df.drop(AMBIGUOUS).schema)
+    whole = lambda df: F.unhex(F.sha2(canonical(F.struct(*df.columns), df.drop(AMBIGUOUS).schema), 256))
     back = restored.select(
         "id", size("confirmacionesProcesamiento").alias("confirmations"), size("ajustes").alias("adjustments"),
         F.coalesce(inner, F.lit(0)).alias("adjustment_confirmations"), AMBIGUOUS, whole(restored).alias("restored"),

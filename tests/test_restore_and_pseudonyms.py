@@ -16,6 +16,7 @@ from docnorm.plans import catalog
 from docnorm.plans.pseudonyms import PERSONAL, pseudonymized_copy
 from docnorm.plans.rollback import compare_restored, restore_documents
 from tests.conftest import data_dir
+from tests.test_plans import plan_text
 
 
 def canonical(value):
@@ -90,6 +91,18 @@ def test_lost_and_changed_values_are_noticed(spark):
     assert whole - still == {owner, changed}
 
 
+def test_restoring_shuffles_rows_once_per_key(spark):
+    docs = catalog.passages(spark, data_dir("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(restore(normalize(docs, PASSAGES_MAPPING), PASSAGES_MAPPING, docs.schema))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Four audit tables by Id, Pasos by Id and CodigoPaso, the two confirmation tables by Id and owner, Ajustes by all three keys.
+    assert plan.count("Arguments: hashpartitioning(") == 4 + 2 + 2 * 2 + 3
+
+
 def test_pseudonymized_copy(spark, scratch):
     f, secret = data_dir("odd"), b"made up for this test"
     listed = {(r.kind, r.original): r.pseudonym for r in pseudonymized_copy(spark, f, scratch, secret).collect()}
