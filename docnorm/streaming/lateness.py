@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docnorm.functions.times import parse_instant
 from docnorm.sources.documents import read_existing
-from docnorm.streaming.feed import classify_records
+from docnorm.streaming.feed import classify_records, spread
 
 
 def _write_partition(df: DataFrame, path: str) -> None:
@@ -57,7 +57,7 @@ class LateRecords:
         return row[0] if row else None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        c = classify_records(batch).where("reason IS NULL AND operation IN ('create', 'replace')")
+        c = classify_records(spread(batch)).where("reason IS NULL AND operation IN ('create', 'replace')")
         c = c.select("lsn", "doc_id", parse_instant("fecha_hora").alias("t")).where("t IS NOT NULL").persist()
         try:
             self._flag(c, batch_id)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docnorm.sources.documents import read_existing
-from docnorm.streaming.feed import DELETE, classify_records
+from docnorm.streaming.feed import DELETE, classify_records, spread
 from docnorm.streaming.ingest import write_partition
 
 SEEN = "doc_id STRING, codigo_paso STRING, first_seen TIMESTAMP, lsn BIGINT, batch_id INT"
@@ -58,7 +58,7 @@ class OverdueConfirmations:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler."""
         columns = ["doc_id", "lsn", "received_at", "operation", "codigo_paso", "reason"]
-        records = classify_records(batch).select(*columns, accepted(F.col("body")).alias("accepted")).persist()
+        records = classify_records(spread(batch)).select(*columns, accepted(F.col("body")).alias("accepted")).persist()
         try:
             valid, before = records.where("reason IS NULL"), F.col("batch_id") < batch_id
             first = F.min_by(F.struct("codigo_paso", F.col("received_at").alias("first_seen"), "lsn"), F.struct("received_at", "lsn"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docnorm.functions.times import parse_instant
 from docnorm.sources.documents import read_existing
-from docnorm.streaming.feed import classify_records
+from docnorm.streaming.feed import classify_records, spread
 
 CREATES = "doc_id STRING, lsn BIGINT, partition_key STRING, t TIMESTAMP, batch_id INT"
 
@@ -30,7 +30,7 @@ def start_station_counts(stream: DataFrame, root: str) -> StreamingQuery:
     """Log the first creates of everything available in the stream, then stop."""
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        creates = classify_records(batch).where("reason IS NULL AND operation = 'create'").withColumn("t", parse_instant("fecha_hora"))
+        creates = classify_records(spread(batch)).where("reason IS NULL AND operation = 'create'").withColumn("t", parse_instant("fecha_hora"))
         part = first_creates(creates).withColumn("batch_id", F.lit(batch_id))
         part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/creates")
 
